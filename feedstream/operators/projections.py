@@ -13,7 +13,9 @@ from feedstream.functions.records import encode_json
 from feedstream.functions.text import encode_text, flatten_newlines, message_key
 from feedstream.schemas import ENVELOPE_COLUMNS
 
-NULL_PROPERTIES = F.lit(None).cast("map<string,string>")
+
+def null_properties() -> Column:
+    return F.lit(None).cast("map<string,string>")
 
 
 def tweet_text(statuses: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def message(
         topic_col.alias("topic"),
         (key if key is not None else F.lit(None).cast("string")).alias("key"),
         value.alias("value"),
-        (properties if properties is not None else NULL_PROPERTIES).alias("properties"),
+        (properties if properties is not None else null_properties()).alias("properties"),
     )
 
 

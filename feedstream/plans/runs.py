@@ -10,6 +10,7 @@ folder and return what a reader sees there afterwards.
 from __future__ import annotations
 
 import time
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -318,3 +319,8 @@ def key_payload_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.message_properties(_messages(spark, tables_dir))
+
+
+def expected_sql(name: str) -> str:
+    """DuckDB SQL stating the result of a run, over views named after the tables."""
+    return (Path(__file__).with_name("sql") / f"{name}.sql").read_text()
