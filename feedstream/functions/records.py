@@ -79,23 +79,37 @@ def _field_value(path_value: Column, json_type: Column, data_type) -> Column:
     return F.try_variant_get(path_value, "$", data_type.simpleString())
 
 
-# Column holding a payload parsed once into a VARIANT, shared by every record schema.
+# Columns holding a payload parsed once into a VARIANT, and whether it is one whole
+# JSON value; both are shared by every record schema decoded from the same rows.
 PARSED_PAYLOAD = "_payload_json"
+WHOLE_PAYLOAD = "_payload_whole"
+
+
+def _wrapped(text: Column, sentinel: int) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{sentinel}]")))
 
 
 def with_parsed_payload(df: DataFrame, payload: str = "value") -> DataFrame:
-    """Add the payload parsed as JSON (inside the `[payload,0]` wrapper, see below).
+    """Add the payload parsed as JSON, and whether it is exactly one JSON value.
 
     Spark's JSON parser stops after the first complete value, so trailing text would
-    pass unnoticed. Parsed inside `[payload,0]`, a payload gives a two-element array
-    ending in 0 only when it is one whole JSON value with nothing after it.
+    pass unnoticed. The payload P is therefore parsed as `[P,0]`: when the wrapper's own
+    closing bracket ends the array, a two-element array ending in 0 means P is exactly
+    one value. P could close the array itself (`{...},0]junk`), so `[P,1]` is parsed too:
+    an array closed inside P reads the same in both and cannot end in 0 and in 1.
     """
     if PARSED_PAYLOAD in df.columns:
         return df
     text = decode_text(F.col(payload))
-    return df.withColumn(
-        PARSED_PAYLOAD, F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    df = df.withColumn(PARSED_PAYLOAD, _wrapped(text, 0))
+    w = F.col(PARSED_PAYLOAD)
+    first = (
+        F.variant_get(w, "$[2]", "variant").isNull()
+        & (F.schema_of_variant(F.variant_get(w, "$[1]", "variant")) == F.lit("BIGINT"))
+        & (F.try_variant_get(w, "$[1]", "bigint") == F.lit(0))
     )
+    second = F.try_variant_get(_wrapped(text, 1), "$[1]", "bigint") == F.lit(1)
+    return df.withColumn(WHOLE_PAYLOAD, F.coalesce(F.when(first, second), F.lit(False)))
 
 
 def parse_records(
@@ -121,9 +135,7 @@ def parse_records(
     df = df.select(
         "*",
         (
-            F.variant_get(w, "$[2]", "variant").isNull()
-            & (F.schema_of_variant(F.variant_get(w, "$[1]", "variant")) == F.lit("BIGINT"))
-            & (F.try_variant_get(w, "$[1]", "bigint") == F.lit(0))
+            F.col(WHOLE_PAYLOAD)
             & F.startswith(F.schema_of_variant(F.variant_get(w, "$[0]", "variant")), F.lit("OBJECT<"))
         ).alias(tmp + "shape"),
         *[F.variant_get(w, f"$[0]['{n}']", "variant").alias(tmp + "v_" + n) for n in names],

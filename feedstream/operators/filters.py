@@ -34,11 +34,13 @@ def _text_grams(text: str, gram_length: int):
     """
     t = F.col(text)
     n = F.length(t)
-    per_length = [
-        F.when(n >= q, F.transform(F.sequence(F.lit(1), n - q + 1), lambda i, q=q: F.substring(t, i, q)))
-        .otherwise(F.array().cast("array<string>"))
-        for q in range(1, gram_length + 1)
-    ]
+
+    def grams_of_length(q: int):
+        return F.when(
+            n >= q, F.transform(F.sequence(F.lit(1), n - q + 1), lambda i: F.substring(t, i, q))
+        ).otherwise(F.array().cast("array<string>"))
+
+    per_length = [grams_of_length(q) for q in range(1, gram_length + 1)]
     grams = F.filter(F.flatten(F.array(*per_length)), lambda g: ~g.contains(" "))
     empty = F.when(~only_spaces(t), F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
     return F.array_distinct(F.concat(empty, grams))
