@@ -108,8 +108,11 @@ def with_parsed_payload(df: DataFrame, payload: str = "value") -> DataFrame:
         & (F.schema_of_variant(F.variant_get(w, "$[1]", "variant")) == F.lit("BIGINT"))
         & (F.try_variant_get(w, "$[1]", "bigint") == F.lit(0))
     )
+    # Only a payload holding "]" can close the wrapper early, so only such a payload
+    # needs the second parse.
     second = F.try_variant_get(_wrapped(text, 1), "$[1]", "bigint") == F.lit(1)
-    return df.withColumn(WHOLE_PAYLOAD, F.coalesce(F.when(first, second), F.lit(False)))
+    whole = F.when(first & text.contains("]"), second).when(first, F.lit(True))
+    return df.withColumn(WHOLE_PAYLOAD, F.coalesce(whole, F.lit(False)))
 
 
 def parse_records(
@@ -153,7 +156,10 @@ def parse_records(
     record = F.struct(
         *[F.when(ok, F.col(tmp + "x_" + n)).alias(n) for n in names], ok.alias("valid")
     )
-    return df.select(*original, record.alias(into))
+    # The record leaves through a one-row generator. A filter on its fields (say, on
+    # `valid`) then stays above it; pushed below the projections above, the filter
+    # would inline the parse and re-run it once per field it references.
+    return df.select(*original, F.inline(F.array(F.struct(record.alias(into)))))
 
 
 def decode_records(

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedstream.functions.records import parse_records, with_parsed_payload
-from feedstream.functions.text import decode_text
+from feedstream.functions.text import decode_text, encode_text, flatten_newlines
 from feedstream.operators.filters import filter_keyword, match_keywords
 from feedstream.operators.projections import (
     as_messages,
@@ -25,11 +25,11 @@ from feedstream.operators.projections import (
     tweet_info_message,
     tweet_message,
 )
-from feedstream.functions.text import encode_text, flatten_newlines
 from feedstream.schemas import MESSAGE, TWEET, TWEET_INFO
-from feedstream.sinks.lines import append_lines, write_lines, write_topic_lines
+from feedstream.sinks.lines import write_lines, write_topic_lines
 from feedstream.sinks.log import DEFAULT_INTERVAL, publish
 from feedstream.sources.feed import read_statuses
+from feedstream.sources.files import spread
 from feedstream.sources.log import read_log, read_messages
 from feedstream.streaming.subscription import subscribe
 
@@ -240,34 +240,40 @@ def split_records(
 ) -> dict[str, str]:
     """Load both JSON topics into typed tables and set every invalid message aside.
 
-    Writes `<out>/tweets` (valid post records), `<out>/tweets_info` (valid counts records)
-    and `<out>/quarantine` (message_id, topic, key and the raw bytes of every invalid
-    one). Every message of the two topics lands in exactly one of them. Returns the paths.
+    One pass: the two topics are read and decoded once, each message is given its
+    outcome, and a single write partitioned by outcome produces the three tables,
+    `<out>/outcome=tweets` (valid post records), `<out>/outcome=tweets_info` (valid counts
+    records) and `<out>/outcome=quarantine` (message_id, topic, key and raw value bytes of
+    every invalid message). Every message lands in exactly one of them, replacing earlier
+    output. Returns the three table paths.
     """
-    targets = {
-        "tweets": f"{out.rstrip('/')}/tweets",
-        "tweets_info": f"{out.rstrip('/')}/tweets_info",
-        "quarantine": f"{out.rstrip('/')}/quarantine",
-    }
-    log_rows = read_log(spark, log, schema=schema)
-    for name, topic, record in (("tweets", tweets_topic, TWEET), ("tweets_info", info_topic, TWEET_INFO)):
-        decoded = parse_records(
-            log_rows.where(F.col("topic") == F.lit(topic)).select("message_id", "key", "publish_time", "value"),
-            record,
-        )
-        decoded.where(F.col("_r.valid")).select(
-            "message_id", "key", "publish_time", *[f"_r.{f.name}" for f in record.fields]
-        ).write.mode("overwrite").parquet(targets[name])
-    is_post = F.col("topic") == F.lit(tweets_topic)
-    both = with_parsed_payload(
-        log_rows.where(F.col("topic").isin(tweets_topic, info_topic)).select("message_id", "topic", "key", "value")
+    root = out.rstrip("/")
+    targets = {name: f"{root}/outcome={name}" for name in ("tweets", "tweets_info", "quarantine")}
+    rows = spread(
+        read_log(spark, log, schema=schema).where(F.col("topic").isin(tweets_topic, info_topic)),
+        key="message_id",
     )
-    both = parse_records(parse_records(both, TWEET, into="_t"), TWEET_INFO, into="_i")
+    parsed = with_parsed_payload(rows.select("message_id", "topic", "key", "publish_time", "value"))
+    parsed = parse_records(parse_records(parsed, TWEET, into="_t"), TWEET_INFO, into="_i")
+    is_post = F.col("topic") == F.lit(tweets_topic)
     valid = F.when(is_post, F.col("_t.valid")).otherwise(F.col("_i.valid"))
+    outcome = F.when(~valid, F.lit("quarantine")).when(is_post, F.lit("tweets")).otherwise(F.lit("tweets_info"))
+    post_fields = [F.when(is_post, F.col(f"_t.{f.name}")).alias(f.name) for f in TWEET.fields if f.name != "Id"]
+    info_fields = [F.when(~is_post, F.col(f"_i.{f.name}")).alias(f.name) for f in TWEET_INFO.fields if f.name != "Id"]
     (
-        both.where(~valid)
-        .select("message_id", "topic", "key", "value")
+        parsed.select(
+            "message_id",
+            "topic",
+            "key",
+            "publish_time",
+            F.when(~valid, F.col("value")).alias("value"),
+            F.when(is_post, F.col("_t.Id")).otherwise(F.col("_i.Id")).alias("Id"),
+            *post_fields,
+            *info_fields,
+            outcome.alias("outcome"),
+        )
         .write.mode("overwrite")
-        .parquet(targets["quarantine"])
+        .partitionBy("outcome")
+        .parquet(root)
     )
     return targets

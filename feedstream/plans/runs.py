@@ -25,6 +25,7 @@ from feedstream.schemas import ENVELOPE, KEYWORD_RULE, MESSAGE, SUBSCRIPTION, TW
 from feedstream.sinks.lines import read_lines, read_topic_lines, write_lines
 from feedstream.sinks.log import run_to_end
 from feedstream.sources.feed import read_statuses as _read_statuses
+from feedstream.sources.files import spread
 from feedstream.sources.log import read_envelopes, read_log, read_messages, read_values
 from feedstream.streaming import state
 from feedstream.streaming.subscription import check_subscriptions, subscribe
@@ -44,6 +45,14 @@ def _messages(spark, tables_dir) -> DataFrame:
     return read_log(spark, table(tables_dir, "messages"))
 
 
+def _decoded_messages(spark, tables_dir, topic: str | None = None) -> DataFrame:
+    """Messages about to be JSON-decoded, spread over the session's cores first."""
+    df = _messages(spark, tables_dir)
+    if topic is not None:
+        df = df.where(F.col("topic") == F.lit(topic))
+    return spread(df, key="message_id")
+
+
 def _drain(query: StreamingQuery, timeout: float = 600.0) -> None:
     """Let a long-running publisher take the input landed before it started, then stop it.
 
@@ -90,7 +99,8 @@ def write_status_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def multi_keyword_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = spark.read.schema(KEYWORD_RULE).parquet(table(tables_dir, "keywords"))
-    return match_keywords(_statuses(spark, tables_dir), rules.select("keyword_id", "keyword")).select(
+    statuses = spread(_statuses(spark, tables_dir), key="id")
+    return match_keywords(statuses, rules.select("keyword_id", "keyword")).select(
         "keyword_id", "id"
     )
 
@@ -274,7 +284,7 @@ def dedupe_redelivered_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def compact_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest.compact(_messages(spark, tables_dir), "tweets-info", TWEET_INFO)
+    return latest.compact(_decoded_messages(spark, tables_dir, "tweets-info"), "tweets-info", TWEET_INFO)
 
 
 def compact_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,17 +298,15 @@ def compact_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejoin_tweet_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest.rejoin(_messages(spark, tables_dir))
+    return latest.rejoin(_decoded_messages(spark, tables_dir))
 
 
 def decode_tweet_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    msgs = read_messages(spark, table(tables_dir, "messages"), "tweets")
-    return decode_records(msgs, TWEET, mode="PERMISSIVE")
+    return decode_records(_decoded_messages(spark, tables_dir, "tweets"), TWEET, mode="PERMISSIVE")
 
 
 def decode_tweet_info_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    msgs = read_messages(spark, table(tables_dir, "messages"), "tweets-info")
-    return decode_records(msgs, TWEET_INFO, mode="PERMISSIVE")
+    return decode_records(_decoded_messages(spark, tables_dir, "tweets-info"), TWEET_INFO, mode="PERMISSIVE")
 
 
 def quarantine_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,7 +322,7 @@ def topic_key_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def key_payload_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.key_payload_mismatch(_messages(spark, tables_dir))
+    return audit.key_payload_mismatch(_decoded_messages(spark, tables_dir))
 
 
 def message_properties(spark: SparkSession, tables_dir: str) -> DataFrame:

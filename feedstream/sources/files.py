@@ -31,3 +31,20 @@ def open_parquet(
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
+
+
+def spread(df: DataFrame, *, key: str | None = None, min_partitions: int | None = None) -> DataFrame:
+    """Give a CPU-heavy step at least one partition per core of the session.
+
+    A scan yields one partition per file split, so a small table or one large row group
+    can leave a costly step (JSON decoding, matching many rules) on a single core. Only
+    then is the input hash-spread (by `key`, or round-robin); a scan that is already
+    wide enough, as any large input is, passes through without a shuffle. Streams pass
+    through unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key) if key else df.repartition(target)
