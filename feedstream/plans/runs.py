@@ -27,7 +27,7 @@ from feedstream.sinks.log import run_to_end
 from feedstream.sources.feed import read_statuses as _read_statuses
 from feedstream.sources.files import spread
 from feedstream.sources.log import read_envelopes, read_log, read_messages, read_values
-from feedstream.streaming import state
+from feedstream.streaming import backlog, state
 from feedstream.streaming.subscription import check_subscriptions, subscribe
 
 KEYWORD = "stream"
@@ -332,3 +332,13 @@ def message_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expected_sql(name: str) -> str:
     """DuckDB SQL stating the result of a run, over views named after the tables."""
     return (Path(__file__).with_name("sql") / f"{name}.sql").read_text()
+
+
+def topic_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backlog of every configured subscription after the 'tweets' reader has caught up."""
+    work = paths.scratch_dir(spark, "backlog")
+    log = table(tables_dir, "messages")
+    sub = subscribe(log, "tweets", cursors=f"{work}/cursors", mode="exclusive")
+    run_to_end(sub.start(sub.messages(spark), lambda w: w.format("parquet").start(f"{work}/delivered"), available_now=True))
+    subs = spark.read.schema(SUBSCRIPTION).parquet(table(tables_dir, "subscriptions"))
+    return backlog.topic_backlog(spark, log, subs, f"{work}/cursors")

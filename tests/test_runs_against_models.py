@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import models
-from conftest import _norm, assert_same_rows, spark_rows
+from compare import _norm, assert_same_rows, spark_rows
 from feedstream.plans import runs
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_for, duck_rows, spark_rows
+from compare import assert_same_rows, duck_for, duck_rows, spark_rows
 from feedstream.plans import runs
 
 # (run, SQL file stating its result)

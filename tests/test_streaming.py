@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import spark_rows
+from compare import spark_rows
 from feedstream import paths
 from feedstream.operators import latest
 from feedstream.plans import jobs
