@@ -1,4 +1,4 @@
-"""Each job run over the sf0.01 tables returns the rows its DuckDB statement states."""
+"""Each job run over whole tables returns the rows its DuckDB statement states."""
 
 from __future__ import annotations
 
@@ -35,14 +35,19 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def duck(sf01):
-    return duck_for(sf01)
+def duck(tables):
+    return duck_for(tables)
 
 
 @pytest.mark.parametrize("run,sql", CASES, ids=[c[0] for c in CASES])
-def test_run_matches_sql(spark, sf01, duck, run, sql):
-    df = getattr(runs, run)(spark, sf01)
+def test_run_matches_sql(spark, tables, duck, run, sql):
+    df = getattr(runs, run)(spark, tables)
     expected = duck_rows(duck, runs.expected_sql(sql), df.schema)
     actual = spark_rows(df)
     assert sum(expected.values()) > 0
