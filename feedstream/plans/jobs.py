@@ -277,3 +277,17 @@ def split_records(
         .parquet(root)
     )
     return targets
+
+
+def split_tables(spark: SparkSession, targets: dict[str, str]) -> dict[str, DataFrame]:
+    """The three tables written by `split_records`, each read with its own typed columns."""
+    message = ["message_id BIGINT", "key STRING", "publish_time TIMESTAMP"]
+    posts = ", ".join(message + [f"{f.name} {f.dataType.simpleString()}" for f in TWEET.fields])
+    infos = ", ".join(message + [f"{f.name} {f.dataType.simpleString()}" for f in TWEET_INFO.fields])
+    return {
+        "tweets": spark.read.schema(posts).parquet(targets["tweets"]),
+        "tweets_info": spark.read.schema(infos).parquet(targets["tweets_info"]),
+        "quarantine": spark.read.schema("message_id BIGINT, topic STRING, key STRING, value BINARY").parquet(
+            targets["quarantine"]
+        ),
+    }

@@ -311,10 +311,7 @@ def decode_tweet_info_records(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def quarantine_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = paths.scratch_dir(spark, "records")
-    targets = jobs.split_records(spark, table(tables_dir, "messages"), out)
-    return spark.read.schema("message_id BIGINT, topic STRING, key STRING, value BINARY").parquet(
-        targets["quarantine"]
-    )
+    return jobs.split_tables(spark, jobs.split_records(spark, table(tables_dir, "messages"), out))["quarantine"]
 
 
 def topic_key_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -176,3 +176,15 @@ def test_dedupe_statuses_keeps_latest_delivery(spark, tables):
     for r in got:
         rank = tuple((x is not None, x) for x in (r.received_at, r.favorite_count, r.retweet_count))
         assert (rank[0][1].replace(tzinfo=None), rank[1:]) == (best[r.id][0][1].replace(tzinfo=None), best[r.id][1:])
+
+
+def test_split_puts_every_message_in_exactly_one_table(spark, tables, scratch):
+    from feedstream.plans import jobs
+
+    parts = jobs.split_tables(spark, jobs.split_records(spark, f"{tables}/messages.parquet", scratch("split")))
+    n = {name: df.count() for name, df in parts.items()}
+    both = [m for m in load(tables, "messages") if m["topic"] in ("tweets", "tweets-info")]
+    assert sum(n.values()) == len(both)
+    valid_posts = sum(1 for m, ok, _ in decoded(tables, "tweets", models.TWEET_FIELDS) if ok)
+    assert n["tweets"] == valid_posts
+    assert parts["tweets"].columns == ["message_id", "key", "publish_time", "Id", "text", "userScreenName", "tweetDate"]
