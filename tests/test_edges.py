@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -15,7 +15,7 @@ from feedstream.functions import (
     decode_text,
     encode_json,
     flatten_newlines,
-    keyword_matches,
+    keyword_column_matches,
     message_key,
 )
 from feedstream.operators.filters import filter_keyword, match_keywords
@@ -178,19 +178,46 @@ texts = st.text(alphabet=st.sampled_from(list("ab \n\t\r流")), max_size=12)
 @given(pairs=st.lists(st.tuples(texts, texts.filter(lambda k: len(k) <= 3)), min_size=300, max_size=300))
 def test_keyword_rule_equals_tokenizing_model(spark, pairs):
     df = spark.createDataFrame([(i, t, k) for i, (t, k) in enumerate(pairs)], "i INT, text STRING, keyword STRING")
-    got = {r.i: r.m for r in df.select("i", keyword_matches_column("text", "keyword").alias("m")).collect()}
+    got = {r.i: r.m for r in df.select("i", keyword_column_matches("text", "keyword").alias("m")).collect()}
     for i, (t, k) in enumerate(pairs):
         assert got[i] is models.keyword_matches(t, k), (t, k)
 
 
-def keyword_matches_column(text, keyword):
-    from feedstream.functions import keyword_column_matches
-
-    return keyword_column_matches(text, keyword)
-
-
 @settings(max_examples=30, deadline=None)
 @given(text=texts, keyword=texts)
 def test_plan_time_keyword_rule_equals_model(spark, text, keyword):
     df = spark.createDataFrame([(text,)], "text STRING")
     assert (filter_keyword(df, keyword).count() == 1) is models.keyword_matches(text, keyword)
+
+
+no_surrogates = st.characters(blacklist_categories=("Cs",))
+record_rows = st.lists(
+    st.tuples(
+        st.one_of(st.none(), st.integers(-(2**63), 2**63 - 1)),
+        st.one_of(st.none(), st.text(alphabet=no_surrogates, max_size=30)),
+        st.one_of(st.none(), st.text(alphabet=no_surrogates, max_size=8)),
+        st.one_of(st.none(), st.integers(-62135596800000, 253402300799999)),
+    ),
+    min_size=200,
+    max_size=200,
+)
+
+
+@settings(max_examples=2, deadline=None, phases=[Phase.explicit, Phase.generate])
+@given(rows=record_rows)
+def test_decoding_undoes_encoding(spark, rows):
+    df = spark.createDataFrame(
+        [(i, *r) for i, r in enumerate(rows)], "i INT, Id BIGINT, text STRING, userScreenName STRING, ms BIGINT"
+    ).withColumn("tweetDate", F.timestamp_millis("ms"))
+    payloads = df.select(
+        F.col("i").cast("bigint").alias("message_id"),
+        encode_json(F.struct("Id", "text", "userScreenName", "tweetDate")).alias("value"),
+    )
+    decoded = decode_records(payloads, TWEET).select(
+        "message_id", "valid", "Id", "text", "userScreenName", F.unix_millis("tweetDate").alias("ms")
+    )
+    got = {r.message_id: r for r in decoded.collect()}
+    for i, (post_id, text, name, ms) in enumerate(rows):
+        g = got[i]
+        assert g.valid
+        assert (g.Id, g.text, g.userScreenName, g.ms) == (post_id, text, name, ms)
