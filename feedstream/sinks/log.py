@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedstream import paths
 from feedstream.schemas import ENVELOPE
 
-# The reference interval between micro-batches of a long-running publisher.
+# Default interval between micro-batches of a long-running publisher.
 DEFAULT_INTERVAL = "20 seconds"
 
 OWNER_MARKER = "_publisher_checkpoint"
