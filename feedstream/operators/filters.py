@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+import functools
+import importlib.util
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from feedstream.functions.text import keyword_column_matches, keyword_matches, only_spaces
 
-# Largest rule table that is broadcast to every task. Beyond it, rules and statuses meet
-# in a shuffle join on short text grams instead.
-MAX_BROADCAST_RULES = 20_000
+# Rule tables up to this size are checked rule by rule in the JVM, each status against
+# every broadcast rule. It is the fastest way for a handful of rules, and its cost grows
+# with the number of rules.
+MAX_LOOP_RULES = 64
 
-# Length of the keyword prefix used as the join key of the gram join.
-GRAM_LENGTH = 3
+# Larger tables are compiled into Aho-Corasick automata of at most these sizes, broadcast
+# to the tasks, so each text is scanned once per automaton however many rules it holds.
+MAX_AUTOMATON_RULES = 200_000
+MAX_AUTOMATON_CHARS = 8_000_000
 
+# Without the automaton library, rules and statuses meet in a shuffle join on short
+# text grams instead.
+GRAM_LENGTH = 3
 
 def filter_keyword(statuses: DataFrame, keyword: str, *, text: str = "text") -> DataFrame:
     """Statuses whose text contains `keyword` inside some space-separated token.
@@ -46,13 +57,75 @@ def _text_grams(text: str, gram_length: int):
     return F.array_distinct(F.concat(empty, grams))
 
 
+def _automaton_available() -> bool:
+    return importlib.util.find_spec("ahocorasick") is not None and not _FORCE_GRAMS
+
+
+# Set by tests to exercise the gram join where the automaton library is installed.
+_FORCE_GRAMS = False
+
+
+def _match_with_automaton(statuses: DataFrame, rules: DataFrame, text: str, keyword: str) -> DataFrame:
+    """Pair statuses with rules by scanning each text once with a broadcast automaton.
+
+    The rule table has passed a size check, so it is collected, indexed and broadcast
+    (as a broadcast join would). Tasks scan Arrow batches and take the matching rows by
+    index, so no other column passes through Python objects.
+    """
+    spark = statuses.sparkSession
+    indexed = [(i, *row) for i, row in enumerate(rules.collect())]
+    rule_table = spark.createDataFrame(
+        indexed, StructType([StructField("_rule", IntegerType(), False)] + rules.schema.fields)
+    )
+    pos = rules.columns.index(keyword) + 1
+    shared = spark.sparkContext.broadcast([(r[0], r[pos]) for r in indexed])
+    text_at = statuses.columns.index(text)
+    out_schema = StructType(statuses.schema.fields + [StructField("_rule", IntegerType(), False)])
+
+    def scan(batches):
+        import ahocorasick
+        import pyarrow as pa
+
+        by_keyword: dict[str, list[int]] = {}
+        for idx, kw in shared.value:
+            by_keyword.setdefault(kw, []).append(idx)
+        for_empty = by_keyword.pop("", [])
+        automaton = ahocorasick.Automaton()
+        for kw, idxs in by_keyword.items():
+            automaton.add_word(kw, idxs)
+        if by_keyword:
+            automaton.make_automaton()
+        for batch in batches:
+            rows: list[int] = []
+            hits: list[int] = []
+            for r, t in enumerate(batch.column(text_at).to_pylist()):
+                if t is None:
+                    continue
+                found: set[int] = set()
+                if by_keyword:
+                    for _, idxs in automaton.iter(t):
+                        found.update(idxs)
+                if for_empty and not (t != "" and t.strip(" ") == ""):
+                    found.update(for_empty)
+                rows.extend([r] * len(found))
+                hits.extend(found)
+            taken = batch.take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [*taken.columns, pa.array(hits, pa.int32())], schema=pa.schema([*taken.schema, pa.field("_rule", pa.int32(), False)])
+            )
+
+    matched = statuses.mapInArrow(scan, out_schema)
+    return matched.join(F.broadcast(rule_table), "_rule").drop("_rule")
+
+
 def match_keywords(
     statuses: DataFrame,
     rules: DataFrame,
     *,
     text: str = "text",
     keyword: str = "keyword",
-    max_broadcast_rules: int = MAX_BROADCAST_RULES,
+    max_loop_rules: int = MAX_LOOP_RULES,
+    max_automaton_rules: int = MAX_AUTOMATON_RULES,
 ) -> DataFrame:
     """Pair each status row with every keyword rule it satisfies.
 
@@ -60,19 +133,43 @@ def match_keywords(
     status row), so repeated statuses and repeated rules give repeated pairs. A null
     keyword matches nothing. `statuses` may be streaming; `rules` is a batch table.
 
-    The rule table is counted first (up to the limit only). A table within
-    `max_broadcast_rules` rows is broadcast and every status is checked against it in the
-    task that reads it: no shuffle of the statuses. A larger table is joined on text grams:
-    each status is exploded into its distinct short substrings, each rule keyed by its
-    keyword's prefix, the equi-join shuffles both on that key (AQE splits a hot gram), and
-    the exact predicate then confirms each candidate pair.
+    The rule table is measured first (rows and keyword characters), and the strategy
+    follows its size:
+
+    * up to `max_loop_rules` rows it is broadcast and each status is checked against
+      every rule in the task that reads it, with no shuffle of the statuses;
+    * otherwise it is broadcast as Aho-Corasick automata of at most `max_automaton_rules`
+      rules and MAX_AUTOMATON_CHARS characters each, so every text is scanned once per
+      automaton however many rules it holds; a larger table is hashed into several such
+      chunks and the scans are unioned, so nothing broadcast exceeds the bound;
+    * without the automaton library, each status is exploded into its distinct short
+      substrings and each rule keyed by its keyword's prefix; the equi-join shuffles both
+      on that key (AQE splits a hot gram) and the exact predicate confirms each pair.
     """
     live_rules = rules.where(F.col(keyword).isNotNull() & ~F.col(keyword).contains(" "))
-    n_rules = live_rules.limit(max_broadcast_rules + 1).count()
-    if n_rules <= max_broadcast_rules:
+    size = live_rules.agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.length(keyword)), F.lit(0)).alias("chars")
+    ).first()
+    if size.n <= max_loop_rules:
         return statuses.join(
             F.broadcast(live_rules), keyword_column_matches(statuses[text], live_rules[keyword])
         )
+    if _automaton_available():
+        chunks = max(
+            1,
+            math.ceil(size.n / max(1, max_automaton_rules)),
+            math.ceil(size.chars / MAX_AUTOMATON_CHARS),
+        )
+        if chunks == 1:
+            return _match_with_automaton(statuses, live_rules, text, keyword)
+        # Too many rules for one automaton: hash them into chunks that each fit, scan
+        # the statuses once per chunk, and take the union.
+        chunk_of = F.pmod(F.xxhash64(*[F.col(c) for c in live_rules.columns]), F.lit(chunks))
+        parts = [
+            _match_with_automaton(statuses, live_rules.where(chunk_of == F.lit(c)), text, keyword)
+            for c in range(chunks)
+        ]
+        return functools.reduce(DataFrame.unionByName, parts)
     keyed_rules = live_rules.withColumn("_gram", F.substring(F.col(keyword), 1, GRAM_LENGTH))
     exploded = statuses.where(F.col(text).isNotNull()).withColumn(
         "_gram", F.explode(_text_grams(text, GRAM_LENGTH))

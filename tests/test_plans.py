@@ -48,11 +48,20 @@ def test_small_rule_table_is_broadcast(spark, sf01):
     assert "Exchange hashpartitioning" not in p
 
 
-def test_large_rule_table_is_joined_on_grams(spark, sf01):
+def test_large_rule_table_is_scanned_in_bounded_chunks(spark, sf01):
     rules = spark.read.schema(KEYWORD_RULE).parquet(f"{sf01}/keywords.parquet")
-    p = plan(match_keywords(read_statuses(spark, f"{sf01}/statuses.parquet"), rules, max_broadcast_rules=5))
+    p = plan(
+        match_keywords(read_statuses(spark, f"{sf01}/statuses.parquet"), rules, max_loop_rules=5, max_automaton_rules=5)
+    )
+    assert p.count("MapInArrow") == 4  # 19 rules can match (no null, no space), 5 per chunk
     assert "NestedLoopJoin" not in p
-    assert "_gram" in p
+
+
+def test_mid_size_rule_table_is_scanned_by_automaton(spark, sf01):
+    rules = spark.read.schema(KEYWORD_RULE).parquet(f"{sf01}/keywords.parquet")
+    p = plan(match_keywords(read_statuses(spark, f"{sf01}/statuses.parquet"), rules, max_loop_rules=5))
+    assert "MapInArrow" in p
+    assert "NestedLoopJoin" not in p and "Exchange hashpartitioning" not in p
 
 
 @pytest.mark.parametrize(

@@ -34,6 +34,22 @@ def test_multi_keyword_match(spark, tables):
     assert_same_rows(spark_rows(runs.multi_keyword_match(spark, tables)), expected)
 
 
+@pytest.mark.parametrize(
+    "limits", [{"max_loop_rules": 0}, {"max_loop_rules": 0, "max_automaton_rules": 4}], ids=["automaton", "chunks"]
+)
+def test_rule_matching_strategies_agree_with_model(spark, tables, limits):
+    from feedstream.operators.filters import match_keywords
+    from feedstream.schemas import KEYWORD_RULE
+
+    statuses, rules = load(tables, "statuses"), load(tables, "keywords")
+    expected = Counter(
+        (k["keyword_id"], s["id"]) for k in rules for s in statuses if models.keyword_matches(s["text"], k["keyword"])
+    )
+    rule_df = spark.read.schema(KEYWORD_RULE).parquet(f"{tables}/keywords.parquet").select("keyword_id", "keyword")
+    got = match_keywords(spark.read.parquet(f"{tables}/statuses.parquet"), rule_df, **limits).select("keyword_id", "id")
+    assert_same_rows(spark_rows(got), expected)
+
+
 def test_keyword_filter_ids(spark, tables):
     expected = Counter(s["id"] for s in load(tables, "statuses") if models.keyword_matches(s["text"], "stream"))
     actual = Counter(r.id for r in runs.keyword_filter(spark, tables).select("id").collect())
