@@ -215,3 +215,17 @@ def test_archiver_restart_appends_only_unread(spark, messages, scratch):
         expected.update((line,) for line in (r.v or "").split("\n"))
     assert spark_rows(read_lines(spark, f"{work}/out")) == expected
     assert read_log(spark, landing).count() == messages.count()
+
+
+def test_append_lines_per_committed_batch(spark, statuses, scratch):
+    from feedstream.sinks.lines import append_lines
+    from feedstream.sources.feed import read_statuses
+
+    landing, out = scratch("landing"), scratch("lines")
+    land(statuses, landing, 3)
+    stream = read_statuses(spark, landing, stream=True, max_files_per_trigger=1)
+    run_to_end(append_lines(stream, out, checkpoint=scratch("ckpt"), value="text", available_now=True))
+    expected = Counter()
+    for r in statuses.select("text").collect():
+        expected.update((line,) for line in (r.text or "").split("\n"))
+    assert spark_rows(read_lines(spark, out)) == expected
