@@ -212,23 +212,33 @@ def archive_topic_stream(
 
     The mode is validated before anything is written. Lines are appended per committed
     micro-batch; the subscription's checkpoint makes a restart continue with the first
-    unwritten message.
+    unwritten message. In shared mode each worker's lines go to its own sub-folder
+    (`worker=<n>`); read them back with `read_worker_lines`.
     """
     sub = subscribe(log, topic, cursors=cursors, mode=mode, workers=workers, schema=schema)
     if not isinstance(out, str) or not out.strip():
         raise ValueError("output folder must be a non-empty path")
-    lines = sub.messages(spark, max_files_per_trigger=max_files_per_trigger).select(
-        decode_text("value").alias("value")
-    )
+    messages = sub.messages(spark, max_files_per_trigger=max_files_per_trigger)
+    line = F.coalesce(decode_text("value"), F.lit("")).alias("value")
+    shared = sub.mode == "shared"
+    lines = messages.select(line, "worker") if shared else messages.select(line)
+
+    def sink(writer):
+        writer = writer.format("text").option("lineSep", "\n")
+        # in shared mode each worker's lines go to its own folder, worker=<n>
+        return (writer.partitionBy("worker") if shared else writer).start(out)
+
     return sub.start(
-        lines,
-        lambda w: w.format("text").option("lineSep", "\n").start(out),
-        available_now=available_now,
-        interval=interval,
-        failover_timeout=failover_timeout,
+        lines, sink, available_now=available_now, interval=interval, failover_timeout=failover_timeout
     )
 
 
+def read_worker_lines(spark: SparkSession, out: str) -> DataFrame:
+    """The lines of a shared archive, as columns worker and value."""
+    lines = spark.read.schema("value STRING, worker STRING").option("lineSep", "\n").text(out)
+    return lines.select(F.col("worker").cast("int").alias("worker"), "value")
+
+
 def split_records(
     spark: SparkSession,
     log: str,

@@ -240,6 +240,24 @@ def archive_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_lines(spark, f"{work}/lines")
 
 
+def archive_topic_shared(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A shared archiver of 'tweets-text' with three workers, one folder of lines each."""
+    work = paths.scratch_dir(spark, "shared-archiver")
+    run_to_end(
+        jobs.archive_topic_stream(
+            spark,
+            table(tables_dir, "messages"),
+            "tweets-text",
+            f"{work}/lines",
+            cursors=f"{work}/cursors",
+            mode="shared",
+            workers=3,
+            available_now=True,
+        )
+    )
+    return jobs.read_worker_lines(spark, f"{work}/lines")
+
+
 def subscribe_exclusive(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = paths.scratch_dir(spark, "exclusive")
     sub = subscribe(table(tables_dir, "messages"), "tweets", cursors=f"{work}/cursors", mode="exclusive")

@@ -204,3 +204,10 @@ def test_split_puts_every_message_in_exactly_one_table(spark, tables, scratch):
     valid_posts = sum(1 for m, ok, _ in decoded(tables, "tweets", models.TWEET_FIELDS) if ok)
     assert n["tweets"] == valid_posts
     assert parts["tweets"].columns == ["message_id", "key", "publish_time", "Id", "text", "userScreenName", "tweetDate"]
+
+
+def test_archive_topic_shared(spark, tables):
+    got = runs.archive_topic_shared(spark, tables).collect()
+    assert {r.worker for r in got} == {0, 1, 2}
+    expected = lines_of(models.decode_text(m["value"]) for m in topic_rows(tables, "tweets-text"))
+    assert Counter((r.value,) for r in got) == expected
