@@ -13,6 +13,7 @@ input present at start, commits, and stops.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedstream import paths
@@ -59,8 +60,10 @@ def publish(
     """Start a query that appends a stream of messages to a log.
 
     `messages` is a streaming DataFrame with columns topic, key, value, properties (see
-    `feedstream.operators.projections.as_messages`). Returns the running query. A second
-    writer of the same log, in this session or with another checkpoint, is refused.
+    `feedstream.operators.projections.as_messages`); each message is stored with a
+    `publish_time`, the time of the micro-batch that commits it. Returns the running
+    query. A second writer of the same log, in this session or with another checkpoint,
+    is refused.
     """
     if not isinstance(log, str) or not log.strip():
         raise ValueError("log must be a non-empty path")
@@ -75,8 +78,11 @@ def publish(
     if any(q.name == name for q in spark.streams.active):
         raise RuntimeError(f"{log} already has an active publisher")
     _claim_log(spark, log, checkpoint)
+    if "publish_time" not in messages.columns:
+        # the store time of a message: the time of the micro-batch that commits it
+        messages = messages.withColumn("publish_time", F.current_timestamp())
     writer = (
-        messages.select(*[f.name for f in ENVELOPE.fields])
+        messages.select(*[f.name for f in ENVELOPE.fields], "publish_time")
         .writeStream.format("parquet")
         .partitionBy("topic")
         .outputMode("append")

@@ -229,3 +229,10 @@ def test_append_lines_per_committed_batch(spark, statuses, scratch):
     for r in statuses.select("text").collect():
         expected.update((line,) for line in (r.text or "").split("\n"))
     assert spark_rows(read_lines(spark, out)) == expected
+
+
+def test_published_messages_carry_their_batch_time(spark, sf01, scratch):
+    log = scratch("log")
+    run_to_end(jobs.publish_tweet_text(spark, f"{sf01}/statuses.parquet", log, keyword="stream", topic="t", available_now=True))
+    times = read_log(spark, log).select("publish_time").distinct().collect()
+    assert len(times) == 1 and times[0].publish_time is not None
