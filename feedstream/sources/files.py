@@ -33,6 +33,11 @@ def open_parquet(
     return reader.parquet(path)
 
 
+# Most partitions `spread` makes: enough to keep a large cluster busy on one small input
+# without flooding it with tiny tasks.
+MAX_SPREAD = 512
+
+
 def spread(df: DataFrame, *, key: str | None = None, min_partitions: int | None = None) -> DataFrame:
     """Give a CPU-heavy step at least one partition per core of the session.
 
@@ -44,7 +49,7 @@ def spread(df: DataFrame, *, key: str | None = None, min_partitions: int | None
     """
     if df.isStreaming:
         return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    target = min_partitions or min(df.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD)
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, key) if key else df.repartition(target)

@@ -85,16 +85,25 @@ def drop_redeliveries_stream(
     available_now: bool = False,
     interval: str = DEFAULT_INTERVAL,
     max_files_per_trigger: int | None = None,
+    within: str | None = None,
 ) -> StreamingQuery:
     """Append each message id of the log to `table` once, as the log streams in.
 
     Seen ids live in the query's checkpointed state, so a copy arriving in a later
-    micro-batch or after a restart is not emitted again. The state grows with the number
-    of distinct ids; on a large log run it with the RocksDB state store provider.
+    micro-batch or after a restart is not emitted again. By default the state keeps every
+    distinct id, which is exact; on a large log run it with the RocksDB state store
+    provider. With `within` (say "7 days"), ids are kept only while their publish_time is
+    within that delay of the newest one seen, which bounds the state, but a copy
+    redelivered later than that is emitted again and a first delivery arriving later than
+    that is dropped.
     """
     msgs = read_log(spark, log, schema=MESSAGE, stream=True, max_files_per_trigger=max_files_per_trigger)
+    if within is None:
+        unique = drop_redeliveries(msgs)
+    else:
+        unique = msgs.withWatermark("publish_time", within).dropDuplicatesWithinWatermark(["message_id"])
     writer = (
-        drop_redeliveries(msgs)
+        unique
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)

@@ -236,3 +236,15 @@ def test_published_messages_carry_their_batch_time(spark, sf01, scratch):
     run_to_end(jobs.publish_tweet_text(spark, f"{sf01}/statuses.parquet", log, keyword="stream", topic="t", available_now=True))
     times = read_log(spark, log).select("publish_time").distinct().collect()
     assert len(times) == 1 and times[0].publish_time is not None
+
+
+def test_redelivery_stream_within_a_delay(spark, messages, scratch):
+    landing, table, ckpt = scratch("landing"), scratch("table"), scratch("ckpt")
+    land(messages, landing, 3)
+    run_to_end(
+        state.drop_redeliveries_stream(
+            spark, landing, table, checkpoint=ckpt, available_now=True, max_files_per_trigger=1, within="60 days"
+        )
+    )
+    got = spark.read.schema(MESSAGE).parquet(table)
+    assert got.count() == got.select("message_id").distinct().count() == messages.select("message_id").distinct().count()
