@@ -75,3 +75,26 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="feedstream-"))
         base = sc.getCheckpointDir()
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def _written_by_spark(spark: SparkSession, folder: str) -> bool:
+    for name in list_names(spark, folder):
+        if name in ("_SUCCESS", "._SUCCESS.crc") or name.startswith(("part-", ".part-")):
+            continue
+        if "=" in name and not name.startswith(("_", ".")):  # a partition folder
+            if _written_by_spark(spark, f"{folder.rstrip('/')}/{name}"):
+                continue
+        return False
+    return True
+
+
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to replace a folder unless it is absent, empty, or earlier Spark output.
+
+    Writers that replace their output folder call this first, so they never remove
+    files that a Spark writer did not put there.
+    """
+    if is_file(spark, folder):
+        raise ValueError(f"{folder} is a file, not an output folder")
+    if exists(spark, folder) and not _written_by_spark(spark, folder):
+        raise ValueError(f"refusing to replace {folder}: it holds files other than earlier output")

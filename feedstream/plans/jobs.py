@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from feedstream import paths
 from feedstream.functions.records import parse_records, with_parsed_payload
 from feedstream.functions.text import decode_text, encode_text, flatten_newlines
 from feedstream.operators.filters import filter_keyword, match_keywords
@@ -258,6 +259,7 @@ def split_records(
     output. Returns the three table paths.
     """
     root = out.rstrip("/")
+    paths.check_replaceable(spark, root)
     targets = {name: f"{root}/outcome={name}" for name in ("tweets", "tweets_info", "quarantine")}
     rows = spread(
         read_log(spark, log, schema=schema).where(F.col("topic").isin(tweets_topic, info_topic)),

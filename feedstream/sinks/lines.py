@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedstream import paths
 from feedstream.sinks.log import DEFAULT_INTERVAL
 
 
@@ -26,16 +27,19 @@ def _as_line(value: Column | str) -> Column:
 def write_lines(df: DataFrame, path: str, *, value: Column | str = "value") -> None:
     """Write one line per row to the folder `path`, replacing its earlier contents.
 
-    A null value gives an empty line. Spark's text writer emits UTF-8 whatever the
+    Only earlier output is replaced: a folder holding other files is refused. A null
+    value gives an empty line. Spark's text writer emits UTF-8 whatever the
     platform charset, and each task writes its own file, so nothing passes one machine.
     """
     _check_path(path)
+    paths.check_replaceable(df.sparkSession, path)
     df.select(_as_line(value)).write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
 def write_topic_lines(df: DataFrame, path: str, *, value: Column | str = "value") -> None:
     """Write the lines of every topic in one pass, one sub-folder per topic."""
     _check_path(path)
+    paths.check_replaceable(df.sparkSession, path)
     (
         df.select("topic", _as_line(value))
         .write.mode("overwrite")

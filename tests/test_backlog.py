@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from feedstream.schemas import SUBSCRIPTION
 from feedstream.sinks.log import run_to_end
 from feedstream.streaming.backlog import topic_backlog
@@ -14,8 +12,7 @@ def test_backlog_counts_unread_files(spark, sf01, scratch):
     work = scratch("backlog")
     landing, cursors = f"{work}/landing", f"{work}/cursors"
     msgs = spark.read.parquet(f"{sf01}/messages.parquet")
-    for part in range(3):  # three landed files, read one per micro-batch
-        msgs.where(F.pmod(F.col("message_id"), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(landing)
+    msgs.repartition(3, "message_id").write.parquet(landing)  # three landed files, one read per micro-batch
     subs = spark.createDataFrame(
         [("reader", "tweets-text", "exclusive", None), ("never", "tweets-info", None, None), ("bad", "tweets", "odd", 1)],
         SUBSCRIPTION,
@@ -27,15 +24,17 @@ def test_backlog_counts_unread_files(spark, sf01, scratch):
     before = report()
     assert before["reader"].delivered == 0 and before["reader"].backlog == before["reader"].stored > 0
     sub = subscribe(landing, "tweets-text", cursors=cursors)
-    q = sub.start(sub.messages(spark, max_files_per_trigger=1), lambda w: w.format("noop").start(), interval="1 hour")
+    out = f"{work}/delivered"
+    q = sub.start(sub.messages(spark, max_files_per_trigger=1), lambda w: w.format("parquet").start(out), interval="1 hour")
     while q.lastProgress is None:
         q.awaitTermination(0.1)
     q.stop()
-    first = q.lastProgress["numInputRows"]
+    first = spark.read.parquet(out).count()
     mid = report()
+    assert 0 < first < mid["reader"].stored
     assert mid["reader"].delivered == first
     assert mid["reader"].backlog == mid["reader"].stored - first
-    run_to_end(sub.start(sub.messages(spark), lambda w: w.format("noop").start(), available_now=True))
+    run_to_end(sub.start(sub.messages(spark), lambda w: w.format("parquet").start(out), available_now=True))
     after = report()
     assert after["reader"].backlog == 0 and after["reader"].delivered == after["reader"].stored
     assert after["never"].delivered == 0 and after["never"].backlog == after["never"].stored

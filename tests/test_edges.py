@@ -112,6 +112,7 @@ def test_json_payloads(edge):
 
 
 def test_decode_text_replaces_bad_bytes(spark):
+    # made-up payloads holding invalid UTF-8 sequences
     df = spark.createDataFrame(
         [(bytes.fromhex("61FF62"),), (bytes.fromhex("61E282FF62C0AF"),), (b"",), (None,)], "value BINARY"
     )
@@ -178,6 +179,13 @@ def test_lines_write_verbatim_and_replace(spark, scratch):
     assert got == sorted(["a\r", "b", "", "", "c", ""])
 
 
+def test_lines_refuse_to_replace_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    with pytest.raises(ValueError, match="refusing to replace"):
+        write_lines(spark.createDataFrame([("x",)], "value STRING"), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+
+
 texts = st.text(alphabet=st.sampled_from(list("ab \n\t\r流")), max_size=12)
 
 

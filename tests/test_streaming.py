@@ -191,7 +191,8 @@ def test_redelivery_stream_emits_each_id_once(spark, messages, scratch):
     landing, table, ckpt = scratch("landing"), scratch("table"), scratch("ckpt")
     land(messages, landing, 4)
     run_to_end(state.drop_redeliveries_stream(spark, landing, table, checkpoint=ckpt, available_now=True, max_files_per_trigger=1))
-    land(messages.limit(500), landing, 1)  # the same ids delivered again, later
+    early = messages.where(F.col("publish_time") < F.lit("2026-11-16T00:00:00Z").cast("timestamp"))
+    land(early, landing, 1)  # the first half of the ids delivered again, later
     run_to_end(state.drop_redeliveries_stream(spark, landing, table, checkpoint=ckpt, available_now=True))
     got = spark.read.schema(MESSAGE).parquet(table)
     assert got.count() == got.select("message_id").distinct().count() == messages.select("message_id").distinct().count()
