@@ -12,9 +12,9 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from feedstream.functions.text import keyword_column_matches, keyword_matches, only_spaces
 
-# Rule tables up to this size are checked rule by rule in the JVM, each status against
-# every broadcast rule. It is the fastest way for a handful of rules, and its cost grows
-# with the number of rules.
+# Rule tables up to this size are compiled into the plan, one literal predicate per rule,
+# and checked rule by rule in generated code. It is the fastest way for a handful of
+# rules, and its cost grows with the number of rules.
 MAX_LOOP_RULES = 64
 
 # Larger tables are compiled into Aho-Corasick automata of at most these sizes, broadcast
@@ -65,18 +65,45 @@ def _automaton_available() -> bool:
 _FORCE_GRAMS = False
 
 
+def _indexed_rules(rules: DataFrame):
+    """Collect a size-checked rule table, number its rows, and return both forms.
+
+    Returns the rows as (index, *columns) and the same rows as a small DataFrame with an
+    `_rule` column, to be joined back (broadcast) onto the matched statuses.
+    """
+    spark = rules.sparkSession
+    indexed = [(i, *row) for i, row in enumerate(rules.collect())]
+    table = spark.createDataFrame(indexed, StructType([StructField("_rule", IntegerType(), False)] + rules.schema.fields))
+    return indexed, table
+
+
+def _match_inline(statuses: DataFrame, rules: DataFrame, text: str, keyword: str) -> DataFrame:
+    """Pair statuses with a handful of rules compiled into the plan as literal predicates.
+
+    Each rule becomes `keyword_matches(text, <keyword>)`, so the whole check is one
+    code-generated projection; only matching (status, rule) pairs are emitted, and the
+    rule columns come back through a broadcast equi-join on the rule number.
+    """
+    indexed, table = _indexed_rules(rules)
+    pos = rules.columns.index(keyword) + 1
+    hits = F.array_compact(
+        F.array(*[F.when(keyword_matches(F.col(text), r[pos]), F.lit(r[0])) for r in indexed])
+        if indexed
+        else F.array().cast("array<int>")
+    )
+    matched = statuses.select("*", F.explode(hits).alias("_rule"))
+    return matched.join(F.broadcast(table), "_rule").drop("_rule")
+
+
 def _match_with_automaton(statuses: DataFrame, rules: DataFrame, text: str, keyword: str) -> DataFrame:
     """Pair statuses with rules by scanning each text once with a broadcast automaton.
 
-    The rule table has passed a size check, so it is collected, indexed and broadcast
+    The rule table has passed a size check, so it is collected, numbered and broadcast
     (as a broadcast join would). Tasks scan Arrow batches and take the matching rows by
     index, so no other column passes through Python objects.
     """
     spark = statuses.sparkSession
-    indexed = [(i, *row) for i, row in enumerate(rules.collect())]
-    rule_table = spark.createDataFrame(
-        indexed, StructType([StructField("_rule", IntegerType(), False)] + rules.schema.fields)
-    )
+    indexed, rule_table = _indexed_rules(rules)
     pos = rules.columns.index(keyword) + 1
     shared = spark.sparkContext.broadcast([(r[0], r[pos]) for r in indexed])
     text_at = statuses.columns.index(text)
@@ -136,8 +163,9 @@ def match_keywords(
     The rule table is measured first (rows and keyword characters), and the strategy
     follows its size:
 
-    * up to `max_loop_rules` rows it is broadcast and each status is checked against
-      every rule in the task that reads it, with no shuffle of the statuses;
+    * up to `max_loop_rules` rows it is compiled into the plan as one literal predicate
+      per rule, checked in the task that reads each status, with no join or shuffle of
+      the statuses;
     * otherwise it is broadcast as Aho-Corasick automata of at most `max_automaton_rules`
       rules and MAX_AUTOMATON_CHARS characters each, so every text is scanned once per
       automaton however many rules it holds; a larger table is hashed into several such
@@ -151,9 +179,7 @@ def match_keywords(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.length(keyword)), F.lit(0)).alias("chars")
     ).first()
     if size.n <= max_loop_rules:
-        return statuses.join(
-            F.broadcast(live_rules), keyword_column_matches(statuses[text], live_rules[keyword])
-        )
+        return _match_inline(statuses, live_rules, text, keyword)
     if _automaton_available():
         chunks = max(
             1,

@@ -41,11 +41,12 @@ def test_topic_filter_is_pushed_to_the_scan(spark, sf01):
     assert "EqualTo(topic,tweets)" in p
 
 
-def test_small_rule_table_is_broadcast(spark, sf01):
+def test_small_rule_table_is_compiled_into_the_plan(spark, sf01):
     rules = spark.read.schema(KEYWORD_RULE).parquet(f"{sf01}/keywords.parquet")
     p = plan(match_keywords(read_statuses(spark, f"{sf01}/statuses.parquet"), rules))
-    assert "BroadcastNestedLoopJoin" in p
-    assert "Exchange hashpartitioning" not in p
+    assert "NestedLoopJoin" not in p and "CartesianProduct" not in p
+    assert "Contains(text#" in p and "explode" in p
+    assert "BroadcastHashJoin" in p and "Exchange hashpartitioning" not in p
 
 
 def test_large_rule_table_is_scanned_in_bounded_chunks(spark, sf01):
