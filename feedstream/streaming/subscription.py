@@ -135,11 +135,18 @@ class Subscription:
 
 
 def assign_worker(df: DataFrame, workers: int) -> Column:
-    """The worker (0 to workers - 1) that handles each message of a shared subscription."""
-    ident = [F.col("message_id")] if "message_id" in df.columns else [
-        F.col(c) for c in ("topic", "key", "value") if c in df.columns
-    ]
-    return F.pmod(F.xxhash64(*ident), F.lit(workers)).cast("int")
+    """The worker (0 to workers - 1) that handles each message of a shared subscription.
+
+    A message is hashed by its message id, so redelivered copies go to one worker; a log
+    without message ids (as the publishers here write) is hashed by the message itself.
+    """
+    content = F.xxhash64(*[F.col(c) for c in ("topic", "key", "value", "publish_time") if c in df.columns])
+    ident = (
+        F.when(F.col("message_id").isNotNull(), F.xxhash64(F.col("message_id"))).otherwise(content)
+        if "message_id" in df.columns
+        else content
+    )
+    return F.pmod(ident, F.lit(workers)).cast("int")
 
 
 def subscribe(

@@ -249,3 +249,16 @@ def test_redelivery_stream_within_a_delay(spark, messages, scratch):
     )
     got = spark.read.schema(MESSAGE).parquet(table)
     assert got.count() == got.select("message_id").distinct().count() == messages.select("message_id").distinct().count()
+
+
+def test_shared_reader_of_a_published_log_uses_every_worker(spark, sf01, scratch):
+    log, work = scratch("log"), scratch("shared")
+    run_to_end(jobs.publish_tweet_text(spark, f"{sf01}/statuses.parquet", log, keyword="stream", topic="t", available_now=True))
+    run_to_end(
+        jobs.archive_topic_stream(
+            spark, log, "t", f"{work}/lines", cursors=f"{work}/c", mode="shared", workers=3, available_now=True
+        )
+    )
+    got = jobs.read_worker_lines(spark, f"{work}/lines")
+    assert {r.worker for r in got.select("worker").distinct().collect()} == {0, 1, 2}
+    assert got.count() == read_envelopes(spark, log).count()
