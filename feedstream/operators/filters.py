@@ -26,6 +26,9 @@ MAX_AUTOMATON_CHARS = 8_000_000
 # text grams instead.
 GRAM_LENGTH = 3
 
+STRATEGIES = ("auto", "rules", "automaton", "grams")
+
+
 def filter_keyword(statuses: DataFrame, keyword: str, *, text: str = "text") -> DataFrame:
     """Statuses whose text contains `keyword` inside some space-separated token.
 
@@ -58,11 +61,7 @@ def _text_grams(text: str, gram_length: int):
 
 
 def _automaton_available() -> bool:
-    return importlib.util.find_spec("ahocorasick") is not None and not _FORCE_GRAMS
-
-
-# Set by tests to exercise the gram join where the automaton library is installed.
-_FORCE_GRAMS = False
+    return importlib.util.find_spec("ahocorasick") is not None
 
 
 def _indexed_rules(rules: DataFrame):
@@ -73,8 +72,8 @@ def _indexed_rules(rules: DataFrame):
     """
     spark = rules.sparkSession
     indexed = [(i, *row) for i, row in enumerate(rules.collect())]
-    table = spark.createDataFrame(indexed, StructType([StructField("_rule", IntegerType(), False)] + rules.schema.fields))
-    return indexed, table
+    schema = StructType([StructField("_rule", IntegerType(), False)] + rules.schema.fields)
+    return indexed, spark.createDataFrame(indexed, schema)
 
 
 def _match_inline(statuses: DataFrame, rules: DataFrame, text: str, keyword: str) -> DataFrame:
@@ -137,8 +136,9 @@ def _match_with_automaton(statuses: DataFrame, rules: DataFrame, text: str, keyw
                 rows.extend([r] * len(found))
                 hits.extend(found)
             taken = batch.take(pa.array(rows, pa.int64()))
+            rule_field = pa.field("_rule", pa.int32(), False)
             yield pa.RecordBatch.from_arrays(
-                [*taken.columns, pa.array(hits, pa.int32())], schema=pa.schema([*taken.schema, pa.field("_rule", pa.int32(), False)])
+                [*taken.columns, pa.array(hits, pa.int32())], schema=pa.schema([*taken.schema, rule_field])
             )
 
     matched = statuses.mapInArrow(scan, out_schema)
@@ -153,6 +153,7 @@ def match_keywords(
     keyword: str = "keyword",
     max_loop_rules: int = MAX_LOOP_RULES,
     max_automaton_rules: int = MAX_AUTOMATON_RULES,
+    strategy: str = "auto",
 ) -> DataFrame:
     """Pair each status row with every keyword rule it satisfies.
 
@@ -173,17 +174,26 @@ def match_keywords(
     * without the automaton library, each status is exploded into its distinct short
       substrings and each rule keyed by its keyword's prefix; the equi-join shuffles both
       on that key (AQE splits a hot gram) and the exact predicate confirms each pair.
+
+    `strategy` ("rules", "automaton" or "grams") picks one of these regardless of size;
+    "rules" and "automaton" still respect their bounds and fall through to the next.
     """
+    if strategy not in STRATEGIES:
+        raise ValueError(f"strategy must be one of {STRATEGIES}, got {strategy!r}")
+    if strategy == "automaton":
+        max_loop_rules = -1
+    if strategy == "grams":
+        max_loop_rules, max_automaton_rules = -1, 0
     live_rules = rules.where(F.col(keyword).isNotNull() & ~F.col(keyword).contains(" "))
     size = live_rules.agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.length(keyword)), F.lit(0)).alias("chars")
     ).first()
     if size.n <= max_loop_rules:
         return _match_inline(statuses, live_rules, text, keyword)
-    if _automaton_available():
+    if max_automaton_rules > 0 and _automaton_available():
         chunks = max(
             1,
-            math.ceil(size.n / max(1, max_automaton_rules)),
+            math.ceil(size.n / max_automaton_rules),
             math.ceil(size.chars / MAX_AUTOMATON_CHARS),
         )
         if chunks == 1:

@@ -18,7 +18,6 @@ from feedstream.functions import (
     keyword_column_matches,
     message_key,
 )
-from feedstream.operators import filters
 from feedstream.operators.filters import filter_keyword, match_keywords
 from feedstream.operators.projections import tweet_columns, tweet_info_columns
 from feedstream.schemas import STATUS, TWEET
@@ -74,14 +73,9 @@ def test_keyword_rules_agree_with_single_keyword(spark, edge):
         [(i, k) for i, k in enumerate(["stream", "Stream", "spark stream", "p\ns", "", None, "\r", "流"])],
         "keyword_id BIGINT, keyword STRING",
     )
-    strategies = [{}, {"max_loop_rules": 0}, {"max_loop_rules": 0, "max_automaton_rules": 3}, "grams"]
-    for limits in strategies:  # rule loop, one automaton, automaton chunks, gram join
-        filters._FORCE_GRAMS = limits == "grams"
-        try:
-            got = match_keywords(edge, rules, **({"max_loop_rules": 0} if limits == "grams" else limits))
-            pairs = sorted((r.keyword_id, r.id) for r in got.collect())
-        finally:
-            filters._FORCE_GRAMS = False
+    strategies = [{}, {"strategy": "automaton"}, {"strategy": "automaton", "max_automaton_rules": 3}, {"strategy": "grams"}]
+    for limits in strategies:  # literal rules, one automaton, automaton chunks, gram join
+        pairs = sorted((r.keyword_id, r.id) for r in match_keywords(edge, rules, **limits).collect())
         expected = sorted(
             (i, s["id"]) for i, k in enumerate(["stream", "Stream", "spark stream", "p\ns", "", None, "\r", "流"])
             for s in EDGE_STATUSES if models.keyword_matches(s["text"], k)
