@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedstream import paths
 from feedstream.operators.dedupe import drop_redeliveries
 from feedstream.operators.latest import MESSAGE_ORDER, valid_records
 from feedstream.schemas import MESSAGE, TWEET_INFO
@@ -13,6 +14,11 @@ from feedstream.sinks.log import DEFAULT_INTERVAL
 from feedstream.sources.log import read_log, read_messages
 
 
+# Every this many micro-batches the compaction writes a snapshot of the whole current
+# state, so a reader merges at most this many change sets on top of it.
+FOLD_EVERY = 100
+
+
 def compact_stream(
     spark: SparkSession,
     log: str,
@@ -24,6 +30,7 @@ def compact_stream(
     available_now: bool = False,
     interval: str = DEFAULT_INTERVAL,
     max_files_per_trigger: int | None = None,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Keep `table` equal to the latest valid record per key of `topic`, as the log streams in.
 
@@ -31,10 +38,14 @@ def compact_stream(
     record of every key in the query's checkpointed state store; in update mode each
     micro-batch emits just the keys it changed, and `foreachBatch` upserts them into the
     table as that batch's change set (`batch_id=<n>`, overwritten if the batch is
-    replayed, so a restart neither loses nor reapplies messages). A message that arrives
-    late but is older than the stored one never replaces it. `current_state` reads the
-    table as one row per key.
+    replayed, so a restart neither loses nor reapplies messages). Every `fold_every`
+    batches the whole current state is also written as a snapshot (`_snapshots/upto=<n>`),
+    so readers merge a bounded number of change sets. A message that arrives late but is
+    older than the stored one never replaces it. `current_state` reads the table as one
+    row per key.
     """
+    if fold_every < 1:
+        raise ValueError("fold_every must be at least 1")
     msgs = read_messages(
         spark, log, topic, schema=MESSAGE, stream=True, max_files_per_trigger=max_files_per_trigger
     )
@@ -54,6 +65,9 @@ def compact_stream(
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        if batch_id % fold_every == fold_every - 1:
+            snapshot = current_state(changed.sparkSession, root)
+            snapshot.write.mode("overwrite").parquet(f"{root}/{SNAPSHOTS}/upto={batch_id}")
 
     writer = (
         latest.writeStream.outputMode("update")
@@ -65,10 +79,31 @@ def compact_stream(
     return writer.start()
 
 
+SNAPSHOTS = "_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, root: str) -> int | None:
+    done = [
+        int(n.split("=", 1)[1])
+        for n in paths.list_names(spark, f"{root}/{SNAPSHOTS}")
+        if n.startswith("upto=") and paths.exists(spark, f"{root}/{SNAPSHOTS}/{n}/_SUCCESS")
+    ]
+    return max(done) if done else None
+
+
 def current_state(spark: SparkSession, table: str) -> DataFrame:
-    """One row per key of a table kept by `compact_stream`: its most recent change."""
-    changes = spark.read.parquet(table)
+    """One row per key of a table kept by `compact_stream`.
+
+    Reads the newest complete snapshot, if any, and the change sets written after it
+    (partition pruning skips the older ones), and keeps each key's most recent row.
+    """
+    root = table.rstrip("/")
+    changes = spark.read.parquet(root)
     cols = [c for c in changes.columns if c != "batch_id"]
+    upto = _latest_snapshot(spark, root)
+    if upto is not None:
+        base = spark.read.parquet(f"{root}/{SNAPSHOTS}/upto={upto}").withColumn("batch_id", F.lit(upto))
+        changes = base.unionByName(changes.where(F.col("batch_id") > F.lit(upto)))
     return (
         changes.groupBy("key")
         .agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_c"))

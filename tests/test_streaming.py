@@ -262,3 +262,17 @@ def test_shared_reader_of_a_published_log_uses_every_worker(spark, sf01, scratch
     got = jobs.read_worker_lines(spark, f"{work}/lines")
     assert {r.worker for r in got.select("worker").distinct().collect()} == {0, 1, 2}
     assert got.count() == read_envelopes(spark, log).count()
+
+
+def test_compaction_snapshots_bound_the_read(spark, messages, scratch):
+    landing, table, ckpt = scratch("landing"), scratch("table"), scratch("ckpt")
+    land(messages, landing, 5)
+    run_to_end(
+        state.compact_stream(
+            spark, landing, table, checkpoint=ckpt, available_now=True, max_files_per_trigger=1, fold_every=2
+        )
+    )
+    assert state._latest_snapshot(spark, table) == 3  # after batches 0-1 and 2-3
+    plan = state.current_state(spark, table)._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan and "> 3)" in plan  # the snapshot plus only the change sets after it
+    assert spark_rows(state.current_state(spark, table)) == spark_rows(latest.compact(messages))
