@@ -45,7 +45,8 @@ def spread(df: DataFrame, *, key: str | None = None, min_partitions: int | None
     can leave a costly step (JSON decoding, matching many rules) on a single core. Only
     then is the input hash-spread (by `key`, or round-robin); a scan that is already
     wide enough, as any large input is, passes through without a shuffle. Streams pass
-    through unchanged.
+    through unchanged. Call it on a scan (or a filter or projection of one): counting the
+    partitions of a plan that shuffles would run its earlier stages.
     """
     if df.isStreaming:
         return df

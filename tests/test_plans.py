@@ -83,3 +83,11 @@ def test_latest_per_key_is_one_shuffle_with_partial_merge(spark, sf01):
     assert p.count("Exchange hashpartitioning(key") == 1
     assert "SortMergeJoin" not in p and "BroadcastHashJoin" not in p
     assert "partial_max_by" in p
+
+
+def test_spread_widens_only_narrow_scans(spark, sf01):
+    from feedstream.sources.files import spread
+
+    scan = read_statuses(spark, f"{sf01}/statuses.parquet")
+    assert spread(scan).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread(scan, min_partitions=1) is scan
