@@ -8,7 +8,7 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from feedstream.functions.text import keyword_column_matches, keyword_matches, only_spaces
 
@@ -64,85 +64,79 @@ def _automaton_available() -> bool:
     return importlib.util.find_spec("ahocorasick") is not None
 
 
-def _indexed_rules(rules: DataFrame):
-    """Collect a size-checked rule table, number its rows, and return both forms.
+def _distinct_keywords(rules: DataFrame, keyword: str) -> list[str]:
+    """The distinct keywords of a size-checked rule table, collected to build the plan."""
+    return [r[0] for r in rules.select(keyword).distinct().collect()]
 
-    Returns the rows as (index, *columns) and the same rows as a small DataFrame with an
-    `_rule` column, to be joined back (broadcast) onto the matched statuses.
+
+def _attach_rules(matched: DataFrame, rules: DataFrame, keyword: str) -> DataFrame:
+    """Join the rule rows onto statuses tagged with a matched keyword (`_kw`).
+
+    The rule table is size-checked, so it is broadcast; keywords compare exactly, and
+    several rules sharing a keyword each give their own row.
     """
-    spark = rules.sparkSession
-    indexed = [(i, *row) for i, row in enumerate(rules.collect())]
-    schema = StructType([StructField("_rule", IntegerType(), False)] + rules.schema.fields)
-    return indexed, spark.createDataFrame(indexed, schema)
+    keyed = rules.withColumn("_kw", F.col(keyword))
+    return matched.join(F.broadcast(keyed), "_kw").drop("_kw")
 
 
 def _match_inline(statuses: DataFrame, rules: DataFrame, text: str, keyword: str) -> DataFrame:
     """Pair statuses with a handful of rules compiled into the plan as literal predicates.
 
-    Each rule becomes `keyword_matches(text, <keyword>)`, so the whole check is one
-    code-generated projection; only matching (status, rule) pairs are emitted, and the
-    rule columns come back through a broadcast equi-join on the rule number.
+    Each distinct keyword becomes `keyword_matches(text, <keyword>)`, so the whole check
+    is one code-generated projection; only matching (status, keyword) pairs are emitted,
+    and the rule columns come back through a broadcast equi-join on the keyword.
     """
-    indexed, table = _indexed_rules(rules)
-    pos = rules.columns.index(keyword) + 1
+    keywords = _distinct_keywords(rules, keyword)
     hits = F.array_compact(
-        F.array(*[F.when(keyword_matches(F.col(text), r[pos]), F.lit(r[0])) for r in indexed])
-        if indexed
-        else F.array().cast("array<int>")
+        F.array(*[F.when(keyword_matches(F.col(text), kw), F.lit(kw)) for kw in keywords])
+        if keywords
+        else F.array().cast("array<string>")
     )
-    matched = statuses.select("*", F.explode(hits).alias("_rule"))
-    return matched.join(F.broadcast(table), "_rule").drop("_rule")
+    matched = statuses.select("*", F.explode(hits).alias("_kw"))
+    return _attach_rules(matched, rules, keyword)
 
 
 def _match_with_automaton(statuses: DataFrame, rules: DataFrame, text: str, keyword: str) -> DataFrame:
     """Pair statuses with rules by scanning each text once with a broadcast automaton.
 
-    The rule table has passed a size check, so it is collected, numbered and broadcast
-    (as a broadcast join would). Tasks scan Arrow batches and take the matching rows by
-    index, so no other column passes through Python objects.
+    The rule table has passed a size check, so its distinct keywords are collected and
+    broadcast (as a broadcast join would). Tasks scan Arrow batches and take the matching
+    rows by index, so no other column passes through Python objects.
     """
     spark = statuses.sparkSession
-    indexed, rule_table = _indexed_rules(rules)
-    pos = rules.columns.index(keyword) + 1
-    shared = spark.sparkContext.broadcast([(r[0], r[pos]) for r in indexed])
+    shared = spark.sparkContext.broadcast(_distinct_keywords(rules, keyword))
     text_at = statuses.columns.index(text)
-    out_schema = StructType(statuses.schema.fields + [StructField("_rule", IntegerType(), False)])
+    out_schema = StructType(statuses.schema.fields + [StructField("_kw", StringType(), False)])
 
     def scan(batches):
         import ahocorasick
         import pyarrow as pa
 
-        by_keyword: dict[str, list[int]] = {}
-        for idx, kw in shared.value:
-            by_keyword.setdefault(kw, []).append(idx)
-        for_empty = by_keyword.pop("", [])
+        keywords = [kw for kw in shared.value if kw != ""]
+        has_empty = "" in shared.value
         automaton = ahocorasick.Automaton()
-        for kw, idxs in by_keyword.items():
-            automaton.add_word(kw, idxs)
-        if by_keyword:
+        for kw in keywords:
+            automaton.add_word(kw, kw)
+        if keywords:
             automaton.make_automaton()
+        kw_field = pa.field("_kw", pa.string(), False)
         for batch in batches:
             rows: list[int] = []
-            hits: list[int] = []
+            hits: list[str] = []
             for r, t in enumerate(batch.column(text_at).to_pylist()):
                 if t is None:
                     continue
-                found: set[int] = set()
-                if by_keyword:
-                    for _, idxs in automaton.iter(t):
-                        found.update(idxs)
-                if for_empty and not (t != "" and t.strip(" ") == ""):
-                    found.update(for_empty)
+                found = {kw for _, kw in automaton.iter(t)} if keywords else set()
+                if has_empty and not (t != "" and t.strip(" ") == ""):
+                    found.add("")
                 rows.extend([r] * len(found))
                 hits.extend(found)
             taken = batch.take(pa.array(rows, pa.int64()))
-            rule_field = pa.field("_rule", pa.int32(), False)
             yield pa.RecordBatch.from_arrays(
-                [*taken.columns, pa.array(hits, pa.int32())], schema=pa.schema([*taken.schema, rule_field])
+                [*taken.columns, pa.array(hits, pa.string())], schema=pa.schema([*taken.schema, kw_field])
             )
 
-    matched = statuses.mapInArrow(scan, out_schema)
-    return matched.join(F.broadcast(rule_table), "_rule").drop("_rule")
+    return _attach_rules(statuses.mapInArrow(scan, out_schema), rules, keyword)
 
 
 def match_keywords(
