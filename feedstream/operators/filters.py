@@ -79,14 +79,16 @@ def _attach_rules(matched: DataFrame, rules: DataFrame, keyword: str) -> DataFra
     return matched.join(F.broadcast(keyed), "_kw").drop("_kw")
 
 
-def _match_inline(statuses: DataFrame, rules: DataFrame, text: str, keyword: str) -> DataFrame:
+def _match_inline(
+    statuses: DataFrame, rules: DataFrame, text: str, keyword: str, keywords: list[str]
+) -> DataFrame:
     """Pair statuses with a handful of rules compiled into the plan as literal predicates.
 
     Each distinct keyword becomes `keyword_matches(text, <keyword>)`, so the whole check
     is one code-generated projection; only matching (status, keyword) pairs are emitted,
     and the rule columns come back through a broadcast equi-join on the keyword.
     """
-    keywords = _distinct_keywords(rules, keyword)
+    keywords = sorted(set(keywords))
     hits = F.array_compact(
         F.array(*[F.when(keyword_matches(F.col(text), kw), F.lit(kw)) for kw in keywords])
         if keywords
@@ -179,11 +181,13 @@ def match_keywords(
     if strategy == "grams":
         max_loop_rules, max_automaton_rules = -1, 0
     live_rules = rules.where(F.col(keyword).isNotNull() & ~F.col(keyword).contains(" "))
+    if max_loop_rules >= 0:
+        first_rules = [r[0] for r in live_rules.select(keyword).limit(max_loop_rules + 1).collect()]
+        if len(first_rules) <= max_loop_rules:
+            return _match_inline(statuses, live_rules, text, keyword, first_rules)
     size = live_rules.agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.length(keyword)), F.lit(0)).alias("chars")
     ).first()
-    if size.n <= max_loop_rules:
-        return _match_inline(statuses, live_rules, text, keyword)
     if max_automaton_rules > 0 and _automaton_available():
         chunks = max(
             1,
