@@ -276,3 +276,25 @@ def test_compaction_snapshots_bound_the_read(spark, messages, scratch):
     plan = state.current_state(spark, table)._jdf.queryExecution().executedPlan().toString()
     assert "Union" in plan and "> 3)" in plan  # the snapshot plus only the change sets after it
     assert spark_rows(state.current_state(spark, table)) == spark_rows(latest.compact(messages))
+
+
+def test_status_stream_restart_reads_only_new_files(spark, statuses, scratch):
+    from feedstream.sources.feed import read_statuses
+
+    landing, out, ckpt = scratch("landing"), scratch("out"), scratch("ckpt")
+    cut = F.lit("2026-11-16T00:00:00Z").cast("timestamp")
+    early = statuses.where(F.col("received_at") < cut)
+    late = statuses.where(F.col("received_at") >= cut)
+
+    def run():
+        stream = read_statuses(spark, landing, stream=True, with_received_at=True)
+        writer = stream.writeStream.format("parquet").option("checkpointLocation", ckpt).trigger(availableNow=True)
+        return run_to_end(writer.start(out))
+
+    land(early, landing, 2)
+    first = run()
+    assert sum(p["numInputRows"] for p in first.recentProgress) == early.count()
+    land(late, landing, 2)
+    second = run()
+    assert sum(p["numInputRows"] for p in second.recentProgress) == late.count()
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(statuses)
