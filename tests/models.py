@@ -8,6 +8,9 @@ import re
 
 ISO_INSTANT = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$")
 
+EPOCH = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
+MICROSECOND = datetime.timedelta(microseconds=1)
+
 TWEET_FIELDS = [("Id", "long"), ("text", "str"), ("userScreenName", "str"), ("tweetDate", "ts")]
 INFO_FIELDS = [("Id", "long"), ("favCount", "int"), ("retweetCount", "int"), ("tweetLang", "str"), ("country", "str")]
 
