@@ -230,3 +230,23 @@ def test_decoding_undoes_encoding(spark, rows):
         g = got[i]
         assert g.valid
         assert (g.Id, g.text, g.userScreenName, g.ms) == (post_id, text, name, ms)
+
+
+alphabet = st.sampled_from(list("ab e\t\r") + ["\u00e9", "\u0301", "\U0001F600", "\u6d41"])
+short_texts = st.text(alphabet=alphabet, max_size=10)
+
+
+@settings(max_examples=2, deadline=None, phases=[Phase.explicit, Phase.generate])
+@given(
+    texts=st.lists(st.one_of(st.none(), short_texts), min_size=150, max_size=150),
+    keywords=st.lists(st.one_of(st.none(), st.text(alphabet=alphabet, max_size=3)), min_size=1, max_size=12),
+)
+def test_rule_strategies_equal_the_model(spark, texts, keywords):
+    statuses = spark.createDataFrame(list(enumerate(texts)), "id BIGINT, text STRING")
+    rules = spark.createDataFrame(list(enumerate(keywords)), "keyword_id BIGINT, keyword STRING")
+    expected = sorted(
+        (k, i) for k, kw in enumerate(keywords) for i, t in enumerate(texts) if models.keyword_matches(t, kw)
+    )
+    for strategy in ("auto", "automaton", "grams"):
+        got = match_keywords(statuses, rules, strategy=strategy).select("keyword_id", "id").collect()
+        assert sorted((r.keyword_id, r.id) for r in got) == expected, strategy
