@@ -1,5 +1,6 @@
 """Structured Streaming pieces: named subscriptions and stateful jobs over a log."""
 
+from feedstream.streaming.backlog import topic_backlog
 from feedstream.streaming.state import compact_stream, current_state, drop_redeliveries_stream
 from feedstream.streaming.subscription import (
     Subscription,
@@ -20,4 +21,5 @@ __all__ = [
     "reader_name",
     "resolve_mode",
     "subscribe",
+    "topic_backlog",
 ]
