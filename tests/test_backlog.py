@@ -39,3 +39,17 @@ def test_backlog_counts_unread_files(spark, sf01, scratch):
     assert after["reader"].backlog == 0 and after["reader"].delivered == after["reader"].stored
     assert after["never"].delivered == 0 and after["never"].backlog == after["never"].stored
     assert after["bad"].accepted is False
+
+
+def test_backlog_of_a_published_log(spark, sf01, scratch):
+    from feedstream.plans import jobs
+
+    log, work = scratch("log"), scratch("backlog")
+    run_to_end(jobs.publish_tweet_records(spark, f"{sf01}/statuses.parquet", log, keyword="stream", available_now=True))
+    subs = spark.createDataFrame([("posts", "tweets", None, None), ("counts", "tweets-info", None, None)], SUBSCRIPTION)
+    sub = subscribe(log, "tweets", cursors=f"{work}/c")
+    run_to_end(sub.start(sub.messages(spark), lambda w: w.format("noop").start(), available_now=True))
+    got = {r.subscription: r for r in topic_backlog(spark, log, subs, f"{work}/c").collect()}
+    assert got["posts"].stored == got["counts"].stored > 0
+    assert got["posts"].backlog == 0 and got["posts"].delivered == got["posts"].stored
+    assert got["counts"].delivered == 0
