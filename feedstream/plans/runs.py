@@ -24,6 +24,7 @@ from feedstream.plans import jobs
 from feedstream.schemas import ENVELOPE, KEYWORD_RULE, MESSAGE, SUBSCRIPTION, TWEET, TWEET_INFO
 from feedstream.sinks.lines import read_lines, read_topic_lines, write_lines
 from feedstream.sinks.log import run_to_end
+from feedstream.sinks.tables import read_table, write_table
 from feedstream.sources.feed import read_statuses as _read_statuses
 from feedstream.sources.files import spread
 from feedstream.sources.log import read_envelopes, read_log, read_messages, read_values
@@ -84,11 +85,15 @@ def keyword_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tweet_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return projections.tweets(_statuses(spark, tables_dir))
+    out = paths.scratch_dir(spark, "tweets")
+    write_table(projections.tweets(_statuses(spark, tables_dir)), out)
+    return read_table(spark, out, TWEET)
 
 
 def tweet_info_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return projections.tweet_info(_statuses(spark, tables_dir))
+    out = paths.scratch_dir(spark, "tweet-info")
+    write_table(projections.tweet_info(_statuses(spark, tables_dir)), out)
+    return read_table(spark, out, TWEET_INFO)
 
 
 def write_status_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
