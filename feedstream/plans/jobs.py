@@ -262,8 +262,7 @@ def split_records(
     paths.check_replaceable(spark, root)
     targets = {name: f"{root}/outcome={name}" for name in ("tweets", "tweets_info", "quarantine")}
     rows = spread(
-        read_log(spark, log, schema=schema).where(F.col("topic").isin(tweets_topic, info_topic)),
-        key="message_id",
+        read_log(spark, log, schema=schema).where(F.col("topic").isin(tweets_topic, info_topic))
     )
     parsed = with_parsed_payload(rows.select("message_id", "topic", "key", "publish_time", "value"))
     parsed = parse_records(parse_records(parsed, TWEET, into="_t"), TWEET_INFO, into="_i")

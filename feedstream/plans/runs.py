@@ -51,7 +51,7 @@ def _decoded_messages(spark, tables_dir, topic: str | None = None) -> DataFrame:
     df = _messages(spark, tables_dir)
     if topic is not None:
         df = df.where(F.col("topic") == F.lit(topic))
-    return spread(df, key="message_id")
+    return spread(df)
 
 
 def _drain(query: StreamingQuery, timeout: float = 600.0) -> None:

@@ -43,8 +43,11 @@ def spread(df: DataFrame, *, key: str | None = None, min_partitions: int | None
 
     A scan yields one partition per file split, so a small table or one large row group
     can leave a costly step (JSON decoding, matching many rules) on a single core. Only
-    then is the input hash-spread (by `key`, or round-robin); a scan that is already
-    wide enough, as any large input is, passes through without a shuffle. Streams pass
+    then is the input spread, round-robin by default: a hash of a key would send every
+    copy of a hot key (say, one message redelivered a great many times) to one task, while
+    round-robin splits any group evenly (Spark sorts each input partition first, so a
+    retried task gets the same rows). A scan that is already wide enough, as any large
+    input is, passes through without a shuffle. Streams pass
     through unchanged. Call it on a scan (or a filter or projection of one): counting the
     partitions of a plan that shuffles would run its earlier stages.
     """

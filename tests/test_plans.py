@@ -91,3 +91,14 @@ def test_spread_widens_only_narrow_scans(spark, sf01):
     scan = read_statuses(spark, f"{sf01}/statuses.parquet")
     assert spread(scan).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert spread(scan, min_partitions=1) is scan
+
+
+def test_spread_splits_a_hot_key_evenly(spark):
+    from pyspark.sql import functions as F
+
+    from feedstream.sources.files import spread
+
+    # every row is a copy of one message id, as a message redelivered over and over
+    hot = spark.range(8000).select(F.lit(7).alias("message_id"), F.col("id").alias("n")).coalesce(1)
+    sizes = spread(hot, min_partitions=8).groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert len(sizes) == 8 and max(r["count"] for r in sizes) <= 1100
