@@ -79,7 +79,7 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 
 def _written_by_spark(spark: SparkSession, folder: str) -> bool:
     for name in list_names(spark, folder):
-        if name in ("_SUCCESS", "._SUCCESS.crc") or name.startswith(("part-", ".part-")):
+        if name in ("_SUCCESS", "._SUCCESS.crc", "_temporary") or name.startswith(("part-", ".part-")):
             continue
         if "=" in name and not name.startswith(("_", ".")):  # a partition folder
             if _written_by_spark(spark, f"{folder.rstrip('/')}/{name}"):

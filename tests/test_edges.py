@@ -250,3 +250,14 @@ def test_rule_strategies_equal_the_model(spark, texts, keywords):
     for strategy in ("auto", "automaton", "grams"):
         got = match_keywords(statuses, rules, strategy=strategy).select("keyword_id", "id").collect()
         assert sorted((r.keyword_id, r.id) for r in got) == expected, strategy
+
+
+def test_lines_replace_output_left_by_a_failed_write(spark, scratch):
+    out = scratch("lines")
+    df = spark.createDataFrame([("x",)], "value STRING")
+    write_lines(df, out)
+    from feedstream import paths
+
+    paths.write_small_text(spark, f"{out}/_temporary/0/leftover", "")  # what an aborted job leaves
+    write_lines(df, out)
+    assert [r.value for r in read_lines(spark, out).collect()] == ["x"]
