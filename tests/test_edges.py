@@ -261,3 +261,14 @@ def test_lines_replace_output_left_by_a_failed_write(spark, scratch):
     paths.write_small_text(spark, f"{out}/_temporary/0/leftover", "")  # what an aborted job leaves
     write_lines(df, out)
     assert [r.value for r in read_lines(spark, out).collect()] == ["x"]
+
+
+def test_topic_lines_replace_earlier_output(spark, scratch):
+    from feedstream.sinks.lines import read_topic_lines, write_topic_lines
+
+    out = scratch("topics")
+    df = spark.createDataFrame([("a", "x"), ("b", "y\nz"), ("a", None)], "topic STRING, value STRING")
+    write_topic_lines(df, out)
+    write_topic_lines(df, out)
+    got = sorted((r.topic, r.value) for r in read_topic_lines(spark, out).collect())
+    assert got == [("a", ""), ("a", "x"), ("b", "y"), ("b", "z")]

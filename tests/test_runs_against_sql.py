@@ -32,6 +32,7 @@ CASES = [
     ("dedupe_redelivered_stream", "dedupe_redelivered_stream"),
     ("topic_key_divergence", "topic_key_divergence"),
     ("message_properties", "message_properties"),
+    ("topic_backlog", "topic_backlog"),
 ]
 
 
