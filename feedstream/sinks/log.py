@@ -72,7 +72,7 @@ def publish(
     missing = [f.name for f in ENVELOPE.fields if f.name not in messages.columns]
     if missing:
         raise ValueError(f"messages lack envelope columns {missing}")
-    checkpoint = checkpoint or default_checkpoint(log)
+    checkpoint = (checkpoint or default_checkpoint(log)).rstrip("/")
     name = f"publisher[{log.rstrip('/')}]"
     spark = messages.sparkSession
     if any(q.name == name for q in spark.streams.active):
