@@ -298,3 +298,13 @@ def test_status_stream_restart_reads_only_new_files(spark, statuses, scratch):
     second = run()
     assert sum(p["numInputRows"] for p in second.recentProgress) == late.count()
     assert spark_rows(spark.read.parquet(out)) == spark_rows(statuses)
+
+
+def test_topic_values_stream_equals_batch(spark, sf01, scratch):
+    from feedstream.sources.log import read_values
+
+    out = scratch("values")
+    stream = read_values(spark, f"{sf01}/messages.parquet", "tweets-text", stream=True)
+    run_to_end(stream.writeStream.format("parquet").option("checkpointLocation", scratch("c")).trigger(availableNow=True).start(out))
+    batch = read_values(spark, f"{sf01}/messages.parquet", "tweets-text")
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(batch)
