@@ -25,3 +25,12 @@ def test_bad_mode_is_refused(spark, sf01, scratch):
     args = ["archive", "--log", f"{sf01}/messages.parquet", "--topic", "tweets", "--out", scratch("o"), "--cursors", scratch("c")]
     with pytest.raises(ValueError):
         main([*args, "--mode", "other", "--once"])
+
+
+def test_publish_text_from_the_command_line(spark, sf01, scratch):
+    log = scratch("log")
+    argv = ["publish-text", "--statuses", f"{sf01}/statuses.parquet", "--log", log, "--keyword", "stream", "--topic", "t"]
+    assert main([*argv, "--once"]) == 0
+    env = read_envelopes(spark, log)
+    assert env.count() > 0 and {r.topic for r in env.select("topic").distinct().collect()} == {"t"}
+    assert env.where("key IS NOT NULL OR properties IS NOT NULL").count() == 0
