@@ -27,7 +27,11 @@ def _committed_files(spark: SparkSession, cursors: str) -> DataFrame | None:
     (`commits`). A file is always read whole, so a committed file is fully delivered.
     """
     readers = [n for n in paths.list_names(spark, cursors) if not n.startswith((".", "_"))]
-    readers = [r for r in readers if paths.exists(spark, f"{cursors}/{r}/commits")]
+    readers = [
+        r
+        for r in readers
+        if paths.exists(spark, f"{cursors}/{r}/commits") and paths.exists(spark, f"{cursors}/{r}/sources/0")
+    ]
     if not readers:
         return None
     root = cursors.rstrip("/")
