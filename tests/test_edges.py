@@ -183,7 +183,7 @@ def test_lines_refuse_to_replace_other_files(spark, tmp_path):
 texts = st.text(alphabet=st.sampled_from(list("ab \n\t\r流")), max_size=12)
 
 
-@settings(max_examples=1, deadline=None)
+@settings(max_examples=1, deadline=None, derandomize=True)
 @given(pairs=st.lists(st.tuples(texts, texts.filter(lambda k: len(k) <= 3)), min_size=300, max_size=300))
 def test_keyword_rule_equals_tokenizing_model(spark, pairs):
     df = spark.createDataFrame([(i, t, k) for i, (t, k) in enumerate(pairs)], "i INT, text STRING, keyword STRING")
@@ -192,7 +192,7 @@ def test_keyword_rule_equals_tokenizing_model(spark, pairs):
         assert got[i] is models.keyword_matches(t, k), (t, k)
 
 
-@settings(max_examples=30, deadline=None)
+@settings(max_examples=30, deadline=None, derandomize=True)
 @given(text=texts, keyword=texts)
 def test_plan_time_keyword_rule_equals_model(spark, text, keyword):
     df = spark.createDataFrame([(text,)], "text STRING")
@@ -212,7 +212,7 @@ record_rows = st.lists(
 )
 
 
-@settings(max_examples=2, deadline=None, phases=[Phase.explicit, Phase.generate])
+@settings(max_examples=2, deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate])
 @given(rows=record_rows)
 def test_decoding_undoes_encoding(spark, rows):
     df = spark.createDataFrame(
@@ -236,7 +236,7 @@ alphabet = st.sampled_from(list("ab e\t\r") + ["\u00e9", "\u0301", "\U0001F600",
 short_texts = st.text(alphabet=alphabet, max_size=10)
 
 
-@settings(max_examples=2, deadline=None, phases=[Phase.explicit, Phase.generate])
+@settings(max_examples=2, deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate])
 @given(
     texts=st.lists(st.one_of(st.none(), short_texts), min_size=150, max_size=150),
     keywords=st.lists(st.one_of(st.none(), st.text(alphabet=alphabet, max_size=3)), min_size=1, max_size=12),

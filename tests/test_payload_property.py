@@ -53,7 +53,7 @@ payloads = st.one_of(
 )
 
 
-@settings(max_examples=3, deadline=None, phases=[Phase.explicit, Phase.generate])
+@settings(max_examples=3, deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate])
 @given(batch=st.lists(payloads, min_size=300, max_size=300))
 def test_decoding_agrees_with_model(spark, batch):
     df = spark.createDataFrame([(i, p) for i, p in enumerate(batch)], "message_id BIGINT, value BINARY")
