@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstream.llm import neighbours, packing, repeats, urls
+from feedstream.llm import contamination, neighbours, packing, repeats, urls
 from feedstream.llm.tables import table
 
 #: Address rules: host, path, verdict.
@@ -48,3 +48,12 @@ def unrepeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without passages of 35 words and more that repeat."""
     left = repeats.remove_repeats(table(spark, sf_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document stands in benchmark items, and in which."""
+    found = contamination.contamination(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+    digest = F.sha2(F.array_join("items", ","), 256)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), "contaminated"
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedstream import paths
 
@@ -25,3 +26,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_if_small(written: DataFrame, rows: int = 200_000) -> DataFrame:
+    """Mark a written table of narrow rows for broadcasting if it has at most so many rows;
+    a larger one is joined by a shuffle."""
+    return F.broadcast(written) if written.count() <= rows else written
