@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstream.llm import contamination, neighbours, packing, repeats, urls
+from feedstream.llm import contamination, near_copies, neighbours, packing, repeats, urls
 from feedstream.llm.tables import table
 
 #: Address rules: host, path, verdict.
@@ -57,3 +57,8 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), "contaminated"
     )
+
+
+def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents grouped by chains of links between texts that share 80% of their word pairs."""
+    return near_copies.near_copies(table(spark, sf_dir, "documents"), shingle=2)
