@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstream.llm import contamination, near_copies, neighbours, packing, repeats, urls
+from feedstream.llm import contamination, licences, lines, near_copies, neighbours, packing, repeats, urls
 from feedstream.llm.tables import table
 
 #: Address rules: host, path, verdict.
@@ -62,3 +62,26 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents grouped by chains of links between texts that share 80% of their word pairs."""
     return near_copies.near_copies(table(spark, sf_dir, "documents"), shingle=2)
+
+
+def licensed_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence phrases and statements of each document. The score falls by a fifth with each
+    rank of the best statement."""
+    found = licences.licence_statements(table(spark, sf_dir, "documents"))
+    starts = F.transform("phrases", lambda p: p["start"].cast("long"))
+    base = F.array_distinct(F.transform("phrases", lambda p: p["label"]))
+    own = F.transform("statements", lambda s: s["label"])
+    best = F.array_min(F.transform("statements", lambda s: s["rank"]))
+    joined = lambda labels: F.array_join(F.array_sort(labels), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        joined(base).alias("base_labels"), joined(F.array_union(base, own)).alias("labels"), F.coalesce(1.2 - 0.2 * best, F.lit(0.0)).cast("double").alias("score"),
+    )
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many lines each document has, and which of them repeat an earlier line."""
+    found = lines.with_repeated_lines(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", F.size(lines.lines_of(F.col("text"))).alias("n_lines"), F.size("repeated_lines").alias("n_repeated"), "repeated_lines"
+    )
