@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstream.llm import contamination, licences, lines, near_copies, neighbours, packing, repeats, urls
+from feedstream.llm import contamination, licences, lines, near_copies, neighbours, packing, quality, repeats, urls
 from feedstream.llm.tables import table
 
 #: Address rules: host, path, verdict.
@@ -20,6 +20,9 @@ URL_RULES = [
     ("com", "/de/", "block"),
 ]
 
+#: Documents that score less are rejected.
+GOOD = 0.5
+
 
 def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -85,3 +88,9 @@ def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "doc_id", F.size(lines.lines_of(F.col("text"))).alias("n_lines"), F.size("repeated_lines").alias("n_repeated"), "repeated_lines"
     )
+
+
+def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is a good one, by its words, its page and both."""
+    docs = quality.score_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+    return docs.select("doc_id", "word_score", "page_score", "score", (F.col("score") >= GOOD).alias("kept"))
