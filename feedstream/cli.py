@@ -32,6 +32,7 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--statuses", required=True, help="folder (or file) of landed statuses")
         p.add_argument("--log", required=True, help="message log folder")
         p.add_argument("--keyword", required=True)
+        p.add_argument("--format", default="parquet", help="of landed files: parquet (default) or json")
         p.add_argument("--checkpoint", help="defaults to <log>/_publisher")
 
     archive = sub.add_parser("archive", help="append one text line per message of a topic")
@@ -45,22 +46,23 @@ def _parser() -> argparse.ArgumentParser:
     for p in (text, records, archive):
         p.add_argument("--once", action="store_true", help="process what is there, then exit")
         p.add_argument("--interval", default=DEFAULT_INTERVAL)
+        p.add_argument("--max-files", type=int, help="most landed files that one micro-batch takes")
     return parser
 
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"feedstream {args.job}").getOrCreate()
-    common = {"available_now": args.once, "interval": args.interval}
+    common = {"available_now": args.once, "interval": args.interval, "max_files_per_trigger": args.max_files}
     if args.job == "publish-text":
         query = jobs.publish_tweet_text(
             spark, args.statuses, args.log, keyword=args.keyword, topic=args.topic,
-            checkpoint=args.checkpoint, **common,
+            checkpoint=args.checkpoint, format=args.format, **common,
         )
     elif args.job == "publish-records":
         query = jobs.publish_tweet_records(
             spark, args.statuses, args.log, keyword=args.keyword, tweets_topic=args.tweets_topic,
-            info_topic=args.info_topic, checkpoint=args.checkpoint, **common,
+            info_topic=args.info_topic, checkpoint=args.checkpoint, format=args.format, **common,
         )
     else:
         query = jobs.archive_topic_stream(

@@ -85,8 +85,15 @@ PARSED_PAYLOAD = "_payload_json"
 WHOLE_PAYLOAD = "_payload_whole"
 
 
+# JSON as the standard has it, with values of any length and depth.
+_JSON = {name: str(2**31 - 1) for name in ("maxStringLen", "maxNumLen", "maxNestingDepth")} | {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+
 def _wrapped(text: Column, sentinel: int) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{sentinel}]")))
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{sentinel}]")), "variant", _JSON)
 
 
 def with_parsed_payload(df: DataFrame, payload: str = "value") -> DataFrame:

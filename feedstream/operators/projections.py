@@ -88,12 +88,12 @@ def text_message(topic: str | Column) -> Column:
     return message(topic, encode_text(flatten_newlines("text")))
 
 
-def tweet_message(topic: str) -> Column:
+def tweet_message(topic: str | Column) -> Column:
     """The post record of a status as keyed JSON."""
     return message(topic, encode_json(F.struct(*tweet_columns())), key=message_key("id"))
 
 
-def tweet_info_message(topic: str) -> Column:
+def tweet_info_message(topic: str | Column) -> Column:
     """The engagement record of a status as keyed JSON."""
     return message(topic, encode_json(F.struct(*tweet_info_columns())), key=message_key("id"))
 

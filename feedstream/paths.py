@@ -58,6 +58,12 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself, with all it holds."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the session's shared checkpoint folder.
 

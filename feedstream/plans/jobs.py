@@ -29,6 +29,7 @@ from feedstream.operators.projections import (
 from feedstream.schemas import MESSAGE, TWEET, TWEET_INFO
 from feedstream.sinks.lines import write_lines, write_topic_lines
 from feedstream.sinks.log import DEFAULT_INTERVAL, publish
+from feedstream.sinks.owner import claim
 from feedstream.sources.feed import read_statuses
 from feedstream.sources.files import spread
 from feedstream.sources.log import read_log, read_messages
@@ -45,8 +46,10 @@ def _check_topic(topic) -> None:
         raise ValueError(f"topic must be a non-empty name without '/', got {topic!r}")
 
 
-def _feed(spark, statuses: str, max_files_per_trigger):
-    return read_statuses(spark, statuses, stream=True, max_files_per_trigger=max_files_per_trigger)
+def _feed(spark, statuses: str, max_files_per_trigger, format: str):
+    return read_statuses(
+        spark, statuses, format=format, stream=True, max_files_per_trigger=max_files_per_trigger
+    )
 
 
 def publish_tweet_text(
@@ -60,11 +63,12 @@ def publish_tweet_text(
     interval: str = DEFAULT_INTERVAL,
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
+    format: str = "parquet",
 ) -> StreamingQuery:
     """Text publisher: the one-line text of each matching status, unkeyed, on `topic`."""
     _check_keyword(keyword)
     _check_topic(topic)
-    feed = filter_keyword(_feed(spark, statuses, max_files_per_trigger), keyword)
+    feed = filter_keyword(_feed(spark, statuses, max_files_per_trigger, format), keyword)
     return publish(
         as_messages(feed, text_message(topic)),
         log,
@@ -86,6 +90,7 @@ def publish_tweet_records(
     interval: str = DEFAULT_INTERVAL,
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
+    format: str = "parquet",
 ) -> StreamingQuery:
     """Structured publisher: each matching status as a keyed post record and counts record.
 
@@ -97,7 +102,7 @@ def publish_tweet_records(
     _check_topic(info_topic)
     if tweets_topic == info_topic:
         raise ValueError("the post and counts topics must differ")
-    feed = filter_keyword(_feed(spark, statuses, max_files_per_trigger), keyword)
+    feed = filter_keyword(_feed(spark, statuses, max_files_per_trigger, format), keyword)
     return publish(
         as_messages(feed, tweet_message(tweets_topic), tweet_info_message(info_topic)),
         log,
@@ -117,11 +122,13 @@ def publish_tagged_text(
     available_now: bool = False,
     interval: str = DEFAULT_INTERVAL,
     checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+    format: str = "parquet",
 ) -> StreamingQuery:
     """Text publisher keyed by post id, with language and author as message properties."""
     _check_keyword(keyword)
     _check_topic(topic)
-    feed = filter_keyword(_feed(spark, statuses, None), keyword)
+    feed = filter_keyword(_feed(spark, statuses, max_files_per_trigger, format), keyword)
     return publish(
         as_messages(feed, tagged_text_message(topic)),
         log,
@@ -140,10 +147,12 @@ def publish_raw_strings(
     available_now: bool = False,
     interval: str = DEFAULT_INTERVAL,
     checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+    format: str = "parquet",
 ) -> StreamingQuery:
     """Every non-null status text as it was typed, as schemaless UTF-8 bytes on `topic`."""
     _check_topic(topic)
-    feed = _feed(spark, statuses, None).where(F.col("text").isNotNull())
+    feed = _feed(spark, statuses, max_files_per_trigger, format).where(F.col("text").isNotNull())
     return publish(
         as_messages(feed, raw_text_message(topic)),
         log,
@@ -163,13 +172,14 @@ def route_by_keyword(
     interval: str = DEFAULT_INTERVAL,
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
+    format: str = "parquet",
 ) -> StreamingQuery:
     """Many text publishers in one pass: each rule (keyword, topic) publishes its matches.
 
     The statuses are read once and matched against all rules together; every message of
     a micro-batch, whatever its topic, lands in one commit of one log.
     """
-    feed = _feed(spark, statuses, max_files_per_trigger)
+    feed = _feed(spark, statuses, max_files_per_trigger, format)
     matched = match_keywords(feed, rules.select("keyword", F.col("topic").alias("_rule_topic")))
     msgs = as_messages(
         matched, message(F.col("_rule_topic"), encode_text(flatten_newlines("text")))
@@ -177,6 +187,30 @@ def route_by_keyword(
     return publish(msgs, log, checkpoint=checkpoint, available_now=available_now, interval=interval)
 
 
+def route_tweet_records(
+    spark: SparkSession,
+    statuses: str,
+    rules: DataFrame,
+    log: str,
+    *,
+    available_now: bool = False,
+    interval: str = DEFAULT_INTERVAL,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+    format: str = "parquet",
+) -> StreamingQuery:
+    """Many structured publishers in one pass: each rule's matches as keyed post records on the
+    rule's topic and counts records on the topic of that name with `-info` after it.
+
+    The statuses are read once for all rules, and all topics share one commit.
+    """
+    feed = _feed(spark, statuses, max_files_per_trigger, format)
+    matched = match_keywords(feed, rules.select("keyword", F.col("topic").alias("_rule_topic")))
+    topic = F.col("_rule_topic")
+    msgs = as_messages(matched, tweet_message(topic), tweet_info_message(F.concat(topic, F.lit("-info"))))
+    return publish(msgs, log, checkpoint=checkpoint, available_now=available_now, interval=interval)
+
+
 def archive_topic(
     spark: SparkSession, log: str, topic: str, out: str, *, schema: StructType = MESSAGE
 ) -> None:
@@ -219,6 +253,7 @@ def archive_topic_stream(
     sub = subscribe(log, topic, cursors=cursors, mode=mode, workers=workers, schema=schema)
     if not isinstance(out, str) or not out.strip():
         raise ValueError("output folder must be a non-empty path")
+    claim(spark, out, sub.checkpoint)
     messages = sub.messages(spark, max_files_per_trigger=max_files_per_trigger)
     line = F.coalesce(decode_text("value"), F.lit("")).alias("value")
     shared = sub.mode == "shared"

@@ -9,7 +9,6 @@ folder and return what a reader sees there afterwards.
 
 from __future__ import annotations
 
-import time
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,19 +53,16 @@ def _decoded_messages(spark, tables_dir, topic: str | None = None) -> DataFrame:
     return spread(df)
 
 
-def _drain(query: StreamingQuery, timeout: float = 600.0) -> None:
+def _drain(query: StreamingQuery) -> None:
     """Let a long-running publisher take the input landed before it started, then stop it.
 
     With no per-trigger file limit the first micro-batch, which starts at once, takes
-    every file already landed; the query is stopped when that batch is committed rather
-    than after waiting a whole interval for a trigger that finds nothing new.
+    every file already landed, however long that takes; the query is stopped when that
+    batch is committed rather than after a trigger that finds nothing new.
     """
-    deadline = time.monotonic() + timeout
     try:
         while query.isActive and query.lastProgress is None:
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"{query.name} committed nothing within {timeout} s")
-            time.sleep(0.1)
+            query.awaitTermination(0.1)
     finally:
         query.stop()
     if query.exception() is not None:
@@ -348,6 +344,13 @@ def message_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.message_properties(_messages(spark, tables_dir))
 
 
+def route_tweet_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    log = paths.scratch_dir(spark, "log")
+    rules = spark.read.schema(KEYWORD_RULE).parquet(table(tables_dir, "keywords"))
+    run_to_end(jobs.route_tweet_records(spark, table(tables_dir, "statuses"), rules, log, available_now=True))
+    return read_envelopes(spark, log)
+
+
 def expected_sql(name: str) -> str:
     """DuckDB SQL stating the result of a run, over views named after the tables."""
     return (Path(__file__).with_name("sql") / f"{name}.sql").read_text()
@@ -358,6 +361,6 @@ def topic_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = paths.scratch_dir(spark, "backlog")
     log = table(tables_dir, "messages")
     sub = subscribe(log, "tweets", cursors=f"{work}/cursors", mode="exclusive")
-    run_to_end(sub.start(sub.messages(spark), lambda w: w.format("parquet").start(f"{work}/delivered"), available_now=True))
+    run_to_end(sub.start(sub.messages(spark), lambda w: w.format("noop").start(), available_now=True))
     subs = spark.read.schema(SUBSCRIPTION).parquet(table(tables_dir, "subscriptions"))
     return backlog.topic_backlog(spark, log, subs, f"{work}/cursors")

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedstream import paths
 from feedstream.sinks.log import DEFAULT_INTERVAL
+from feedstream.sinks.owner import claim
 
 
 def _check_path(path: str) -> None:
@@ -76,6 +77,7 @@ def append_lines(
 ) -> StreamingQuery:
     """Start a query appending one line per streamed row to `path`, per committed batch."""
     _check_path(path)
+    claim(stream.sparkSession, path, checkpoint)
     writer = (
         stream.select(_as_line(value))
         .writeStream.format("text")

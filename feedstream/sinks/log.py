@@ -16,39 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedstream import paths
 from feedstream.schemas import ENVELOPE
+from feedstream.sinks.owner import claim
 
 # Default interval between micro-batches of a long-running publisher.
 DEFAULT_INTERVAL = "20 seconds"
 
-OWNER_MARKER = "_publisher_checkpoint"
-
-
 def default_checkpoint(log: str) -> str:
     return f"{log.rstrip('/')}/_publisher"
 
 
-def _claim_log(spark, log: str, checkpoint: str) -> None:
-    """Make `checkpoint` the log's only writer, or refuse.
-
-    Two writers of one log cannot work: the file sink numbers commits by micro-batch id,
-    and a second query starting again at batch 0 would be silently skipped as "already
-    committed". A folder holding files not written by the file sink is refused too,
-    because a reader of the log would never see them.
-    """
-    marker = f"{log.rstrip('/')}/{OWNER_MARKER}"
-    owner = paths.read_small_text(spark, marker)
-    if owner is None:
-        if paths.exists(spark, f"{log.rstrip('/')}/_spark_metadata") or any(
-            not n.startswith(("_", ".")) for n in paths.list_names(spark, log)
-        ):
-            raise ValueError(f"{log} already holds data of another writer; use a new log")
-        paths.write_small_text(spark, marker, checkpoint)
-    elif owner != checkpoint:
-        raise ValueError(f"{log} is written by the query checkpointed at {owner}")
-
-
 def publish(
     messages: DataFrame,
     log: str,
@@ -77,7 +54,7 @@ def publish(
     spark = messages.sparkSession
     if any(q.name == name for q in spark.streams.active):
         raise RuntimeError(f"{log} already has an active publisher")
-    _claim_log(spark, log, checkpoint)
+    claim(spark, log, checkpoint)
     if "publish_time" not in messages.columns:
         # the store time of a message: the time of the micro-batch that commits it
         messages = messages.withColumn("publish_time", F.current_timestamp())

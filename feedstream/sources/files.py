@@ -1,4 +1,4 @@
-"""Opening landed Parquet files as a batch table or as an append-only file stream."""
+"""Opening landed Parquet or JSON files as a batch table or as an append-only file stream."""
 
 from __future__ import annotations
 
@@ -8,29 +8,39 @@ from pyspark.sql.types import StructType
 from feedstream import paths
 
 
-def open_parquet(
+FORMATS = ("parquet", "json")
+# JSON files hold one object a line; a value of any length is read.
+JSON_LIMITS = {name: str(2**31 - 1) for name in ("maxStringLen", "maxNumLen", "maxNestingDepth")}
+
+
+def open_files(
     spark: SparkSession,
     path: str,
     schema: StructType,
     *,
+    format: str = "parquet",
     stream: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read Parquet at `path` with a fixed schema, in batch or as a file stream.
+    """Read the files at `path` with a fixed schema, in batch or as a file stream.
 
     Only the schema's columns are read. A stream needs a folder to watch, so a single
     file is watched through its folder, filtered to its name; the stream's checkpoint
-    then records which files were processed, so a restart reads only new ones.
+    then records which files were processed, so a restart reads only new ones. Files are
+    read however old their dates are, so copies that keep dates and late backfills count.
     """
+    if format not in FORMATS:
+        raise ValueError(f"format must be one of {FORMATS}, got {format!r}")
+    options = {"lineSep": "\n", **JSON_LIMITS} if format == "json" else {}
     if not stream:
-        return spark.read.schema(schema).parquet(path)
-    reader = spark.readStream.schema(schema)
+        return spark.read.schema(schema).options(**options).format(format).load(path)
+    reader = spark.readStream.schema(schema).options(**options).option("maxFileAge", "36500d").format(format)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if paths.is_file(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+        return reader.option("pathGlobFilter", name).load(folder)
+    return reader.load(path)
 
 
 # Most partitions `spread` makes: enough to keep a large cluster busy on one small input

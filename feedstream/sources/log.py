@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from feedstream.functions.records import decode_records
 from feedstream.functions.text import decode_text
 from feedstream.schemas import ENVELOPE, MESSAGE
-from feedstream.sources.files import open_parquet
+from feedstream.sources.files import open_files
 
 
 def read_log(
@@ -28,7 +28,7 @@ def read_log(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """All stored messages of a log, copies included, with the given message schema."""
-    return open_parquet(
+    return open_files(
         spark, log, schema, stream=stream, max_files_per_trigger=max_files_per_trigger
     )
 

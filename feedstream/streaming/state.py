@@ -11,6 +11,7 @@ from feedstream.operators.dedupe import drop_redeliveries
 from feedstream.operators.latest import MESSAGE_ORDER, valid_records
 from feedstream.schemas import MESSAGE, TWEET_INFO
 from feedstream.sinks.log import DEFAULT_INTERVAL
+from feedstream.sinks.owner import claim
 from feedstream.sources.log import read_log, read_messages
 
 
@@ -40,7 +41,9 @@ def compact_stream(
     table as that batch's change set (`batch_id=<n>`, overwritten if the batch is
     replayed, so a restart neither loses nor reapplies messages). Every `fold_every`
     batches the whole current state is also written as a snapshot (`_snapshots/upto=<n>`),
-    so readers merge a bounded number of change sets. A message that arrives late but is
+    so readers merge a bounded number of change sets. Once two snapshots are newer, the
+    change sets and snapshots that this run wrote earlier are removed; the last snapshot but
+    one stays for readers that are still at it. A message that arrives late but is
     older than the stored one never replaces it. `current_state` reads the table as one
     row per key.
     """
@@ -62,12 +65,25 @@ def compact_stream(
         )
     )
     root = table.rstrip("/")
+    claim(spark, root, checkpoint)
+    written: dict[str, int] = {}  # folders that this run made, by the last batch they hold
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        session, changes = changed.sparkSession, f"{root}/batch_id={batch_id}"
+        if not paths.exists(session, changes):
+            written[changes] = batch_id
+        changed.write.mode("overwrite").parquet(changes)
         if batch_id % fold_every == fold_every - 1:
-            snapshot = current_state(changed.sparkSession, root)
-            snapshot.write.mode("overwrite").parquet(f"{root}/{SNAPSHOTS}/upto={batch_id}")
+            older = _latest_snapshot(session, root, before=batch_id)
+            target = f"{root}/{SNAPSHOTS}/upto={batch_id}"
+            if not paths.exists(session, target):
+                written[target] = batch_id
+            # built from older snapshots alone, so a replayed batch never reads what it replaces
+            _state_after(session, root, older).write.mode("overwrite").parquet(target)
+            for folder, last in list(written.items()):
+                if older is not None and (last < older or (last == older and SNAPSHOTS not in folder)):
+                    paths.remove_folder(session, folder)
+                    del written[folder]
 
     writer = (
         latest.writeStream.outputMode("update")
@@ -82,13 +98,13 @@ def compact_stream(
 SNAPSHOTS = "_snapshots"
 
 
-def _latest_snapshot(spark: SparkSession, root: str) -> int | None:
+def _latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     done = [
         int(n.split("=", 1)[1])
         for n in paths.list_names(spark, f"{root}/{SNAPSHOTS}")
         if n.startswith("upto=") and paths.exists(spark, f"{root}/{SNAPSHOTS}/{n}/_SUCCESS")
     ]
-    return max(done) if done else None
+    return max((n for n in done if before is None or n < before), default=None)
 
 
 def current_state(spark: SparkSession, table: str) -> DataFrame:
@@ -98,9 +114,13 @@ def current_state(spark: SparkSession, table: str) -> DataFrame:
     (partition pruning skips the older ones), and keeps each key's most recent row.
     """
     root = table.rstrip("/")
+    return _state_after(spark, root, _latest_snapshot(spark, root))
+
+
+def _state_after(spark: SparkSession, root: str, upto: int | None) -> DataFrame:
+    """The current rows from the snapshot up to a batch, if any, and all later change sets."""
     changes = spark.read.parquet(root)
     cols = [c for c in changes.columns if c != "batch_id"]
-    upto = _latest_snapshot(spark, root)
     if upto is not None:
         base = spark.read.parquet(f"{root}/{SNAPSHOTS}/upto={upto}").withColumn("batch_id", F.lit(upto))
         changes = base.unionByName(changes.where(F.col("batch_id") > F.lit(upto)))
@@ -132,6 +152,7 @@ def drop_redeliveries_stream(
     redelivered later than that is emitted again and a first delivery arriving later than
     that is dropped.
     """
+    claim(spark, table, checkpoint)
     msgs = read_log(spark, log, schema=MESSAGE, stream=True, max_files_per_trigger=max_files_per_trigger)
     if within is None:
         unique = drop_redeliveries(msgs)

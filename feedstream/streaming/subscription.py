@@ -18,9 +18,11 @@ Modes, chosen in any letter case (a missing mode means exclusive):
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -117,14 +119,24 @@ class Subscription:
         `lambda w: w.format("text").start(path)`.
         """
         spark = output.sparkSession
-        active = [q for q in spark.streams.active if q.name == self.name]
-        if active and self.mode == "failover":
-            for q in active:
-                q.awaitTermination(failover_timeout) if failover_timeout else q.awaitTermination()
-            if any(q.isActive for q in active):
-                raise TimeoutError(f"{self.name} is still held by another reader")
-        elif active:
+        holders = lambda: [q for q in spark.streams.active if q.name == self.name]
+        if holders() and self.mode != "failover":
             raise RuntimeError(f"{self.name} already has an active reader")
+        while True:
+            for q in holders():
+                # The other reader's failure is its own caller's to handle; here it is just its end.
+                with contextlib.suppress(StreamingQueryException):
+                    q.awaitTermination(failover_timeout) if failover_timeout else q.awaitTermination()
+                if q.isActive:
+                    raise TimeoutError(f"{self.name} is still held by another reader")
+            try:
+                return self._start(output, sink, available_now, interval)
+            except Exception:
+                # Another standby may have started first; then this one goes on waiting.
+                if self.mode != "failover" or not holders():
+                    raise
+
+    def _start(self, output, sink, available_now: bool, interval: str) -> StreamingQuery:
         writer = (
             output.writeStream.queryName(self.name)
             .option("checkpointLocation", self.checkpoint)

@@ -16,6 +16,7 @@ CASES = [
     ("write_status_lines", "write_status_lines"),
     ("multi_keyword_match", "multi_keyword_match"),
     ("route_by_keyword", "route_by_keyword"),
+    ("route_tweet_records", "route_tweet_records"),
     ("dedupe_statuses", "dedupe_statuses"),
     ("publish_tweet_text", "publish_tweet_text"),
     ("publish_tweet_text_stream", "publish_tweet_text"),
