@@ -151,11 +151,12 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     nodes = saved(nodes.select(*equal, F.col("first.doc_id").alias("node"), F.col("first.version").alias("version"), "registers"), "nodes")
     copies = saved(rows.join(nodes.select(*equal, "node"), equal).where("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b")), "copies")
 
-    # In each band, all are compared with the smallest node: a star, not all pairs.
+    # In each band, all are compared with one node: a star, not all pairs. Bands choose by hash,
+    # so a node meets many others of a large group, and one outlier cannot keep it apart.
     bands = saved(nodes.select("node", "registers").mapInArrow(_bands, "band bigint, node bigint"), "bands")
-    stars = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("hub")).where("n > 1")
+    stars = bands.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("band", "node"), "node"))["node"].alias("hub")).where("n > 1")
     members = saved(bands.join(stars, "band"), "members")
-    pairs = members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    pairs = members.where("node <> hub").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
     links = _confirmed(pairs, nodes, texts, shingle, percent)
 
     # Where a band holds several components, those outside its largest one are compared with
