@@ -8,20 +8,49 @@ most pieces are words already seen, whose ids are remembered.
 from __future__ import annotations
 
 import functools
+import json
 import re
+import struct
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 #: Words remembered by a worker process; beyond it, it starts afresh. Bounds memory only.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
+#: How byte-level tokenizers of this kind part texts into words.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BORDER = re.compile(r"(?<=\S)(?= \S)")
 
 
+def _byte_of() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for: printable bytes stand
+    for themselves, the others follow from 256 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class Encoder:
+    """Ids as `tokenizers` gives them. New words go through the same vocabulary in `tiktoken`,
+    which is several times faster; words with a special token, and those that open a text, do not."""
+
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {}
+        with open(path, encoding="utf-8") as f:
+            made = json.load(f)
+        special = {t["content"] for t in made.get("added_tokens", [])}
+        byte = _byte_of()
+        ranks = {bytes(byte[c] for c in word): i for word, i in made["model"]["vocab"].items() if word not in special}
+        self._words = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
+
+    def _word(self, word: str) -> bytes:
+        if self._special.search(word):
+            return self._ids([word])[0]
+        ids = self._words.encode_ordinary(word)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -42,7 +71,7 @@ class Encoder:
         if len(self._known) + len(fresh) > REMEMBERED:
             self._known.clear()
             fresh = list(seen)
-        self._known.update(zip(fresh, self._ids([" " + w for w in fresh]), strict=True))
+        self._known.update((w, self._word(" " + w)) for w in fresh)
         heads = self._ids([w[0] for w in words])
         return [head + b"".join(map(self._known.__getitem__, own[1:])) for head, own in zip(heads, words, strict=True)]
 
