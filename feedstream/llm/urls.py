@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from feedstream.llm.tables import partitions
 
-#: Split points are estimated from so many rows; they shape only the balance of the tasks.
+#: Split points are estimated from about so many rows; they shape only the balance of the tasks.
 SPLIT_SAMPLE = 20_000
 _LAST = "\U0010ffff"
 
@@ -85,7 +85,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         F.hex(F.xxhash64("_row")).alias("_salt"),
     )
     place = F.concat("_key", F.lit("\x00"), "_salt")
-    sample = sorted(r[0] for r in urls.select(place).orderBy(F.xxhash64(place)).limit(SPLIT_SAMPLE).collect())
+    share = min(1.0, SPLIT_SAMPLE / max(1, pages.count()))
+    sample = sorted(r[0] for r in urls.sample(share, 1).select(place).collect())  # about SPLIT_SAMPLE rows
     n = partitions(spark)
     splits = sorted({sample[len(sample) * i // n] for i in range(1, n)}) if sample else []
     before = lambda x: F.size(F.filter(F.array(*map(F.lit, splits)), lambda s: s <= x)) if splits else F.lit(0)
