@@ -140,14 +140,14 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     overlap by `percent` of their union or more. component_id is the smallest id that can be
     reached over links, and kept marks the document of that id. A text without words is
     linked with nothing; a null one counts as such. Rows that share an id are one document
-    with the links of all its texts.
+    with the links of all its texts. Rows without an id are linked with nothing and kept.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), F.coalesce("text", F.lit("")).alias("text"))
     sketched = "doc_id bigint, version bigint, n_shingles bigint, sum_a bigint, sum_b bigint, registers binary"
     rows = saved(texts.mapInArrow(_sketched(shingle), sketched), "sketches")
     # Equal sets go on as one node, the smallest of their documents.
     equal = ["n_shingles", "sum_a", "sum_b"]
-    nodes = rows.where("n_shingles > 0").groupBy(*equal).agg(F.min(F.struct("doc_id", "version")).alias("first"), F.min("registers").alias("registers"))
+    nodes = rows.where("n_shingles > 0 and doc_id is not null").groupBy(*equal).agg(F.min(F.struct("doc_id", "version")).alias("first"), F.min("registers").alias("registers"))
     nodes = saved(nodes.select(*equal, F.col("first.doc_id").alias("node"), F.col("first.version").alias("version"), "registers"), "nodes")
     copies = saved(rows.join(nodes.select(*equal, "node"), equal).where("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b")), "copies")
 
@@ -173,4 +173,4 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
 
     joined = components(links).select(F.col("node").alias("doc_id"), "component")
     component = F.coalesce("component", "doc_id")
-    return rows.join(joined, "doc_id", "left").select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    return rows.join(joined, "doc_id", "left").select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))

@@ -45,6 +45,13 @@ def test_near_copies(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {i: (len(s), parent[i], parent[i] == i) for i, s in enumerate(sets)}
 
 
+def test_texts_without_an_id_do_not_part_near_copies(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = spark.createDataFrame([(None, text), (5, text), (9, f"{text} more"), (None, text)], "doc_id long, text string")
+    found = sorted(((r.doc_id, r.component_id, r.kept) for r in near_copies.near_copies(rows).collect()), key=str)
+    assert found == [(5, 5, True), (9, 5, False), (None, None, True), (None, None, True)]
+
+
 def test_likelihood_estimates_overlap():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 2**63, 3000, dtype=np.uint64)
