@@ -1,7 +1,7 @@
 """Every job of the library, run over a folder of the feed's tables with its usual settings.
 
 Each function takes a SparkSession and a folder holding `statuses.parquet`,
-`messages.parquet`, `keywords.parquet` and `subscriptions.parquet`, runs the job on
+`messages.parquet`, `keywords.parquet`, `subscriptions.parquet` and `deliveries.parquet`, runs the job on
 whole tables, and returns the job's result as a DataFrame. Jobs that write (logs, line
 folders, state tables) write into a new folder under the session's shared checkpoint
 folder and return what a reader sees there afterwards.
@@ -19,7 +19,7 @@ from feedstream import paths
 from feedstream.functions.records import decode_records
 from feedstream.operators import audit, dedupe, latest, projections
 from feedstream.operators.filters import filter_keyword, match_keywords
-from feedstream.plans import jobs
+from feedstream.plans import jobs, upkeep
 from feedstream.schemas import ENVELOPE, KEYWORD_RULE, MESSAGE, SUBSCRIPTION, TWEET, TWEET_INFO
 from feedstream.sinks.lines import read_lines, read_topic_lines, write_lines
 from feedstream.sinks.log import run_to_end
@@ -351,6 +351,32 @@ def route_tweet_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_envelopes(spark, log)
 
 
+def keyword_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matching posts per keyword rule and hour, from the table that the trend stream keeps."""
+    work = paths.scratch_dir(spark, "trends")
+    rules = spark.read.schema(KEYWORD_RULE).parquet(table(tables_dir, "keywords"))
+    run_to_end(
+        state.keyword_trends_stream(
+            spark, table(tables_dir, "statuses"), rules, f"{work}/table", checkpoint=f"{work}/checkpoint", available_now=True
+        )
+    )
+    return state.current_state(spark, f"{work}/table", state.TREND_KEY)
+
+
+def repair_topic_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log without redeliveries and bad records, with right keys and current payloads."""
+    log, _ = upkeep.repair_log(spark, table(tables_dir, "messages"), paths.scratch_dir(spark, "repaired"))
+    return read_log(spark, log)
+
+
+def archive_backlogs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every accepted subscription had not read, as archived for it."""
+    subs = spark.read.schema(SUBSCRIPTION).parquet(table(tables_dir, "subscriptions"))
+    given = spark.read.schema(upkeep.DELIVERY).parquet(table(tables_dir, "deliveries"))
+    run = upkeep.archive_backlogs(spark, table(tables_dir, "messages"), subs, given, paths.scratch_dir(spark, "backlogs"))
+    return upkeep.archived(spark, run)
+
+
 def expected_sql(name: str) -> str:
     """DuckDB SQL stating the result of a run, over views named after the tables."""
     return (Path(__file__).with_name("sql") / f"{name}.sql").read_text()

@@ -1,17 +1,22 @@
-"""Stateful streaming jobs over a log: a compacted current-state table and redelivery removal."""
+"""Stateful streaming jobs: tables of current rows (latest records of a log, keyword trends of
+the feed) and redelivery removal."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedstream import paths
 from feedstream.operators.dedupe import drop_redeliveries
+from feedstream.operators.filters import match_keywords
 from feedstream.operators.latest import MESSAGE_ORDER, valid_records
 from feedstream.schemas import MESSAGE, TWEET_INFO
 from feedstream.sinks.log import DEFAULT_INTERVAL
 from feedstream.sinks.owner import claim
+from feedstream.sources.feed import read_statuses
 from feedstream.sources.log import read_log, read_messages
 
 
@@ -19,6 +24,9 @@ from feedstream.sources.log import read_log, read_messages
 # state, so a reader merges at most this many change sets on top of it.
 FOLD_EVERY = 100
 
+# What a row of the trend table is about.
+TREND_KEY = ["keyword_id", "hour_start"]
+
 
 def compact_stream(
     spark: SparkSession,
@@ -47,8 +55,6 @@ def compact_stream(
     older than the stored one never replaces it. `current_state` reads the table as one
     row per key.
     """
-    if fold_every < 1:
-        raise ValueError("fold_every must be at least 1")
     msgs = read_messages(
         spark, log, topic, schema=MESSAGE, stream=True, max_files_per_trigger=max_files_per_trigger
     )
@@ -64,6 +70,58 @@ def compact_stream(
             *[F.col(f"_l._r.{f.name}").alias(f.name) for f in schema.fields],
         )
     )
+    return _keep_current(
+        spark, latest, table, ["key"], name="compact", checkpoint=checkpoint, available_now=available_now,
+        interval=interval, fold_every=fold_every,
+    )
+
+
+def keyword_trends_stream(
+    spark: SparkSession,
+    feed: str,
+    rules: DataFrame,
+    table: str,
+    *,
+    checkpoint: str,
+    format: str = "parquet",
+    available_now: bool = False,
+    interval: str = DEFAULT_INTERVAL,
+    max_files_per_trigger: int | None = None,
+    fold_every: int = FOLD_EVERY,
+) -> StreamingQuery:
+    """Keep `table` equal to the number of matching posts per keyword rule and UTC hour.
+
+    A post counts in the hour of its creation, however late it arrives, and once however
+    often it is delivered: the ids counted for each rule and hour stay in the query's
+    checkpointed state (run a large feed with the RocksDB state store provider). Read the table
+    with `current_state(spark, table, TREND_KEY)`: keyword_id, hour_start and posts.
+    """
+    statuses = read_statuses(spark, feed, format=format, stream=True, max_files_per_trigger=max_files_per_trigger)
+    seconds = F.unix_seconds("created_at")
+    posts = statuses.select("id", "text", F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))).alias("hour_start"))
+    matched = match_keywords(posts, rules.select("keyword_id", "keyword")).select(*TREND_KEY, "id")
+    trends = matched.dropDuplicates([*TREND_KEY, "id"]).groupBy(*TREND_KEY).agg(F.count("*").alias("posts"))
+    return _keep_current(
+        spark, trends, table, TREND_KEY, name="trends", checkpoint=checkpoint, available_now=available_now,
+        interval=interval, fold_every=fold_every,
+    )
+
+
+def _keep_current(
+    spark: SparkSession,
+    rows: DataFrame,
+    table: str,
+    key: list[str],
+    *,
+    name: str,
+    checkpoint: str,
+    available_now: bool,
+    interval: str,
+    fold_every: int,
+) -> StreamingQuery:
+    """Write the rows that each micro-batch changes, and now and then all current rows."""
+    if fold_every < 1:
+        raise ValueError("fold_every must be at least 1")
     root = table.rstrip("/")
     claim(spark, root, checkpoint)
     written: dict[str, int] = {}  # folders that this run made, by the last batch they hold
@@ -79,17 +137,17 @@ def compact_stream(
             if not paths.exists(session, target):
                 written[target] = batch_id
             # built from older snapshots alone, so a replayed batch never reads what it replaces
-            _state_after(session, root, older).write.mode("overwrite").parquet(target)
+            _state_after(session, root, older, key).write.mode("overwrite").parquet(target)
             for folder, last in list(written.items()):
                 if older is not None and (last < older or (last == older and SNAPSHOTS not in folder)):
                     paths.remove_folder(session, folder)
                     del written[folder]
 
     writer = (
-        latest.writeStream.outputMode("update")
+        rows.writeStream.outputMode("update")
         .foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
-        .queryName(f"compact[{root}]")
+        .queryName(f"{name}[{root}]")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
@@ -107,17 +165,17 @@ def _latest_snapshot(spark: SparkSession, root: str, before: int | None = None)
     return max((n for n in done if before is None or n < before), default=None)
 
 
-def current_state(spark: SparkSession, table: str) -> DataFrame:
-    """One row per key of a table kept by `compact_stream`.
+def current_state(spark: SparkSession, table: str, key: Sequence[str] = ("key",)) -> DataFrame:
+    """One row per key of a table kept by `compact_stream` or `keyword_trends_stream`.
 
     Reads the newest complete snapshot, if any, and the change sets written after it
     (partition pruning skips the older ones), and keeps each key's most recent row.
     """
     root = table.rstrip("/")
-    return _state_after(spark, root, _latest_snapshot(spark, root))
+    return _state_after(spark, root, _latest_snapshot(spark, root), key)
 
 
-def _state_after(spark: SparkSession, root: str, upto: int | None) -> DataFrame:
+def _state_after(spark: SparkSession, root: str, upto: int | None, key: Sequence[str]) -> DataFrame:
     """The current rows from the snapshot up to a batch, if any, and all later change sets."""
     changes = spark.read.parquet(root)
     cols = [c for c in changes.columns if c != "batch_id"]
@@ -125,7 +183,7 @@ def _state_after(spark: SparkSession, root: str, upto: int | None) -> DataFrame:
         base = spark.read.parquet(f"{root}/{SNAPSHOTS}/upto={upto}").withColumn("batch_id", F.lit(upto))
         changes = base.unionByName(changes.where(F.col("batch_id") > F.lit(upto)))
     return (
-        changes.groupBy("key")
+        changes.groupBy(*key)
         .agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_c"))
         .select(*[F.col(f"_c.{c}").alias(c) for c in cols])
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, MapType, StructType, TimestampType
 
-TABLES = ("statuses", "messages", "keywords", "subscriptions")
+TABLES = ("statuses", "messages", "keywords", "subscriptions", "deliveries")
 
 
 def duck_for(tables_dir: str) -> duckdb.DuckDBPyConnection:

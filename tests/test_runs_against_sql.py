@@ -34,6 +34,7 @@ CASES = [
     ("topic_key_divergence", "topic_key_divergence"),
     ("message_properties", "message_properties"),
     ("topic_backlog", "topic_backlog"),
+    ("keyword_trends", "keyword_trends"),
 ]
 
 
