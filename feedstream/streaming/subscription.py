@@ -22,7 +22,7 @@ import contextlib
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import IllegalArgumentException, StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -131,9 +131,9 @@ class Subscription:
                     raise TimeoutError(f"{self.name} is still held by another reader")
             try:
                 return self._start(output, sink, available_now, interval)
-            except Exception:
-                # Another standby may have started first; then this one goes on waiting.
-                if self.mode != "failover" or not holders():
+            except IllegalArgumentException as error:
+                # Another standby may have started first, and even ended since; this one goes on waiting.
+                if self.mode != "failover" or "already active" not in str(error):
                     raise
 
     def _start(self, output, sink, available_now: bool, interval: str) -> StreamingQuery:
