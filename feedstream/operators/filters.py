@@ -2,32 +2,27 @@
 
 from __future__ import annotations
 
-import functools
 import importlib.util
 import math
+import uuid
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from feedstream.functions.text import keyword_column_matches, keyword_matches, only_spaces
+from feedstream.functions.text import keyword_matches
 
 # Rule tables up to this size are compiled into the plan, one literal predicate per rule,
 # and checked rule by rule in generated code. It is the fastest way for a handful of
 # rules, and its cost grows with the number of rules.
 MAX_LOOP_RULES = 64
 
-# Larger tables are compiled into Aho-Corasick automata of at most these sizes, broadcast
+# Larger tables are compiled into Aho-Corasick automata of about these sizes at most, broadcast
 # to the tasks, so each text is scanned once per automaton however many rules it holds.
 MAX_AUTOMATON_RULES = 200_000
 MAX_AUTOMATON_CHARS = 8_000_000
 
-# Without the automaton library, rules and statuses meet in a shuffle join on short
-# text grams instead.
-GRAM_LENGTH = 3
-
-STRATEGIES = ("auto", "rules", "automaton", "grams")
-
 
 def filter_keyword(statuses: DataFrame, keyword: str, *, text: str = "text") -> DataFrame:
     """Statuses whose text contains `keyword` inside some space-separated token.
@@ -38,47 +33,6 @@ def filter_keyword(statuses: DataFrame, keyword: str, *, text: str = "text") ->
     return statuses.where(keyword_matches(text, keyword))
 
 
-def _text_grams(text: str, gram_length: int):
-    """Distinct substrings of 0 to `gram_length` characters of a text, without spaces.
-
-    A token that contains a keyword also contains the keyword's first `gram_length`
-    characters (or the whole keyword, when it is shorter), so these grams are the join
-    keys under which a status can meet a rule. The empty gram stands for the empty
-    keyword, which matches any text that is not made only of spaces.
-    """
-    t = F.col(text)
-    n = F.length(t)
-
-    def grams_of_length(q: int):
-        return F.when(
-            n >= q, F.transform(F.sequence(F.lit(1), n - q + 1), lambda i: F.substring(t, i, q))
-        ).otherwise(F.array().cast("array<string>"))
-
-    per_length = [grams_of_length(q) for q in range(1, gram_length + 1)]
-    grams = F.filter(F.flatten(F.array(*per_length)), lambda g: ~g.contains(" "))
-    empty = F.when(~only_spaces(t), F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
-    return F.array_distinct(F.concat(empty, grams))
-
-
-def _automaton_available() -> bool:
-    return importlib.util.find_spec("ahocorasick") is not None
-
-
-def _distinct_keywords(rules: DataFrame, keyword: str) -> list[str]:
-    """The distinct keywords of a size-checked rule table, collected to build the plan."""
-    return [r[0] for r in rules.select(keyword).distinct().collect()]
-
-
-def _attach_rules(matched: DataFrame, rules: DataFrame, keyword: str) -> DataFrame:
-    """Join the rule rows onto statuses tagged with a matched keyword (`_kw`).
-
-    The rule table is size-checked, so it is broadcast; keywords compare exactly, and
-    several rules sharing a keyword each give their own row.
-    """
-    keyed = rules.withColumn("_kw", F.col(keyword))
-    return matched.join(F.broadcast(keyed), "_kw").drop("_kw")
-
-
 def _match_inline(
     statuses: DataFrame, rules: DataFrame, text: str, keyword: str, keywords: list[str]
 ) -> DataFrame:
@@ -95,50 +49,64 @@ def _match_inline(
         else F.array().cast("array<string>")
     )
     matched = statuses.select("*", F.explode(hits).alias("_kw"))
-    return _attach_rules(matched, rules, keyword)
+    keyed = rules.withColumn("_kw", F.col(keyword))
+    return matched.join(F.broadcast(keyed), "_kw").drop("_kw")  # a handful of rules
 
 
-def _match_with_automaton(statuses: DataFrame, rules: DataFrame, text: str, keyword: str) -> DataFrame:
-    """Pair statuses with rules by scanning each text once with a broadcast automaton.
+# Automata that this Python worker has built, by name; they serve all of its tasks.
+_BUILT: dict[str, object] = {}
 
-    The rule table has passed a size check, so its distinct keywords are collected and
-    broadcast (as a broadcast join would). Tasks scan Arrow batches and take the matching
-    rows by index, so no other column passes through Python objects.
-    """
-    spark = statuses.sparkSession
-    shared = spark.sparkContext.broadcast(_distinct_keywords(rules, keyword))
-    text_at = statuses.columns.index(text)
-    out_schema = StructType(statuses.schema.fields + [StructField("_kw", StringType(), False)])
 
-    def scan(batches):
+def _automaton(name: str, keywords: Broadcast):
+    if name not in _BUILT:
         import ahocorasick
-        import pyarrow as pa
 
-        keywords = [kw for kw in shared.value if kw != ""]
-        has_empty = "" in shared.value
-        automaton = ahocorasick.Automaton()
-        for kw in keywords:
+        _BUILT[name] = automaton = ahocorasick.Automaton()
+        for kw in filter(None, keywords.value):
             automaton.add_word(kw, kw)
-        if keywords:
-            automaton.make_automaton()
-        kw_field = pa.field("_kw", pa.string(), False)
-        for batch in batches:
-            rows: list[int] = []
-            hits: list[str] = []
-            for r, t in enumerate(batch.column(text_at).to_pylist()):
-                if t is None:
-                    continue
-                found = {kw for _, kw in automaton.iter(t)} if keywords else set()
-                if has_empty and not (t != "" and t.strip(" ") == ""):
-                    found.add("")
-                rows.extend([r] * len(found))
-                hits.extend(found)
-            taken = batch.take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [*taken.columns, pa.array(hits, pa.string())], schema=pa.schema([*taken.schema, kw_field])
-            )
-
-    return _attach_rules(statuses.mapInArrow(scan, out_schema), rules, keyword)
+        automaton.make_automaton()
+    return _BUILT[name]
+
+
+def _found_keywords(text: Column, keywords: list[str], shared: Broadcast) -> Column:
+    """The distinct ones of `keywords` that each text holds, in one scan of the text."""
+    name, has_empty, has_others = uuid.uuid4().hex, "" in keywords, any(keywords)
+
+    @F.pandas_udf("array<string>")
+    def scan(texts: pd.Series) -> pd.Series:
+        automaton = _automaton(name, shared) if has_others else None
+
+        def found(t):
+            if t is None:
+                return None
+            hits = {kw for _, kw in automaton.iter(t)} if automaton else set()
+            return list(hits | {""}) if has_empty and (t == "" or t.strip(" ")) else list(hits)
+
+        return texts.map(found)
+
+    return scan(text)
+
+
+def _match_with_automata(
+    statuses: DataFrame, rules: DataFrame, text: str, keyword: str, chunks: int
+) -> DataFrame:
+    """Pair statuses with rules by scanning each text once with every broadcast automaton.
+
+    Each chunk of keywords is collected and broadcast on its own. Only the text goes through
+    Python; all automata are columns of one projection, so the statuses are read once.
+    """
+    if importlib.util.find_spec("ahocorasick") is None:
+        raise ImportError("matching a large table of keyword rules needs the pyahocorasick package")
+    context = statuses.sparkSession.sparkContext
+    keywords = rules.select(keyword).distinct()
+    found = []
+    for chunk in range(chunks):
+        own = [r[0] for r in keywords.where(F.pmod(F.xxhash64(keyword), F.lit(chunks)) == chunk).collect()]
+        if own:
+            found.append(_found_keywords(F.col(text), own, context.broadcast(own)))
+    hits = F.concat(*found) if found else F.array().cast("array<string>")
+    matched = statuses.select("*", F.explode(hits).alias("_kw"))
+    return matched.join(rules.withColumn("_kw", F.col(keyword)), "_kw").drop("_kw")
 
 
 def match_keywords(
@@ -149,7 +117,6 @@ def match_keywords(
     keyword: str = "keyword",
     max_loop_rules: int = MAX_LOOP_RULES,
     max_automaton_rules: int = MAX_AUTOMATON_RULES,
-    strategy: str = "auto",
 ) -> DataFrame:
     """Pair each status row with every keyword rule it satisfies.
 
@@ -157,29 +124,15 @@ def match_keywords(
     status row), so repeated statuses and repeated rules give repeated pairs. A null
     keyword matches nothing. `statuses` may be streaming; `rules` is a batch table.
 
-    The rule table is measured first (rows and keyword characters), and the strategy
-    follows its size:
+    The rule table is measured first (rows and keyword characters):
 
     * up to `max_loop_rules` rows it is compiled into the plan as one literal predicate
       per rule, checked in the task that reads each status, with no join or shuffle of
       the statuses;
-    * otherwise it is broadcast as Aho-Corasick automata of at most `max_automaton_rules`
-      rules and MAX_AUTOMATON_CHARS characters each, so every text is scanned once per
-      automaton however many rules it holds; a larger table is hashed into several such
-      chunks and the scans are unioned, so nothing broadcast exceeds the bound;
-    * without the automaton library, each status is exploded into its distinct short
-      substrings and each rule keyed by its keyword's prefix; the equi-join shuffles both
-      on that key (AQE splits a hot gram) and the exact predicate confirms each pair.
-
-    `strategy` ("rules", "automaton" or "grams") picks one of these regardless of size;
-    "rules" and "automaton" still respect their bounds and fall through to the next.
+    * a larger one is broadcast as Aho-Corasick automata of about
+      `max_automaton_rules` rules and MAX_AUTOMATON_CHARS characters each at most, which scan every text as it is read.
+      This needs the pyahocorasick package.
     """
-    if strategy not in STRATEGIES:
-        raise ValueError(f"strategy must be one of {STRATEGIES}, got {strategy!r}")
-    if strategy == "automaton":
-        max_loop_rules = -1
-    if strategy == "grams":
-        max_loop_rules, max_automaton_rules = -1, 0
     live_rules = rules.where(F.col(keyword).isNotNull() & ~F.col(keyword).contains(" "))
     if max_loop_rules >= 0:
         first_rules = [r[0] for r in live_rules.select(keyword).limit(max_loop_rules + 1).collect()]
@@ -188,28 +141,5 @@ def match_keywords(
     size = live_rules.agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.length(keyword)), F.lit(0)).alias("chars")
     ).first()
-    if max_automaton_rules > 0 and _automaton_available():
-        chunks = max(
-            1,
-            math.ceil(size.n / max_automaton_rules),
-            math.ceil(size.chars / MAX_AUTOMATON_CHARS),
-        )
-        if chunks == 1:
-            return _match_with_automaton(statuses, live_rules, text, keyword)
-        # Too many rules for one automaton: hash them into chunks that each fit, scan
-        # the statuses once per chunk, and take the union.
-        chunk_of = F.pmod(F.xxhash64(*[F.col(c) for c in live_rules.columns]), F.lit(chunks))
-        parts = [
-            _match_with_automaton(statuses, live_rules.where(chunk_of == F.lit(c)), text, keyword)
-            for c in range(chunks)
-        ]
-        return functools.reduce(DataFrame.unionByName, parts)
-    keyed_rules = live_rules.withColumn("_gram", F.substring(F.col(keyword), 1, GRAM_LENGTH))
-    exploded = statuses.where(F.col(text).isNotNull()).withColumn(
-        "_gram", F.explode(_text_grams(text, GRAM_LENGTH))
-    )
-    return (
-        exploded.join(keyed_rules, "_gram")
-        .where(keyword_column_matches(F.col(text), F.col(keyword)))
-        .drop("_gram")
-    )
+    chunks = max(1, math.ceil(size.n / max_automaton_rules), math.ceil(size.chars / MAX_AUTOMATON_CHARS))
+    return _match_with_automata(statuses, live_rules, text, keyword, chunks)

@@ -73,8 +73,8 @@ def test_keyword_rules_agree_with_single_keyword(spark, edge):
         [(i, k) for i, k in enumerate(["stream", "Stream", "spark stream", "p\ns", "", None, "\r", "流"])],
         "keyword_id BIGINT, keyword STRING",
     )
-    strategies = [{}, {"strategy": "automaton"}, {"strategy": "automaton", "max_automaton_rules": 3}, {"strategy": "grams"}]
-    for limits in strategies:  # literal rules, one automaton, automaton chunks, gram join
+    strategies = [{}, {"max_loop_rules": 0}, {"max_loop_rules": 0, "max_automaton_rules": 3}]
+    for limits in strategies:  # literal rules, one automaton, several
         pairs = sorted((r.keyword_id, r.id) for r in match_keywords(edge, rules, **limits).collect())
         expected = sorted(
             (i, s["id"]) for i, k in enumerate(["stream", "Stream", "spark stream", "p\ns", "", None, "\r", "流"])
@@ -247,9 +247,9 @@ def test_rule_strategies_equal_the_model(spark, texts, keywords):
     expected = sorted(
         (k, i) for k, kw in enumerate(keywords) for i, t in enumerate(texts) if models.keyword_matches(t, kw)
     )
-    for strategy in ("auto", "automaton", "grams"):
-        got = match_keywords(statuses, rules, strategy=strategy).select("keyword_id", "id").collect()
-        assert sorted((r.keyword_id, r.id) for r in got) == expected, strategy
+    for limits in ({}, {"max_loop_rules": 0}, {"max_loop_rules": 0, "max_automaton_rules": 2}):
+        got = match_keywords(statuses, rules, **limits).select("keyword_id", "id").collect()
+        assert sorted((r.keyword_id, r.id) for r in got) == expected, limits
 
 
 def test_lines_replace_output_left_by_a_failed_write(spark, scratch):

@@ -49,19 +49,20 @@ def test_small_rule_table_is_compiled_into_the_plan(spark, sf01):
     assert "BroadcastHashJoin" in p and "Exchange hashpartitioning" not in p
 
 
-def test_large_rule_table_is_scanned_in_bounded_chunks(spark, sf01):
+def test_large_rule_table_needs_one_scan_of_the_statuses(spark, sf01):
     rules = spark.read.schema(KEYWORD_RULE).parquet(f"{sf01}/keywords.parquet")
     p = plan(
         match_keywords(read_statuses(spark, f"{sf01}/statuses.parquet"), rules, max_loop_rules=5, max_automaton_rules=5)
     )
-    assert p.count("MapInArrow") == 4  # 19 rules can match (no null, no space), 5 per chunk
-    assert "NestedLoopJoin" not in p
+    python = [line for line in p.splitlines() if "ArrowEvalPython" in line and "scan(" in line]
+    assert python and all(line.count("scan(text") == 4 for line in python)  # 19 rules can match, 5 per automaton
+    assert p.count("statuses.parquet") == 1 and "NestedLoopJoin" not in p
 
 
 def test_mid_size_rule_table_is_scanned_by_automaton(spark, sf01):
     rules = spark.read.schema(KEYWORD_RULE).parquet(f"{sf01}/keywords.parquet")
     p = plan(match_keywords(read_statuses(spark, f"{sf01}/statuses.parquet"), rules, max_loop_rules=5))
-    assert "MapInArrow" in p
+    assert "ArrowEvalPython" in p
     assert "NestedLoopJoin" not in p and "Exchange hashpartitioning" not in p
 
 
