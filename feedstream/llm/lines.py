@@ -1,9 +1,11 @@
 """Remove lines that repeat an earlier line of the collection, up to a few changed characters.
 
-If two lines differ by k edits at most, and one is split into k + 1 segments, one segment
-stands unchanged in the other, shifted by k places at most. So every distinct line is indexed
-by its segments and looks up the substrings of its own that can be segments of an equally
-long or shorter line. Lines that meet are compared character by character.
+How many characters may differ grows with the line: a tenth of it, or the square root of its
+length where that is less. If two lines differ by 2h + 1 edits at most, their first or their
+last halves differ by h at most. So of h + 1 segments of that half, one stands unchanged in the
+other line, shifted by no more places than segments lie before it. Every distinct line is
+indexed by its segments and looks up the substrings of its own that can be segments of a line
+no longer than itself. Lines that meet are compared character by character.
 """
 
 from __future__ import annotations
@@ -20,91 +22,67 @@ def lines_of(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _segment(line: Column, length: Column, number: int, edits: int, shift: int) -> Column:
-    """Key of the place where a line of the given length has a segment, read from `line`
-    `shift` characters further on. Segments are equally long, the last ones by one longer."""
-    parts = edits + 1
-    short = (length / parts).cast("int")
-    longer = F.greatest(F.lit(0), number - (parts - length % parts))
-    size = short + F.when(F.lit(number) >= parts - length % parts, 1).otherwise(0)
-    return F.xxhash64(length, F.lit(number), F.substring(line, short * number + longer + shift + 1, size))
+def edits_allowed(length: Column) -> Column:
+    """By how many edits a line may differ from one of the given length or longer: the largest
+    odd number up to a tenth and up to the square root of the length."""
+    return (2 * F.floor((F.least(length / 10, F.sqrt(length)) - 1) / 2) + 1).cast("int")
 
 
-def _indexed(line: Column, length: Column, edits: int) -> Column:
-    return F.array(*[_segment(line, length, i, edits, 0) for i in range(edits + 1)])
+def _keys(line: Column, edits: Column, min_chars: int, shifts: bool) -> Column:
+    """Keys of the segments that lines with so many allowed edits are indexed by, read from
+    `line`, from its start and from its end; with `shifts`, from all places they can be at."""
+    half = (edits / 2).cast("int")
+    shortest = F.greatest(F.lit(min_chars), 10 * edits, edits * edits)
+    plan = F.struct(edits.alias("edits"), half.alias("last"), (shortest / 2 / (half + 1)).cast("int").alias("size"))
 
+    def segment(text: Column, side: int, p: Column, i: Column) -> Column:
+        reach = i if shifts else F.lit(0)
+        around = F.substring(text, i * p["size"] - reach + 1, p["size"] + 2 * reach)
+        key = lambda w, at: F.xxhash64(F.lit(side), p["edits"], i, F.substring(w, at + 1, p["size"]))
+        return let(around, lambda w: F.transform(F.sequence(F.lit(0), 2 * reach), lambda at: key(w, at)))
 
-def _probed(line: Column, length: Column, edits: int) -> Column:
-    """The substrings that can be segments of lines up to `edits` shorter. Before a segment
-    fit only as many shifts as segments precede it, after it as many as follow."""
-    return F.array(*[
-        _segment(line, length - less, i, edits, shift)
-        for less in range(edits + 1)
-        for i in range(edits + 1)
-        for shift in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1)
-    ])
+    side = lambda text, number: let(plan, lambda p: let(text, lambda t: F.flatten(F.transform(F.sequence(F.lit(0), p["last"]), lambda i: segment(t, number, p, i)))))
+    return F.concat(side(line, 0), side(F.reverse(line), 1))
 
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """If two strings differ by so many inserted, deleted or replaced characters at most.
+def within_edits(a: Column, b: Column, edits: Column | int) -> Column:
+    """If two strings differ by so many inserted, deleted or replaced characters at most."""
+    return F.call_function("levenshtein", a, b, edits if isinstance(edits, Column) else F.lit(edits)) >= 0
 
-    Only places of `b` near the current one of `a` can still count: bit `edits` + d of a state
-    stands for the place d further on. There is one state for each number of edits used.
-    """
-    band = (1 << 2 * edits + 1) - 1
-    state = lambda bits: F.struct(*[x.alias(f"e{i}") for i, x in enumerate(bits)])
-    bits = lambda values: [v.bitwiseAND(F.lit(band)) for v in values]
-
-    def step(other: Column):
-        def moved(seen: Column, x: Column) -> Column:
-            same = F.lit(0)
-            for d in range(2 * edits + 1):
-                same = same.bitwiseOR(F.when(F.get(other, x["at"] + d - edits) == x["char"], 1 << d).otherwise(0))
-            new = [seen["e0"].bitwiseAND(same)]
-            for i in range(1, edits + 1):
-                before = seen[f"e{i - 1}"]
-                new.append(seen[f"e{i}"].bitwiseAND(same).bitwiseOR(before).bitwiseOR(F.shiftright(before, 1)).bitwiseOR(F.shiftleft(new[-1], 1)))
-            return state(bits(new))
-
-        return moved
-
-    chars = lambda s: F.when(s == "", F.array().cast("array<string>")).otherwise(F.split(s, ""))
-    start = [F.lit(((1 << i + 1) - 1) << edits) for i in range(edits + 1)]
-    placed = F.transform(chars(a), lambda c, i: F.struct(c.alias("char"), i.alias("at")))
-    last = F.get(F.array(*[F.lit(1 << d) for d in range(2 * edits + 1)]), F.char_length(b) - F.char_length(a) + edits)
-    near = F.abs(F.char_length(a) - F.char_length(b)) <= edits
-    return near & let(chars(b), lambda other: F.aggregate(placed, state(bits(start)), step(other), lambda seen: seen[f"e{edits}"].bitwiseAND(last) != 0))
-
-
-def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20, min_chars_near: int = 40) -> DataFrame:
+
+def repeated_lines(docs: DataFrame, min_chars: int = 1, min_chars_near: int = 40) -> DataFrame:
     """doc_id, version and lines: the numbers (from 0) of lines that repeat an earlier one.
 
     A line of `min_chars` characters or more is repeated if an equal line stands earlier, by
     doc_id and then line number; one of `min_chars_near` or more also if an earlier line
-    differs by up to `edits` characters. Lines are judged on the input. Shorter lines stay.
-    Documents without repeated lines have no row, and rows repeated in full count as one.
+    differs by no more than `edits_allowed` for the shorter of the two. Lines are judged on the
+    input. Shorter and blank lines stay. Documents without repeated lines have no row, and rows
+    repeated in full count as one.
     """
     texts = versions(docs)
-    place, key = F.struct("doc_id", "version", "n"), F.struct("a", "b")
+    place = F.struct("doc_id", "version", "n")
     line = texts.select("doc_id", "version", F.posexplode(lines_of(F.col("text"))).alias("n", "line"))
-    line = line.select("*", F.char_length("line").alias("length")).where(F.col("length") >= min_chars).select("*", F.xxhash64("line").alias("a"), F.hash("line").alias("b"))
-    long = F.col("length") >= min_chars_near
-    marks = [F.when(long, make(F.col("line"), F.col("length"), edits)).alias(name) for make, name in ((_indexed, "segments"), (_probed, "substrings"))]
-    seen = saved(line.select("doc_id", "version", "n", "a", "b", *marks), "lines")
-    known = saved(seen.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n_lines")), "known")
-
-    keyed = lambda marks, side: seen.select(F.explode(marks).alias("segment"), key.alias(side)).distinct()
-    pairs = keyed("segments", "x").join(keyed("substrings", "y"), "segment").where("x <> y").select("x", "y").distinct()
+    line = line.where((F.char_length("line") >= min_chars) & F.col("line").rlike(r"\S")).select("*", F.xxhash64("line").alias("a"), F.hash("line").alias("b"))
+    known = saved(line.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n_lines"), F.min(F.when(F.char_length("line") >= min_chars_near, F.col("line"))).alias("line")), "known")
+
+    long = known.where("line is not null").select("a", "b", "first", "line", F.char_length("line").alias("length"))
+    own = edits_allowed(F.col("length"))
+    classes = F.array_distinct(F.array(own, edits_allowed(F.col("length") - own)))  # a shorter line may allow fewer edits
+    indexed = _keys(F.col("line"), own, min_chars_near, False)
+    probed = F.flatten(F.transform(classes, lambda edits: _keys(F.col("line"), edits, min_chars_near, True)))
+    keyed = lambda keys, side: long.select(F.explode(F.array_distinct(keys)).alias("segment"), F.col("length").alias(f"length_{side}"), F.col("a").alias(side))
+    shorter = F.struct("length_x", "x") < F.struct("length_y", "y")
+    near_length = F.col("length_y") - F.col("length_x") <= edits_allowed(F.col("length_x"))
+    pairs = keyed(indexed, "x").join(keyed(probed, "y"), "segment").where(shorter & near_length).select("x", "y").distinct()
     pairs = saved(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("x", "y")).alias("k")).distinct().select("k.*")
-    near = line.where(long).select("a", "b", "line").join(wanted, ["a", "b"], "left_semi").groupBy("a", "b").agg(F.min("line").alias("line")).join(known, ["a", "b"])
-    near = saved(near.select(key.alias("k"), "line", "first"), "candidates")
-    both = pairs.join(near.toDF("x", "line_x", "first_x"), "x").join(near.toDF("y", "line_y", "first_y"), "y")
-    later = F.when(F.col("first_x") < F.col("first_y"), F.col("y")).otherwise(F.col("x"))
-    late = both.where(within_edits(F.col("line_x"), F.col("line_y"), edits)).select(later.alias("k")).distinct().select("k.*", F.lit(True).alias("late"))
+    side = lambda name: long.select(F.col("a").alias(name), F.struct("a", "b", "first", "line", "length").alias(f"line_{name}"))
+    both = pairs.join(side("x"), "x").join(side("y"), "y")
+    later = F.when(F.col("line_x.first") < F.col("line_y.first"), F.col("line_y")).otherwise(F.col("line_x"))
+    near = within_edits(F.col("line_x.line"), F.col("line_y.line"), edits_allowed(F.col("line_x.length")))
+    late = both.where(near).select(later["a"].alias("a"), later["b"].alias("b")).distinct().withColumn("late", F.lit(True))
 
     judged = known.join(late, ["a", "b"], "left").where("n_lines > 1 or late").select("a", "b", "first", F.coalesce("late", F.lit(False)).alias("late"))
-    gone = seen.select("doc_id", "version", "n", "a", "b").join(judged, ["a", "b"]).where(F.col("late") | (place != F.col("first")))
+    gone = line.select("doc_id", "version", "n", "a", "b").join(judged, ["a", "b"]).where(F.col("late") | (place != F.col("first")))
     return gone.groupBy("doc_id", "version").agg(F.array_sort(F.collect_set("n")).alias("lines"))
 
 

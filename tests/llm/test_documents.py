@@ -89,9 +89,29 @@ def test_repeated_lines(spark):
     made = [f"{long}\nshort", f"first\n{long}", f"{long}s\nshort\n{long[:9]}{long[10:]}", f"x{long}x", None, ""]
     rows = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
     marked = lines.with_repeated_lines(rows)
-    assert [r.repeated_lines for r in marked.orderBy("doc_id").collect()] == [[], [1], [0, 2], [], [], []]
+    assert [r.repeated_lines for r in marked.orderBy("doc_id").collect()] == [[], [1], [0, 1, 2], [0], [], []]
     left = marked.select("doc_id", lines.without_lines(F.col("text"), F.col("repeated_lines")).alias("t")).orderBy("doc_id")
-    assert [r.t for r in left.collect()] == [made[0], "first", "short", made[3], None, ""]
+    assert [r.t for r in left.collect()] == [made[0], "first", "", "", None, ""]
+
+
+def test_longer_lines_may_differ_by_more(spark):
+    import random
+
+    rng = random.Random(5)
+    made = []
+    for size in [40, 49, 51, 75, 92, 100, 122, 130, 171, 228, 300, 700]:
+        for _ in range(6):
+            base = rng.choices("abcdefgé ", k=size)
+            made.append("".join(base))
+            for _ in range(rng.randint(1, round(size**0.5) + 3)):
+                at = rng.randrange(len(base))
+                base[at : at + rng.randint(0, 1)] = rng.choices("xyz", k=rng.randint(0, 1))
+            made.append("".join(base))
+    rows = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    pairs = rows.toDF("i", "a").join(rows.toDF("j", "b"), F.expr("i < j")).select("j", F.levenshtein("a", "b").alias("edits"), F.least(F.length("a"), F.length("b")).alias("n"))
+    near = {r.j for r in pairs.collect() if r.n >= 40 and r.edits <= (int(min(r.n / 10, r.n**0.5)) - 1) // 2 * 2 + 1}
+    assert 20 < len(near) < 70
+    assert {r.doc_id for r in lines.repeated_lines(rows).collect()} == near
 
 
 @pytest.mark.parametrize("edits", [1, 2])
