@@ -25,9 +25,11 @@ SIGNALS = [
 ]
 
 #: Licences by label: the keyword that must be near, and how texts name them, in words of
-#: digits and letters with A-Z in lower case.
+#: digits and letters with A-Z in lower case. The keyword stands in every spelling of its row.
 NAMES = [
-    ("mit", "mit", "mit|expat|massachusetts institute of technology"),
+    ("mit", "mit", "mit"),
+    ("mit", "expat", "expat"),
+    ("mit", "massachusetts", "massachusetts institute of technology"),
     ("mit-0", "mit", "mit 0|mit no attribution"),
     ("apache", "apache", "apache|apache software"),
     ("apache-1.1", "apache", "apache (?:software )?(?:version |v)?1 1"),
@@ -39,16 +41,19 @@ NAMES = [
     ("lgpl", "lgpl", "(?:gnu )?lgpl"),
     ("lgpl-2.1", "lgpl", "(?:gnu )?lgpl(?: version| v|v| )?2 1(?: or later| only)?"),
     ("lgpl-3.0", "lgpl", "(?:gnu )?lgpl(?: version| v|v| )?3(?: 0)?(?: or later| only)?"),
-    ("lgpl", "lesser", "(?:gnu )?(?:lesser|library) general public"),
+    ("lgpl", "lesser", "(?:gnu )?lesser general public"),
+    ("lgpl", "library", "(?:gnu )?library general public"),
     ("agpl", "agpl", "(?:gnu )?agpl(?:(?: version| v|v| )?3(?: 0)?)?(?: or later| only)?"),
     ("agpl", "affero", "(?:gnu )?affero general public"),
     ("fdl", "documentation", "(?:gnu )?free documentation"),
-    ("bsd", "bsd", "(?:new |modified |simplified |revised )?bsd"),
+    ("bsd", "bsd", "bsd"),
     ("bsd-2-clause", "bsd", "(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd)"),
     ("bsd-3-clause", "bsd", "(?:bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|modified|revised) bsd)"),
     ("bsd-4-clause", "bsd", "(?:bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd)"),
-    ("0bsd", "0bsd", "0bsd|zero clause bsd"),
-    ("isc", "isc", "isc|internet systems consortium"),
+    ("0bsd", "0bsd", "0bsd"),
+    ("0bsd", "zero", "zero clause bsd"),
+    ("isc", "isc", "isc"),
+    ("isc", "consortium", "internet systems consortium"),
     ("mpl", "mozilla", "mozilla public"),
     ("mpl-2.0", "mpl", "mpl(?: version| v|v| )?2(?: 0)?"),
     ("epl", "eclipse", "eclipse public"),
@@ -66,7 +71,8 @@ NAMES = [
     ("cc-by-nc", "nc", "cc by nc(?: (?:sa|nd))?(?: [234] [05])?"),
     ("cc0", "cc0", "cc0(?: 1 0)?(?: universal)?"),
     ("unlicense", "unlicense", "unlicense"),
-    ("wtfpl", "wtfpl", "wtfpl|do what the fuck you want to public"),
+    ("wtfpl", "wtfpl", "wtfpl"),
+    ("wtfpl", "want", "do what the fuck you want to public"),
     ("zlib", "zlib", "zlib(?: libpng)?"),
     ("boost", "boost", "boost(?: software)?"),
     ("artistic", "artistic", "artistic(?: 2(?: 0)?)?"),
@@ -78,7 +84,8 @@ NAMES = [
     ("ofl", "font", "(?:sil )?open font"),
     ("ms-pl", "microsoft", "microsoft (?:public|reciprocal)"),
     ("bsl", "business", "business source"),
-    ("sspl", "sspl", "sspl|server side public"),
+    ("sspl", "sspl", "sspl"),
+    ("sspl", "server", "server side public"),
     ("odbl", "database", "open database|odc open database"),
     ("elastic", "elastic", "elastic(?: 2(?: 0)?)?"),
 ]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from itertools import combinations
+from re import _parser
 
 import numpy as np
 import pytest
@@ -136,6 +137,37 @@ def test_licence_statements(spark):
     assert len(licences.signatures()) > 200
 
 
+def spellings(pattern):
+    """All texts that a pattern of groups, alternatives and optional parts stands for."""
+    def read(parts):
+        out = [""]
+        for op, value in parts:
+            name = str(op)
+            if name == "LITERAL":
+                own = [chr(value)]
+            elif name == "IN":
+                own = [chr(v) for _, v in value]
+            elif name == "BRANCH":
+                own = [t for branch in value[1] for t in read(branch)]
+            elif name == "SUBPATTERN":
+                own = read(value[3])
+            else:
+                assert name == "MAX_REPEAT" and value[:2] == (0, 1)
+                own = ["", *read(value[2])]
+            out = [a + b for a in out for b in own]
+        return out
+
+    return read(_parser.parse(pattern))
+
+
+def test_every_licence_spelling_is_found(spark):
+    named = [(label, text) for label, _, pattern in licences.NAMES for text in spellings(pattern)]
+    assert ("sspl", "server side public") in named and ("mit", "expat") in named
+    rows = spark.createDataFrame([(i, f"{text} license") for i, (_, text) in enumerate(named)], "doc_id long, text string")
+    found = {r.doc_id: {s.label for s in r.statements} for r in licences.licence_statements(rows).collect()}
+    assert [n for i, n in enumerate(named) if n[0] not in found[i]] == []
+
+
 def test_quality_on_held_out_labels(spark, docs):
     import random
 
