@@ -1,15 +1,17 @@
 """Score documents by two classifiers that teach each other.
 
 One classifier sees a document's words, the other its metadata and layout. Both are fitted on
-a sample of labelled documents. Over some rounds, each then labels those unlabelled documents
-that it is sure of, for the other to learn from. Held-out labels calibrate the two views and
-weigh them into one score, and every document is scored where it lies.
+a sample of labelled documents. Over some rounds, each then labels those of all other documents
+that it is sure of, for the other to learn from. These documents stay where they lie: each task
+adds up word counts, gradients and curvatures, and only the sums travel. Held-out labels
+calibrate the two views and weigh them into one score.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from copy import copy
 from zlib import crc32
 
 import numpy as np
@@ -18,15 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from feedstream.llm.tables import saved
 from feedstream.llm.words import slices
 
-#: Labelled documents, and documents to pseudo-label, that the classifiers are fitted on, at most.
-LABELLED, POOL = 20_000, 6_000
+#: Labelled documents that the classifiers are fitted on, at most.
+LABELLED = 20_000
 _WORD_BITS, _PAGE_BITS = 18, 8
 #: Words that carry weight, at most: those that differ most between good and bad documents.
 WORDS = 300
 #: Standard errors that their shares among good and bad documents must be apart.
 CHANCE = 5
+#: Steps of Newton's method, at most.
+STEPS = 15
 _TOKEN = re.compile(r"[^\W\d_]+|[^\w\s]+")
 _NUMBERS = 7
 
@@ -52,82 +57,184 @@ def page_features(text: str, fields: list[str | None]) -> np.ndarray:
     return out
 
 
-def _fit(x: np.ndarray, good: np.ndarray, penalty: float = 1e-5) -> np.ndarray:
-    """Weights of a logistic regression by Newton's method, the last of them the constant;
-    both classes count alike."""
-    x = np.hstack([x, np.ones((len(x), 1))])
+def _slopes(x: np.ndarray, good: np.ndarray, share: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Gradient and curvature of the logistic loss, as one row of numbers that can be added up."""
+    chance = _chance(x @ weights)
+    bend = (x * (share * np.maximum(chance * (1 - chance), 1e-4))[:, None]).T @ x
+    return np.concatenate([x.T @ (share * (chance - good)), bend.ravel()])
+
+
+def _step(slopes: np.ndarray, weights: np.ndarray, penalty: float = 1e-5) -> np.ndarray:
+    """Weights after a step of Newton's method."""
+    n = len(weights)
+    return weights - np.linalg.solve(slopes[n:].reshape(n, n) + penalty * np.eye(n), slopes[:n] + penalty * weights)
+
+
+def _with_constant(x: np.ndarray) -> np.ndarray:
+    return np.hstack([x, np.ones((len(x), 1), x.dtype)])
+
+
+def _fit(x: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression, the last of them the constant; both classes count alike."""
+    x = _with_constant(x)
     share = np.where(good, 0.5 / max(1, good.sum()), 0.5 / max(1, (~good).sum()))
-    ridge = penalty * np.eye(x.shape[1])
     weights = np.zeros(x.shape[1])
-    for _ in range(15):
-        chance = _chance(x @ weights)
-        bend = (x * (share * np.maximum(chance * (1 - chance), 1e-4))[:, None]).T @ x + ridge
-        weights -= np.linalg.solve(bend, x.T @ (share * (chance - good)) + penalty * weights)
+    for _ in range(STEPS):
+        weights = _step(_slopes(x, good, share, weights), weights)
     return weights
 
 
-def _sure(chance: np.ndarray, held: np.ndarray, good: np.ndarray, precision: float) -> np.ndarray:
-    """Pseudo-labels where a view is right so often on held-out labels, else -1."""
-    out = np.full(len(chance), -1)
-    for side in (1, 0):
+def _limits(chance: np.ndarray, good: np.ndarray, precision: float) -> tuple[float, float]:
+    """How likely bad, and how likely good, a view must find a document to be right so often on
+    held-out labels; 2 if it never is."""
+    out = []
+    for side in (0, 1):
         p = chance if side else 1 - chance
-        order = np.argsort(-p[held], kind="stable")
-        right = np.cumsum(good[held][order] == side) / np.arange(2, len(order) + 2)  # as if one more was wrong
-        if len(reached := np.flatnonzero(right >= precision)):
-            out[p >= max(0.5, p[held][order][reached[-1]])] = side
-    return out
+        order = np.argsort(-p, kind="stable")
+        right = np.cumsum(good[order] == side) / np.arange(2, len(order) + 2)  # as if one more was wrong
+        reached = np.flatnonzero(right >= precision)
+        out.append(max(0.5, p[order][reached[-1]]) if len(reached) else 2.0)
+    return out[0], out[1]
+
+
+def _sure(chance: np.ndarray, limits: tuple[float, float]) -> np.ndarray:
+    """Pseudo-labels, -1 where a view is not sure."""
+    return np.where(1 - chance >= limits[0], 0, np.where(chance >= limits[1], 1, -1))
 
 
 def _chance(logit: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
+def _ones(words: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
+    """Which of the chosen words each document has."""
+    rows, flat = _flat(words)
+    place = np.full(1 << _WORD_BITS, -1)
+    place[chosen] = np.arange(len(chosen))
+    x = np.zeros((len(words), len(chosen)), np.float32)
+    used = place[flat] >= 0
+    x[rows[used], place[flat[used]]] = 1
+    return x
+
+
+def _flat(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    return np.repeat(np.arange(len(words)), [len(w) for w in words]), np.concatenate([np.zeros(0, np.int32), *words])
+
+
+def _counts(words: list[np.ndarray], by_words: np.ndarray, by_pages: np.ndarray) -> np.ndarray:
+    """Bad and good documents that each word is in, then how many there are to learn from for
+    the words' view and for the page's."""
+    rows, flat = _flat(words)
+    own = [np.bincount(flat[(by_words == side)[rows]], minlength=1 << _WORD_BITS) for side in (0, 1)]
+    return np.concatenate([*own, [(taught == side).sum() for taught in (by_words, by_pages) for side in (0, 1)]]).astype(float)
+
+
+def _choose(counts: np.ndarray) -> np.ndarray:
+    """The words whose shares among good and bad documents differ most."""
+    in_bad, in_good = counts[:-4].reshape(2, -1)
+    n_bad, n_good = np.maximum(1, counts[-4:-2])
+    share = (in_good + in_bad + 1) / (n_good + n_bad + 2)
+    differs = np.abs(in_good / n_good - in_bad / n_bad) / np.sqrt(share * (1 - share) * (1 / n_good + 1 / n_bad))
+    best = np.argsort(-differs, kind="stable")[:WORDS]
+    return best[differs[best] >= CHANCE]
+
+
+def _read(table: pa.RecordBatch | pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    pages = [np.frombuffer(p, np.float32) for p in table["page"].to_pylist()]
+    return [np.frombuffer(w, np.int32) for w in table["words"].to_pylist()], np.array(pages).reshape(len(pages), -1)
+
+
+def _added_up(features: DataFrame, numbers: Callable[[list[np.ndarray], np.ndarray], np.ndarray]) -> np.ndarray | float:
+    """The sum of `numbers(words, pages)` over all batches; tasks add up sixteen sums at a time,
+    so the driver gets a few. 0 if there are no rows."""
+
+    def summed(read: Callable[[pa.RecordBatch], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum(read(b) for b in batches if b.num_rows)
+            if isinstance(total, np.ndarray):
+                yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["sums"])
+
+        return run
+
+    again = lambda table: sum(np.frombuffer(v) for v in table["sums"].to_pylist())
+    sums, parts = features.mapInArrow(summed(lambda b: numbers(*_read(b))), "sums binary"), features.rdd.getNumPartitions()
+    while parts > 16:
+        parts = -(-parts // 16)
+        sums = sums.repartition(parts).mapInArrow(summed(again), "sums binary")
+    return again(sums.toArrow())
+
+
 class Model:
     """Two views and their joint score; made of a few arrays, so it travels with the tasks."""
 
-    def __init__(self, words: list[np.ndarray], pages: np.ndarray, good: np.ndarray, rounds: int, sure: float):
-        """`good` is 1, 0, or -1 for documents without a label."""
-        known = good >= 0
-        held = known & (np.cumsum(known) % 5 == 0)
-        rows = np.repeat(np.arange(len(words)), [len(w) for w in words])
-        flat = np.concatenate(words)
-        self.mean, self.spread = pages.mean(0), pages.std(0) + 1e-3
-        pages = self._scaled(pages)
-        taught_words = taught_pages = np.where(held, -1, good)
-        for _ in range(rounds + 1):
-            own = taught_words >= 0
-            self.words = self._fit_words(rows, flat, len(words), own, taught_words == 1)
-            own = taught_pages >= 0
-            self.pages = _fit(pages[own], taught_pages[own] == 1)
-            by_words = _chance(np.bincount(rows, self.words[flat], len(words)) + self.words[-1])
-            by_pages = _chance(pages @ self.pages[:-1] + self.pages[-1])
-            taught_words = np.where(held, -1, np.where(known, good, _sure(by_pages, held, good, sure)))
-            taught_pages = np.where(held, -1, np.where(known, good, _sure(by_words, held, good, sure)))
-        self.joint = _fit(self._views(by_words[held], by_pages[held]), good[held] == 1)
+    def __init__(self, mean: np.ndarray, spread: np.ndarray):
+        self.mean, self.spread = mean, spread
+
+    def learn(self, words: list[np.ndarray], pages: np.ndarray, good: np.ndarray, others: DataFrame, rounds: int, sure: float) -> None:
+        """Fit on labelled documents, then also on those of the others that a view is sure of.
+
+        Pseudo-labelled documents together weigh as much as the labelled ones at most, so that
+        labels keep their say however many documents there are.
+        """
+        held = np.arange(1, len(good) + 1) % 5 == 0
+        held_words, held_pages, held_good = [w for w, h in zip(words, held, strict=True) if h], pages[held], good[held]
+        words, pages, good = [w for w, h in zip(words, held, strict=True) if not h], self._scaled(pages[~held]), good[~held]
+        known = _counts(words, good, good)
+        chosen = _choose(known)
+        self._set(chosen, _fit(_ones(words, chosen), good == 1), _fit(pages, good == 1))
+        for _ in range(rounds):
+            by_words, by_pages = self._chances(held_words, held_pages)
+            teach = self._teacher(_limits(by_words, held_good, sure), _limits(by_pages, held_good, sure))
+            found = _added_up(others, lambda w, p, teach=teach: _counts(w, *teach(w, p))) + np.zeros(len(known))
+            weight = np.minimum(1, len(good) / np.maximum(1, [found[-4:-2].sum(), found[-2:].sum()]))
+            total = known[-4:] + np.repeat(weight, 2) * found[-4:]
+            chosen = np.concatenate([_choose(known)[: WORDS // 2], _choose(known + found)])  # some by labels alone, then some by all documents
+            chosen = chosen[np.sort(np.unique(chosen, return_index=True)[1])][:WORDS]
+            share = 0.5 / np.maximum(1, total.reshape(2, 2))
+            x = [_with_constant(_ones(words, chosen)), _with_constant(pages)]
+            weights = [_fit(x[0][:, :-1], good == 1), _fit(pages, good == 1)]
+            size = len(weights[0]) * (len(weights[0]) + 1)
+            for _ in range(STEPS):
+
+                def slopes(w: list[np.ndarray], p: np.ndarray, teach=teach, chosen=chosen, share=share * weight[:, None], weights=weights) -> np.ndarray:
+                    seen = [_with_constant(_ones(w, chosen)), _with_constant(self._scaled(p))]
+                    own = zip(seen, teach(w, p), share, weights, strict=True)
+                    return np.concatenate([_slopes(v[t >= 0], t[t >= 0], s[t[t >= 0]], b) for v, t, s, b in own])
+
+                own = np.concatenate([_slopes(v, good, s[good], b) for v, s, b in zip(x, share, weights, strict=True)])
+                both = own + _added_up(others, slopes)
+                moved = [_step(both[:size], weights[0]), _step(both[size:], weights[1])]
+                far = max(np.abs(a - b).max() for a, b in zip(moved, weights, strict=True))
+                weights = moved
+                if far < 0.01:
+                    break
+            self._set(chosen, *weights)
+        self.joint = _fit(self._views(*self._chances(held_words, held_pages)), held_good == 1)
+
+    def _set(self, chosen: np.ndarray, words: np.ndarray, pages: np.ndarray) -> None:
+        """Weights are rounded, so that the order in which sums arrive does not show."""
+        self.words = np.zeros((1 << _WORD_BITS) + 1, np.float32)
+        self.words[chosen], self.words[-1], self.pages = words[:-1].round(6), words[-1].round(6), pages.round(6)
+
+    def _teacher(self, words: tuple[float, float], pages: tuple[float, float]) -> Callable[[list[np.ndarray], np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """Pseudo-labels for the words' view, given by the page's, and the other way round."""
+        now = copy(self)
+
+        def teach(w: list[np.ndarray], p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            by_words, by_pages = now._chances(w, p)
+            return _sure(by_pages, pages), _sure(by_words, words)
+
+        return teach
+
+    def _chances(self, words: list[np.ndarray], pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows, flat = _flat(words)
+        by_words = np.bincount(rows, self.words[flat], len(words)) + self.words[-1]
+        return _chance(by_words), _chance(self._scaled(pages) @ self.pages[:-1] + self.pages[-1])
 
     def _scaled(self, pages: np.ndarray) -> np.ndarray:
         x = np.clip((pages - self.mean) / self.spread, -5, 5)
         return np.hstack([x, x[:, -_NUMBERS:] ** 2]).astype(np.float32)
 
-    @staticmethod
-    def _fit_words(rows: np.ndarray, flat: np.ndarray, n: int, own: np.ndarray, good: np.ndarray) -> np.ndarray:
-        size = 1 << _WORD_BITS
-        in_good, in_bad = (np.bincount(flat[(own & side)[rows]], minlength=size) for side in (good, ~good))
-        n_good, n_bad = max(1, (own & good).sum()), max(1, (own & ~good).sum())
-        share = (in_good + in_bad + 1) / (n_good + n_bad + 2)
-        differs = np.abs(in_good / n_good - in_bad / n_bad) / np.sqrt(share * (1 - share) * (1 / n_good + 1 / n_bad))
-        best = np.argsort(-differs, kind="stable")[:WORDS]
-        best = best[differs[best] >= CHANCE]
-        place = np.full(size, -1)
-        place[best] = np.arange(len(best))
-        x = np.zeros((n, len(best)), np.float32)
-        used = place[flat] >= 0
-        x[rows[used], place[flat[used]]] = 1
-        fitted = _fit(x[own], good[own])
-        weights = np.zeros(size + 1, np.float32)
-        weights[best], weights[-1] = fitted[:-1], fitted[-1]
-        return weights
-
     @staticmethod
     def _views(by_words: np.ndarray, by_pages: np.ndarray) -> np.ndarray:
         logit = lambda p: np.log(np.clip(p, 1e-6, 1 - 1e-6) / np.clip(1 - p, 1e-6, 1)) / 5
@@ -136,8 +243,7 @@ class Model:
 
     def score(self, words: list[np.ndarray], pages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """How likely each document is good: by its words, by its page, and by both."""
-        by_words = _chance(np.array([self.words[w].sum() for w in words]) + self.words[-1])
-        by_pages = _chance(self._scaled(pages) @ self.pages[:-1] + self.pages[-1])
+        by_words, by_pages = self._chances(words, pages)
         return by_words, by_pages, _chance(self._views(by_words, by_pages) @ self.joint[:-1] + self.joint[-1])
 
 
@@ -148,8 +254,8 @@ def _features(batch: pa.RecordBatch, texts: list[bytes], metadata: list[str]) ->
 
 
 def fit(docs: DataFrame, labels: DataFrame, metadata: list[str], rounds: int = 2, sure: float = 0.985) -> Model | None:
-    """Fit on up to `LABELLED` labelled documents and up to `POOL` others, picked by a hash of
-    their ids. None if the labels do not have ten documents of each kind.
+    """Fit on up to `LABELLED` labelled documents, picked by a hash of their ids, and on all
+    others without their labels. None if the labels do not have ten documents of each kind.
 
     A document is good if its quality is 1 and it is not toxic. Labels without a quality or
     for other documents are ignored; of several for one id, a bad one counts.
@@ -157,9 +263,7 @@ def fit(docs: DataFrame, labels: DataFrame, metadata: list[str], rounds: int = 2
     good = F.when((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), 1).otherwise(0)
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min(good).alias("good"))
     known = known.orderBy(F.xxhash64("doc_id")).limit(LABELLED)
-    pool = docs.select("doc_id", F.lit(-1).alias("good")).where("doc_id is not null").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(POOL)
-    picked = known.unionByName(pool).groupBy("doc_id").agg(F.max("good").alias("good"))
-    rows = docs.select("doc_id", "text", *metadata).join(F.broadcast(picked), "doc_id")  # at most LABELLED + POOL ids
+    rows = docs.select("doc_id", "text", *metadata).join(F.broadcast(known), "doc_id", "left")  # at most LABELLED ids
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
@@ -169,12 +273,16 @@ def fit(docs: DataFrame, labels: DataFrame, metadata: list[str], rounds: int = 2
                 names=["doc_id", "good", "words", "page"],
             )
 
-    sample = rows.mapInArrow(featured, "doc_id bigint, good int, words binary, page binary").toArrow().sort_by([("doc_id", "ascending")])
+    features = saved(rows.mapInArrow(featured, "doc_id bigint, good int, words binary, page binary"), "features")
+    sample = features.where("good is not null").toArrow().sort_by([("doc_id", "ascending")])
     good = sample["good"].to_numpy()
     if min((good == 1).sum(), (good == 0).sum()) < 10:
         return None
-    words = [np.frombuffer(w, np.int32) for w in sample["words"].to_pylist()]
-    return Model(words, np.array([np.frombuffer(p, np.float32) for p in sample["page"].to_pylist()]), good, rounds, sure)
+    n, total, squares = np.split(_added_up(features, lambda _, p: np.concatenate([[len(p)], p.sum(0, float), (p.astype(float) ** 2).sum(0)])), [1, 1 + (1 << _PAGE_BITS) + _NUMBERS])
+    mean = total / n
+    model = Model(mean.round(9), np.sqrt(np.maximum(0, squares / n - mean**2)).round(9) + 1e-3)
+    model.learn(*_read(sample), good, features.where("good is null").select("words", "page"), rounds, sure)
+    return model
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = ("lang", "source")) -> DataFrame:

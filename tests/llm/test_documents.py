@@ -192,6 +192,16 @@ def test_quality_on_held_out_labels(spark, docs):
     assert unlabelled.columns[: len(docs.columns)] == docs.columns
 
 
+def test_quality_learns_from_all_unlabelled_documents(spark):
+    """A rare word that no labelled document has is learned from pages that are surely good."""
+    say = lambda i: f"word{i % 7} word{i % 11} " + ("rare" if i > 1000 and i % 333 == 0 else "often") * (i % 2)
+    rows = [(i, say(i), "en", "ab"[i % 2]) for i in range(40_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").repartition(20)
+    labels = spark.createDataFrame([(i, 1, 1 - i % 2) for i in range(1000)], "doc_id long, quality int, toxic int")
+    model = quality.fit(docs, labels, ["lang", "source"])
+    assert model.words[quality.word_features("rare")[0]] > 0
+
+
 def test_empty_tables(spark, docs):
     none, items = docs.limit(0), spark.createDataFrame([], "item_id long, text string")
     assert repeats.remove_repeats(none).count() == near_copies.near_copies(none).count() == lines.with_repeated_lines(none).count() == 0
