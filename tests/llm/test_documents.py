@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedstream.llm import contamination, licences, lines, near_copies, quality, repeats
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -85,6 +86,14 @@ def test_benchmark_passages(spark, docs, texts, short):
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"], r.contaminated) for r in got} == expected
 
 
+def test_benchmark_passages_go_with_or_without_an_id(spark, tmp_path):
+    passage = " ".join(f"item{i}" for i in range(20))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, passage), (None, "clean"), (3, passage), (3, "also clean"), (4, None)]
+    left = corpus_pipeline.uncontaminated(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert {tuple(r) for r in left.collect()} == {(None, "clean"), (3, "also clean"), (4, None)}
+
+
 def test_repeated_lines(spark):
     long = "this line is long enough to be compared with others"
     made = [f"{long}\nshort", f"first\n{long}", f"{long}s\nshort\n{long[:9]}{long[10:]}", f"x{long}x", None, ""]
