@@ -1,11 +1,9 @@
 """Find and remove long passages that occur more than once in a collection of documents.
 
-Every document is parsed against an index of reference blocks of the whole collection. A
-block is a stretch of neighbouring windows that share their smallest phrase hash (the
-block's anchor), so equal passages fall into equal blocks wherever they stand. A greedy
-parse takes the blocks that the index holds more than once, one after another, as factors.
-Only where a factor ends, an anchor is known but the block around it differs; there, and
-only there, single windows are looked up.
+Every document is cut into blocks: stretches of neighbouring windows that share their smallest
+phrase hash (the block's anchor), so equal passages fall into equal blocks wherever they stand.
+Equal blocks are counted. Where blocks of one anchor differ, their single windows are counted
+too. Counting finds every repeated window without a pass through the texts in order.
 """
 
 from __future__ import annotations
