@@ -108,7 +108,7 @@ def test_longer_lines_may_differ_by_more(spark):
     import random
 
     rng = random.Random(5)
-    made = []
+    made = []  # made up for the test: random lines, each followed by a copy with random changes
     for size in [40, 49, 51, 75, 92, 100, 122, 130, 171, 228, 300, 700]:
         for _ in range(6):
             base = rng.choices("abcdefgé ", k=size)
