@@ -8,8 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstream.llm import contamination, licences, lines, near_copies, neighbours, packing, quality, repeats, urls
+from feedstream import paths
+from feedstream.llm import archives, contamination, licences, lines, near_copies, neighbours, packing, quality, repeats, urls
 from feedstream.llm.tables import table
+from feedstream.sources.files import spread
 
 #: Address rules: host, path, verdict.
 URL_RULES = [
@@ -94,3 +96,16 @@ def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is a good one, by its words, its page and both."""
     docs = quality.score_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
     return docs.select("doc_id", "word_score", "page_score", "score", (F.col("score") >= GOOD).alias("kept"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page as its archive record tells: repeated payloads are kept once."""
+    pages = spread(table(spark, sf_dir, "pages").select("page_id", "url", "html"))
+    marked = archives.with_revisits(pages.select("page_id", "url", F.encode("html", "UTF-8").alias("payload")), id="page_id")
+    name = lambda page: F.concat(F.lit("urn:page:"), F.col(page).cast("string")).alias
+    folder = paths.scratch_dir(spark, "archives")
+    archives.write_archives(marked.select(name("page_id")("record_id"), F.col("url").alias("uri"), "payload", name("refers_to")("refers_to")), folder)
+    page = lambda record: F.substring_index(record, ":", -1).cast("long")
+    return archives.read_archives(spark, folder).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
