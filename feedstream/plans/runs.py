@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedstream import paths
 from feedstream.functions.records import decode_records
-from feedstream.operators import audit, dedupe, latest, projections
+from feedstream.operators import audience, audit, dedupe, delivered, latest, positions, projections
 from feedstream.operators.filters import filter_keyword, match_keywords
 from feedstream.plans import jobs, upkeep
 from feedstream.schemas import ENVELOPE, KEYWORD_RULE, MESSAGE, SUBSCRIPTION, TWEET, TWEET_INFO
@@ -27,7 +27,7 @@ from feedstream.sinks.tables import read_table, write_table
 from feedstream.sources.feed import read_statuses as _read_statuses
 from feedstream.sources.files import spread
 from feedstream.sources.log import read_envelopes, read_log, read_messages, read_values
-from feedstream.streaming import backlog, state
+from feedstream.streaming import backlog, pairs, state
 from feedstream.streaming.subscription import check_subscriptions, subscribe
 
 KEYWORD = "stream"
@@ -377,6 +377,61 @@ def archive_backlogs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upkeep.archived(spark, run)
 
 
+def number_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The position of every stored message in its topic."""
+    index = paths.scratch_dir(spark, "positions")
+    positions.index_topics(_messages(spark, tables_dir), index)
+    return positions.read_index(spark, index)
+
+
+def counts_at_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The engagement counts that the log held for a post when a reader was given it."""
+    given = spark.read.schema(upkeep.DELIVERY).parquet(table(tables_dir, "deliveries"))
+    return delivered.counts_at_delivery(_decoded_messages(spark, tables_dir), given)
+
+
+def trim_topic_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log without the messages that all of their topic's subscriptions have been given."""
+    subs = spark.read.schema(SUBSCRIPTION).parquet(table(tables_dir, "subscriptions"))
+    given = spark.read.schema(upkeep.DELIVERY).parquet(table(tables_dir, "deliveries"))
+    log = paths.scratch_dir(spark, "trimmed")
+    upkeep.trim_log(spark, table(tables_dir, "messages"), subs, given, log)
+    return read_log(spark, log)
+
+
+def rejoin_topics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post and counts records paired as they arrive, and those left alone when the log ends."""
+    work = paths.scratch_dir(spark, "pairs")
+    run = lambda: run_to_end(
+        pairs.pair_records_stream(
+            spark, table(tables_dir, "messages"), f"{work}/table", checkpoint=f"{work}/checkpoint", available_now=True
+        )
+    )
+    run()
+    pairs.end_of_log(spark, f"{work}/table")
+    run()
+    return pairs.read_pairs(spark, f"{work}/table")
+
+
+def trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most used hashtags of each hour, from the counts that the stream keeps."""
+    work = paths.scratch_dir(spark, "hashtags")
+    run_to_end(
+        state.hashtag_counts_stream(
+            spark, table(tables_dir, "statuses"), f"{work}/table", checkpoint=f"{work}/checkpoint", available_now=True
+        )
+    )
+    return state.top_hashtags(spark, f"{work}/table")
+
+
+def rule_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different authors per keyword rule in the week up to each day, from daily sketches."""
+    rules = spark.read.schema(KEYWORD_RULE).parquet(table(tables_dir, "keywords"))
+    daily = paths.scratch_dir(spark, "authors")
+    audience.write_daily_authors(_statuses(spark, tables_dir), rules, daily)
+    return audience.rolling_audience(audience.read_daily_authors(spark, daily))
+
+
 def expected_sql(name: str) -> str:
     """DuckDB SQL stating the result of a run, over views named after the tables."""
     return (Path(__file__).with_name("sql") / f"{name}.sql").read_text()

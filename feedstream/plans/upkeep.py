@@ -11,6 +11,7 @@ from feedstream import paths
 from feedstream.functions.records import encode_json, parse_records, with_parsed_payload
 from feedstream.functions.text import decode_text
 from feedstream.operators.dedupe import drop_redeliveries
+from feedstream.operators.delivered import unfinished
 from feedstream.schemas import MESSAGE, TWEET, TWEET_INFO
 from feedstream.sources.log import read_log
 from feedstream.streaming.subscription import mode_used
@@ -52,6 +53,14 @@ def repair_log(
     return f"{root}/outcome=log", f"{root}/outcome=quarantine"
 
 
+def trim_log(spark: SparkSession, log: str, subscriptions: DataFrame, deliveries: DataFrame, out: str) -> None:
+    """Write a log anew without the messages that no subscription needs any more (see
+    `unfinished`). `out` must be a new folder; the old log is only read."""
+    if paths.exists(spark, out):
+        raise ValueError(f"{out} exists already; trim a log into a new folder")
+    unfinished(read_log(spark, log), subscriptions, deliveries).write.parquet(out)
+
+
 def archive_backlogs(spark: SparkSession, log: str, subscriptions: DataFrame, deliveries: DataFrame, archive: str) -> str:
     """Give every accepted subscription the messages of its topic that it has not been given.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,6 +26,7 @@ FOLD_EVERY = 100
 
 # What a row of the trend table is about.
 TREND_KEY = ["keyword_id", "hour_start"]
+HASHTAG_KEY = ["hour_start", "hashtag"]
 
 
 def compact_stream(
@@ -97,8 +98,7 @@ def keyword_trends_stream(
     with `current_state(spark, table, TREND_KEY)`: keyword_id, hour_start and posts.
     """
     statuses = read_statuses(spark, feed, format=format, stream=True, max_files_per_trigger=max_files_per_trigger)
-    seconds = F.unix_seconds("created_at")
-    posts = statuses.select("id", "text", F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))).alias("hour_start"))
+    posts = statuses.select("id", "text", _hour("created_at").alias("hour_start"))
     matched = match_keywords(posts, rules.select("keyword_id", "keyword")).select(*TREND_KEY, "id")
     trends = matched.dropDuplicates([*TREND_KEY, "id"]).groupBy(*TREND_KEY).agg(F.count("*").alias("posts"))
     return _keep_current(
@@ -107,6 +107,48 @@ def keyword_trends_stream(
     )
 
 
+def hashtag_counts_stream(
+    spark: SparkSession,
+    feed: str,
+    table: str,
+    *,
+    checkpoint: str,
+    format: str = "parquet",
+    available_now: bool = False,
+    interval: str = DEFAULT_INTERVAL,
+    max_files_per_trigger: int | None = None,
+    fold_every: int = FOLD_EVERY,
+) -> StreamingQuery:
+    """Keep `table` equal to the number of posts per hashtag and UTC hour of creation.
+
+    A hashtag is a piece of text between spaces, tabs and line ends that begins with '#' and
+    goes on, compared exactly. A post counts once for each of its hashtags, however often it is
+    delivered, and in the hour of its creation, however late. `top_hashtags` reads the board.
+    """
+    statuses = read_statuses(spark, feed, format=format, stream=True, max_files_per_trigger=max_files_per_trigger)
+    tags = F.filter(F.split("text", r"[ \t\n\r]+"), lambda t: t.startswith("#") & (t != "#"))
+    used = statuses.select("id", _hour("created_at").alias("hour_start"), F.explode(F.array_distinct(tags)).alias("hashtag"))
+    counts = used.dropDuplicates([*HASHTAG_KEY, "id"]).groupBy(*HASHTAG_KEY).agg(F.count("*").alias("posts"))
+    return _keep_current(
+        spark, counts, table, HASHTAG_KEY, name="hashtags", checkpoint=checkpoint, available_now=available_now,
+        interval=interval, fold_every=fold_every,
+    )
+
+
+def top_hashtags(spark: SparkSession, table: str, n: int = 10) -> DataFrame:
+    """The board kept by `hashtag_counts_stream`: hour_start, rank (from 1), hashtag and posts of the
+    `n` hashtags that most posts of each hour used, ties to the first in byte order."""
+    order = Window.partitionBy("hour_start").orderBy(F.desc("posts"), "hashtag")
+    ranked = current_state(spark, table, HASHTAG_KEY).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= n).select("hour_start", "rank", "hashtag", "posts")
+
+
+def _hour(time: str) -> Column:
+    """The start of a time's UTC hour, whatever the session's time zone."""
+    seconds = F.unix_seconds(time)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+
+
 def _keep_current(
     spark: SparkSession,
     rows: DataFrame,

@@ -35,6 +35,9 @@ CASES = [
     ("message_properties", "message_properties"),
     ("topic_backlog", "topic_backlog"),
     ("keyword_trends", "keyword_trends"),
+    ("number_topic_messages", "number_topic_messages"),
+    ("trim_topic_log", "trim_topic_log"),
+    ("trending_hashtags", "trending_hashtags"),
 ]
 
 
