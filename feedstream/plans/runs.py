@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedstream import paths
 from feedstream.functions.records import decode_records
-from feedstream.operators import audience, audit, dedupe, delivered, latest, positions, projections
+from feedstream.operators import audience, audit, bursts, dedupe, delivered, latest, positions, projections
 from feedstream.operators.filters import filter_keyword, match_keywords
 from feedstream.plans import jobs, upkeep
 from feedstream.schemas import ENVELOPE, KEYWORD_RULE, MESSAGE, SUBSCRIPTION, TWEET, TWEET_INFO
@@ -432,6 +432,12 @@ def rule_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.rolling_audience(audience.read_daily_authors(spark, daily))
 
 
+def keyword_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of posts that match a keyword rule, with pauses under half an hour."""
+    rules = spark.read.schema(KEYWORD_RULE).parquet(table(tables_dir, "keywords"))
+    return bursts.keyword_bursts(_statuses(spark, tables_dir), rules)
+
+
 def expected_sql(name: str) -> str:
     """DuckDB SQL stating the result of a run, over views named after the tables."""
     return (Path(__file__).with_name("sql") / f"{name}.sql").read_text()

@@ -36,6 +36,7 @@ CASES = [
     ("topic_backlog", "topic_backlog"),
     ("keyword_trends", "keyword_trends"),
     ("number_topic_messages", "number_topic_messages"),
+    ("keyword_bursts", "keyword_bursts"),
     ("trim_topic_log", "trim_topic_log"),
     ("trending_hashtags", "trending_hashtags"),
 ]
