@@ -2,13 +2,14 @@
 
 One classifier sees a document's words, the other its metadata and layout. Both are fitted on
 a sample of labelled documents. Over some rounds, each then labels those of all other documents
-that it is sure of, for the other to learn from. These documents stay where they lie: each task
-adds up word counts, gradients and curvatures, and only the sums travel. Held-out labels
-calibrate the two views and weigh them into one score.
+that it is surest of, for the other to learn from. These documents stay where they lie: each task
+adds up word counts, gradients and curvatures, and only the sums travel. Held-out labels decide
+whether a view is better for what it was taught, calibrate both views and weigh them into one score.
 """
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Callable, Iterator
 from copy import copy
@@ -30,16 +31,43 @@ _WORD_BITS, _PAGE_BITS = 18, 8
 WORDS = 300
 #: Standard errors that their shares among good and bad documents must be apart.
 CHANCE = 5
-#: Steps of Newton's method, at most.
-STEPS = 15
+#: The part of the documents it finds good, and of those it finds bad, that a view is surest of.
+SUREST = 0.3
+#: How often it must be right on held-out labels to teach more than those.
+RIGHT = 0.985
+#: What all pseudo-labels together weigh, where all labels weigh 1.
+TAUGHT = 0.3
+_PENALTY = 1e-4
+#: Losses on held-out labels that differ by less count as equal.
+_SAME = 1e-3
 _TOKEN = re.compile(r"[^\W\d_]+|[^\w\s]+")
 _NUMBERS = 7
+#: Stands for a step of 65,535 on the way to the next word.
+_FAR = 0xFFFF
+
+
+class _Hashes(dict):
+    """Hashes of the tokens that a worker has seen lately."""
+
+    def __missing__(self, token: str) -> int:
+        if len(self) > 500_000:
+            self.clear()
+        self[token] = found = crc32(token.encode()) >> 32 - _WORD_BITS
+        return found
+
+
+_HASHES = _Hashes()
+
+
+@functools.cache
+def _is_letter() -> np.ndarray:
+    return np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
 def word_features(text: str) -> np.ndarray:
-    """Which words and runs of signs a text has, hashed."""
+    """Which words and runs of signs a text has, hashed, ascending."""
     pieces = " ".join(set(text.lower().split()))
-    return np.array([crc32(t.encode()) >> 32 - _WORD_BITS for t in set(_TOKEN.findall(pieces))], np.int32)
+    return np.unique(np.array([_HASHES[t] for t in set(_TOKEN.findall(pieces))], np.int32))
 
 
 def page_features(text: str, fields: list[str | None]) -> np.ndarray:
@@ -48,8 +76,8 @@ def page_features(text: str, fields: list[str | None]) -> np.ndarray:
     for i, field in enumerate(fields):
         out[crc32(f"{i}:{field}".encode()) >> 32 - _PAGE_BITS] = 1
     words, n = text.split(), max(1, len(text))
-    letters = sum(map(len, re.findall(r"[^\W\d_]+", text)))
-    capitals = len(re.findall(r"[A-Z]", text))
+    signs = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+    letters, capitals = _is_letter()[signs].sum(), ((signs >= 65) & (signs <= 90)).sum()
     out[-_NUMBERS:] = (
         np.log(n) / 10, np.log1p(text.count("\n")) / 5, letters / n, capitals / n, len(set(words)) / max(1, len(words)),
         min(20, n / max(1, len(words))) / 20, len(words) < 5,
@@ -57,49 +85,83 @@ def page_features(text: str, fields: list[str | None]) -> np.ndarray:
     return out
 
 
-def _slopes(x: np.ndarray, good: np.ndarray, share: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Gradient and curvature of the logistic loss, as one row of numbers that can be added up."""
+def _packed(words: np.ndarray) -> bytes:
+    """Ascending numbers as the steps between them, two bytes each."""
+    far, near = np.divmod(np.diff(words, prepend=0), _FAR)
+    out = np.full(len(words) + far.sum(), _FAR, "<u2")
+    out[np.cumsum(far + 1) - 1] = near
+    return out.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(data, "<u2")
+    return np.cumsum(steps, dtype=np.int32)[steps != _FAR]
+
+
+def _slopes(x: np.ndarray, good: np.ndarray, share: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient and curvature of the logistic loss."""
     chance = _chance(x @ weights)
-    bend = (x * (share * np.maximum(chance * (1 - chance), 1e-4))[:, None]).T @ x
-    return np.concatenate([x.T @ (share * (chance - good)), bend.ravel()])
+    bend = (x * (share * np.maximum(chance * (1 - chance), 1e-6))[:, None]).T @ x
+    return x.T @ (share * (chance - good)), bend
 
 
-def _step(slopes: np.ndarray, weights: np.ndarray, penalty: float = 1e-5) -> np.ndarray:
-    """Weights after a step of Newton's method."""
-    n = len(weights)
-    return weights - np.linalg.solve(slopes[n:].reshape(n, n) + penalty * np.eye(n), slopes[:n] + penalty * weights)
+def _loss(x: np.ndarray, good: np.ndarray, share: np.ndarray, weights: np.ndarray) -> float:
+    logit = x @ weights
+    return float(share @ (np.logaddexp(0, logit) - good * logit))
 
 
 def _with_constant(x: np.ndarray) -> np.ndarray:
-    return np.hstack([x, np.ones((len(x), 1), x.dtype)])
+    return np.hstack([x, np.ones((len(x), 1), x.dtype)]).astype(float)
+
 
+def _shares(good: np.ndarray) -> np.ndarray:
+    """What each document weighs, so that both classes count alike."""
+    return np.where(good == 1, 0.5 / max(1, (good == 1).sum()), 0.5 / max(1, (good == 0).sum()))
 
-def _fit(x: np.ndarray, good: np.ndarray) -> np.ndarray:
-    """Weights of a logistic regression, the last of them the constant; both classes count alike."""
-    x = _with_constant(x)
-    share = np.where(good, 0.5 / max(1, good.sum()), 0.5 / max(1, (~good).sum()))
-    weights = np.zeros(x.shape[1])
-    for _ in range(STEPS):
-        weights = _step(_slopes(x, good, share, weights), weights)
+
+def _fit(x: np.ndarray, good: np.ndarray, start: np.ndarray | None = None, taught: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    """Weights of a logistic regression, the last of them the constant.
+
+    `taught` adds the loss of pseudo-labelled documents, as its gradient and curvature at `start`. All
+    terms are convex, and a step that does not lower their sum is halved.
+    """
+    x, share = _with_constant(x), _shares(good)
+    start = np.zeros(x.shape[1]) if start is None else start
+    slope, bend = taught or (np.zeros(len(start)), np.zeros((len(start), len(start))))
+
+    def total(weights: np.ndarray) -> float:
+        moved = weights - start
+        return _loss(x, good, share, weights) + _PENALTY / 2 * weights @ weights + slope @ moved + moved @ bend @ moved / 2
+
+    weights, now = start, total(start)
+    for _ in range(100):
+        down, curve = _slopes(x, good, share, weights)
+        down = down + _PENALTY * weights + slope + bend @ (weights - start)
+        step = np.linalg.solve(curve + bend + _PENALTY * np.eye(len(start)), down)
+        while (then := total(weights - step)) > now and np.abs(step).max() > 1e-6:
+            step = step / 2
+        if now - then < 1e-8:
+            break
+        weights, now = weights - step, then
     return weights
 
 
-def _limits(chance: np.ndarray, good: np.ndarray, precision: float) -> tuple[float, float]:
-    """How likely bad, and how likely good, a view must find a document to be right so often on
-    held-out labels; 2 if it never is."""
+def _limits(logit: np.ndarray, good: np.ndarray) -> tuple[float, float]:
+    """Up to which value a view teaches that a document is bad, and from which that it is good:
+    the documents it is surest of, and more as far as held-out labels bear it out."""
     out = []
-    for side in (0, 1):
-        p = chance if side else 1 - chance
-        order = np.argsort(-p, kind="stable")
-        right = np.cumsum(good[order] == side) / np.arange(2, len(order) + 2)  # as if one more was wrong
-        reached = np.flatnonzero(right >= precision)
-        out.append(max(0.5, p[order][reached[-1]]) if len(reached) else 2.0)
+    for side, sign in ((0, -1), (1, 1)):
+        own = np.sort(sign * logit)[::-1]
+        own, right = own[own > 0], (good == side)[np.argsort(-sign * logit, kind="stable")]
+        share = np.cumsum(right[: len(own)]) / np.arange(2, len(own) + 2)  # as if one more was wrong
+        n = max([int(np.ceil(SUREST * len(own))), *(np.flatnonzero(share >= RIGHT) + 1)])
+        out.append(sign * np.inf if not len(own) else 0.0 if share[-1] >= RIGHT else sign * own[n - 1])
     return out[0], out[1]
 
 
-def _sure(chance: np.ndarray, limits: tuple[float, float]) -> np.ndarray:
+def _sure(logit: np.ndarray, limits: tuple[float, float]) -> np.ndarray:
     """Pseudo-labels, -1 where a view is not sure."""
-    return np.where(1 - chance >= limits[0], 0, np.where(chance >= limits[1], 1, -1))
+    return np.where(logit <= limits[0], 0, np.where(logit >= limits[1], 1, -1))
 
 
 def _chance(logit: np.ndarray) -> np.ndarray:
@@ -141,7 +203,7 @@ def _choose(counts: np.ndarray) -> np.ndarray:
 
 def _read(table: pa.RecordBatch | pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
     pages = [np.frombuffer(p, np.float32) for p in table["page"].to_pylist()]
-    return [np.frombuffer(w, np.int32) for w in table["words"].to_pylist()], np.array(pages).reshape(len(pages), -1)
+    return [_unpacked(w) for w in table["words"].to_pylist()], np.array(pages, np.float32).reshape(len(pages), (1 << _PAGE_BITS) + _NUMBERS)
 
 
 def _added_up(features: DataFrame, numbers: Callable[[list[np.ndarray], np.ndarray], np.ndarray]) -> np.ndarray | float:
@@ -152,11 +214,11 @@ def _added_up(features: DataFrame, numbers: Callable[[list[np.ndarray], np.ndarr
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = sum(read(b) for b in batches if b.num_rows)
             if isinstance(total, np.ndarray):
-                yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["sums"])
+                yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], names=["sums"])
 
         return run
 
-    again = lambda table: sum(np.frombuffer(v) for v in table["sums"].to_pylist())
+    again = lambda table: sum(np.frombuffer(v, np.float32).astype(float) for v in table["sums"].to_pylist())
     sums, parts = features.mapInArrow(summed(lambda b: numbers(*_read(b))), "sums binary"), features.rdd.getNumPartitions()
     while parts > 16:
         parts = -(-parts // 16)
@@ -167,69 +229,98 @@ def _added_up(features: DataFrame, numbers: Callable[[list[np.ndarray], np.ndarr
 class Model:
     """Two views and their joint score; made of a few arrays, so it travels with the tasks."""
 
-    def __init__(self, mean: np.ndarray, spread: np.ndarray):
-        self.mean, self.spread = mean, spread
+    def __init__(self, pages: np.ndarray):
+        """`pages` of labelled documents give the scale of the page's numbers."""
+        self.mean, self.spread = pages.mean(0), pages.std(0) + 1e-3
 
-    def learn(self, words: list[np.ndarray], pages: np.ndarray, good: np.ndarray, others: DataFrame, rounds: int, sure: float) -> None:
-        """Fit on labelled documents, then also on those of the others that a view is sure of.
+    def learn(self, words: list[np.ndarray], pages: np.ndarray, good: np.ndarray, others: DataFrame, rounds: int) -> list[tuple[bool, bool]]:
+        """Fit on labelled documents, then also on those of the others that a view is surest of.
 
-        Pseudo-labelled documents together weigh as much as the labelled ones at most, so that
-        labels keep their say however many documents there are.
+        Returns for each round whether the words' and the page's view kept what they were taught: a
+        view does unless it then tells held-out labels apart worse. The rounds end when neither does.
+        Each of them reads the other documents once.
         """
         held = np.arange(1, len(good) + 1) % 5 == 0
         held_words, held_pages, held_good = [w for w, h in zip(words, held, strict=True) if h], pages[held], good[held]
         words, pages, good = [w for w, h in zip(words, held, strict=True) if not h], self._scaled(pages[~held]), good[~held]
         known = _counts(words, good, good)
         chosen = _choose(known)
-        self._set(chosen, _fit(_ones(words, chosen), good == 1), _fit(pages, good == 1))
+        self._set(chosen, _fit(_ones(words, chosen), good), _fit(pages, good))
+        kept = []
         for _ in range(rounds):
-            by_words, by_pages = self._chances(held_words, held_pages)
-            teach = self._teacher(_limits(by_words, held_good, sure), _limits(by_pages, held_good, sure))
-            found = _added_up(others, lambda w, p, teach=teach: _counts(w, *teach(w, p))) + np.zeros(len(known))
-            weight = np.minimum(1, len(good) / np.maximum(1, [found[-4:-2].sum(), found[-2:].sum()]))
-            total = known[-4:] + np.repeat(weight, 2) * found[-4:]
-            chosen = np.concatenate([_choose(known)[: WORDS // 2], _choose(known + found)])  # some by labels alone, then some by all documents
-            chosen = chosen[np.sort(np.unique(chosen, return_index=True)[1])][:WORDS]
-            share = 0.5 / np.maximum(1, total.reshape(2, 2))
-            x = [_with_constant(_ones(words, chosen)), _with_constant(pages)]
-            weights = [_fit(x[0][:, :-1], good == 1), _fit(pages, good == 1)]
-            size = len(weights[0]) * (len(weights[0]) + 1)
-            for _ in range(STEPS):
-
-                def slopes(w: list[np.ndarray], p: np.ndarray, teach=teach, chosen=chosen, share=share * weight[:, None], weights=weights) -> np.ndarray:
-                    seen = [_with_constant(_ones(w, chosen)), _with_constant(self._scaled(p))]
-                    own = zip(seen, teach(w, p), share, weights, strict=True)
-                    return np.concatenate([_slopes(v[t >= 0], t[t >= 0], s[t[t >= 0]], b) for v, t, s, b in own])
-
-                own = np.concatenate([_slopes(v, good, s[good], b) for v, s, b in zip(x, share, weights, strict=True)])
-                both = own + _added_up(others, slopes)
-                moved = [_step(both[:size], weights[0]), _step(both[size:], weights[1])]
-                far = max(np.abs(a - b).max() for a, b in zip(moved, weights, strict=True))
-                weights = moved
-                if far < 0.01:
-                    break
-            self._set(chosen, *weights)
-        self.joint = _fit(self._views(*self._chances(held_words, held_pages)), held_good == 1)
-
-    def _set(self, chosen: np.ndarray, words: np.ndarray, pages: np.ndarray) -> None:
+            before = self._calibrate(held_words, held_pages, held_good)
+            limits = [_limits(view, held_good) for view in self._logits(held_words, held_pages)]
+            now, n = copy(self), len(chosen) + 1
+
+            def lesson(w: list[np.ndarray], p: np.ndarray, now=now, limits=limits, chosen=chosen) -> np.ndarray:
+                by_words, by_pages = now._taught(now._logits(w, p), limits)
+                out = [_counts(w, by_pages, by_words)]
+                for x, taught, weights in ((_ones(w, chosen), by_pages, now._word_weights(chosen)), (now._scaled(p), by_words, now.pages)):
+                    for side in (0, 1):  # apart, since both classes shall count alike
+                        own = taught == side
+                        slope, bend = _slopes(_with_constant(x[own]), taught[own], np.ones(own.sum()), weights)
+                        out += [slope, bend.ravel()]
+                return np.concatenate(out)
+
+            found = _added_up(others, lesson)
+            if not isinstance(found, np.ndarray):
+                break
+            counts, sums = found[: len(known)], found[len(known) :]
+            lessons = []
+            for size, seen in ((n, counts[-4:-2]), (len(self.pages), counts[-2:])):
+                own, sums = np.split(sums, [2 * size * (size + 1)])
+                both = (own.reshape(2, -1) * (TAUGHT * 0.5 / np.maximum(1, seen))[:, None]).sum(0)
+                lessons.append((both[:size], both[size:].reshape(size, size)))
+            taught_words = copy(self)._set(chosen, _fit(_ones(words, chosen), good, self._word_weights(chosen), lessons[0]), self.pages)
+            taught_pages = copy(self)._set(chosen, self._word_weights(chosen), _fit(pages, good, self.pages, lessons[1]))
+            after = [pupil._calibrate(held_words, held_pages, held_good) for pupil in (taught_words, taught_pages)]
+            # Both its own score and the joint one must stand.
+            better = [own[i] <= before[i] + _SAME and own[2] <= before[2] + _SAME for i, own in enumerate(after)]
+            kept.append(tuple(better))
+            self.words = taught_words.words if better[0] else self.words
+            self.pages = taught_pages.pages if better[1] else self.pages
+            if not any(better):
+                break
+            # Words that only the pseudo-labelled documents tell apart may carry weight from now on.
+            more = _choose(known + counts)
+            chosen = np.concatenate([chosen, more[~np.isin(more, chosen)]])[:WORDS]
+        self._calibrate(held_words, held_pages, held_good)
+        return kept
+
+    def _set(self, chosen: np.ndarray, words: np.ndarray, pages: np.ndarray) -> Model:
         """Weights are rounded, so that the order in which sums arrive does not show."""
-        self.words = np.zeros((1 << _WORD_BITS) + 1, np.float32)
-        self.words[chosen], self.words[-1], self.pages = words[:-1].round(6), words[-1].round(6), pages.round(6)
-
-    def _teacher(self, words: tuple[float, float], pages: tuple[float, float]) -> Callable[[list[np.ndarray], np.ndarray], tuple[np.ndarray, np.ndarray]]:
-        """Pseudo-labels for the words' view, given by the page's, and the other way round."""
-        now = copy(self)
+        self.words = np.zeros((1 << _WORD_BITS) + 1)
+        self.words[chosen], self.words[-1], self.pages = words[:-1].round(4), words[-1].round(4), pages.round(4)
+        return self
 
-        def teach(w: list[np.ndarray], p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            by_words, by_pages = now._chances(w, p)
-            return _sure(by_pages, pages), _sure(by_words, words)
+    def _taught(self, logits: tuple[np.ndarray, np.ndarray], limits: list[tuple[float, float]]) -> tuple[np.ndarray, np.ndarray]:
+        """The pseudo-labels that each view gives. Where they differ, only the surer view teaches."""
+        by_words, by_pages = map(_sure, logits, limits)
+        differ = (by_words >= 0) & (by_pages >= 0) & (by_words != by_pages)
+        words, pages = (np.abs(view * scale[0] + scale[1]) for view, scale in zip(logits, self.scales, strict=True))
+        return np.where(differ & (words <= pages), -1, by_words), np.where(differ & (words > pages), -1, by_pages)
 
-        return teach
+    def _word_weights(self, chosen: np.ndarray) -> np.ndarray:
+        return np.append(self.words[chosen], self.words[-1])
 
-    def _chances(self, words: list[np.ndarray], pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _logits(self, words: list[np.ndarray], pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows, flat = _flat(words)
         by_words = np.bincount(rows, self.words[flat], len(words)) + self.words[-1]
-        return _chance(by_words), _chance(self._scaled(pages) @ self.pages[:-1] + self.pages[-1])
+        return by_words, self._scaled(pages) @ self.pages[:-1] + self.pages[-1]
+
+    def _calibrate(self, words: list[np.ndarray], pages: np.ndarray, good: np.ndarray) -> tuple[float, float, float]:
+        """Fit the chances that follow from each view's logits and from both; returns how badly
+        each of the three fits the labels."""
+        logits, share = self._logits(words, pages), _shares(good)
+        self.scales = [_fit(view[:, None], good) for view in logits]
+        first, second = (_loss(_with_constant(view[:, None]), good, share, scale) for view, scale in zip(logits, self.scales, strict=True))
+        both = self._views(*self._chances(words, pages))
+        self.joint = _fit(both, good)
+        return first, second, _loss(_with_constant(both), good, share, self.joint)
+
+    def _chances(self, words: list[np.ndarray], pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first, second = (_chance(view * scale[0] + scale[1]) for view, scale in zip(self._logits(words, pages), self.scales, strict=True))
+        return first, second
 
     def _scaled(self, pages: np.ndarray) -> np.ndarray:
         x = np.clip((pages - self.mean) / self.spread, -5, 5)
@@ -253,12 +344,12 @@ def _features(batch: pa.RecordBatch, texts: list[bytes], metadata: list[str]) ->
     return [word_features(t) for t in own], np.array([page_features(t, list(f)) for t, f in zip(own, fields, strict=True)])
 
 
-def fit(docs: DataFrame, labels: DataFrame, metadata: list[str], rounds: int = 2, sure: float = 0.985) -> Model | None:
-    """Fit on up to `LABELLED` labelled documents, picked by a hash of their ids, and on all
-    others without their labels. None if the labels do not have ten documents of each kind.
+def _saved_features(docs: DataFrame, labels: DataFrame, metadata: list[str]) -> DataFrame:
+    """doc_id, good (null without a label), words, page and some (has words) of every document, written.
 
-    A document is good if its quality is 1 and it is not toxic. Labels without a quality or
-    for other documents are ignored; of several for one id, a bad one counts.
+    Up to `LABELLED` labelled documents keep their label, picked by a hash of their ids. A document
+    is good if its quality is 1 and it is not toxic. Labels without a quality or for other
+    documents are ignored; of several for one id, a bad one counts.
     """
     good = F.when((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), 1).otherwise(0)
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min(good).alias("good"))
@@ -268,24 +359,53 @@ def fit(docs: DataFrame, labels: DataFrame, metadata: list[str], rounds: int = 2
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
             words, pages = _features(batch, texts, metadata)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), batch.column("good"), pa.array([w.tobytes() for w in words], pa.binary()), pa.array([p.tobytes() for p in pages], pa.binary())],
-                names=["doc_id", "good", "words", "page"],
-            )
+            columns = [pa.array([_packed(w) for w in words], pa.binary()), pa.array([p.tobytes() for p in pages], pa.binary()), pa.array([bool(t.strip()) for t in texts])]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), batch.column("good"), *columns], names=["doc_id", "good", "words", "page", "some"])
+
+    return saved(rows.mapInArrow(featured, "doc_id bigint, good int, words binary, page binary, some boolean"), "features")
 
-    features = saved(rows.mapInArrow(featured, "doc_id bigint, good int, words binary, page binary"), "features")
-    sample = features.where("good is not null").toArrow().sort_by([("doc_id", "ascending")])
+
+def _fitted(features: DataFrame, rounds: int) -> Model | None:
+    """None if the labels do not have ten documents of each kind."""
+    sample = features.where("good is not null").toArrow().sort_by([("doc_id", "ascending"), ("words", "ascending")])
     good = sample["good"].to_numpy()
     if min((good == 1).sum(), (good == 0).sum()) < 10:
         return None
-    n, total, squares = np.split(_added_up(features, lambda _, p: np.concatenate([[len(p)], p.sum(0, float), (p.astype(float) ** 2).sum(0)])), [1, 1 + (1 << _PAGE_BITS) + _NUMBERS])
-    mean = total / n
-    model = Model(mean.round(9), np.sqrt(np.maximum(0, squares / n - mean**2)).round(9) + 1e-3)
-    model.learn(*_read(sample), good, features.where("good is null").select("words", "page"), rounds, sure)
+    words, pages = _read(sample)
+    model = Model(pages)
+    model.learn(words, pages, good, features.where("good is null").select("words", "page"), rounds)
     return model
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = ("lang", "source")) -> DataFrame:
+def fit(docs: DataFrame, labels: DataFrame, metadata: list[str], rounds: int = 2) -> Model | None:
+    """Fit on labelled documents, and on all others without their labels."""
+    return _fitted(_saved_features(docs, labels, metadata), rounds)
+
+
+_SCORES = ("word_score", "page_score", "score")
+
+
+def _with_scores(batch: pa.RecordBatch, model: Model | None, words: list[np.ndarray], pages: np.ndarray, some: np.ndarray) -> pa.RecordBatch:
+    scores = model.score(words, pages) if model else [np.ones(len(batch))] * 3
+    for name, score in zip(_SCORES, scores, strict=True):
+        batch = batch.append_column(name, pa.array(np.where(some, score, 0.0).astype(float)))
+    return batch
+
+
+def document_scores(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = ("lang", "source"), rounds: int = 2) -> DataFrame:
+    """doc_id, word_score, page_score and score of each row of `docs`, as `score_documents` gives
+    them. The texts are read only once."""
+    features = _saved_features(docs, labels, [c for c in metadata if c in docs.columns])
+    model = _fitted(features, rounds)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _with_scores(batch.select(["doc_id"]), model, *_read(batch), batch["some"].to_numpy(zero_copy_only=False))
+
+    return features.select("doc_id", "words", "page", "some").mapInArrow(judge, "doc_id bigint, word_score double, page_score double, score double")
+
+
+def score_documents(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = ("lang", "source"), rounds: int = 2) -> DataFrame:
     """`docs` with word_score, page_score and score (in place of any such columns): how likely
     each document is a good one, from 0 to 1.
 
@@ -293,16 +413,11 @@ def score_documents(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...
     other text scores 1. Repeated rows score alike.
     """
     metadata = [c for c in metadata if c in docs.columns]
-    model = fit(docs, labels, metadata)
-    names = ["word_score", "page_score", "score"]
-    own = docs.drop(*names)
+    model = fit(docs, labels, metadata, rounds)
+    own = docs.drop(*_SCORES)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
-            scores = model.score(*_features(batch, texts, metadata)) if model else [np.ones(len(batch))] * 3
-            some = np.array([bool(t.strip()) for t in texts])
-            for name, score in zip(names, scores, strict=True):
-                batch = batch.append_column(name, pa.array(np.where(some, score, 0.0).astype(float)))
-            yield batch
+            yield _with_scores(batch, model, *_features(batch, texts, metadata), np.array([bool(t.strip()) for t in texts]))
 
-    return own.mapInArrow(judge, StructType([*own.schema, *[StructField(name, DoubleType()) for name in names]]))
+    return own.mapInArrow(judge, StructType([*own.schema, *[StructField(name, DoubleType()) for name in _SCORES]]))

@@ -94,8 +94,8 @@ def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is a good one, by its words, its page and both."""
-    docs = quality.score_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
-    return docs.select("doc_id", "word_score", "page_score", "score", (F.col("score") >= GOOD).alias("kept"))
+    scores = quality.document_scores(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+    return scores.withColumn("kept", F.col("score") >= GOOD)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

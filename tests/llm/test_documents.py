@@ -211,6 +211,49 @@ def test_quality_learns_from_all_unlabelled_documents(spark):
     assert model.words[quality.word_features("rare")[0]] > 0
 
 
+def test_views_teach_each_other(spark):
+    """With few labels, a page's source tells what words mean, and words tell what sources are worth."""
+    import random
+
+    rng = random.Random(6)
+    rows = []
+    for i in range(6000):
+        good = i % 2
+        rows.append((i, " ".join([f"{'good' if good else 'bad'}{'abcdef'[rng.randrange(6)]}", *rng.choices(["plain", "common", "usual"], k=5)]), "en", f"{'well' if good else 'ill'}{rng.randrange(6)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(320)], "doc_id long, quality int, toxic int")
+    features = quality._saved_features(docs, labels, ["lang", "source"])
+    words, pages = quality._read(features.where("good is not null").orderBy("doc_id").toArrow())
+    held_out = quality._read(features.where("good is null").orderBy("doc_id").toArrow())
+    others = features.where("good is null").select("words", "page")
+    good = np.arange(320) % 2
+    right = []
+    for rounds in (0, 3):
+        model = quality.Model(pages)
+        kept = model.learn(words, pages, good, others, rounds)
+        right.append([((score >= 0.5) == np.arange(5680) % 2).mean() for score in model.score(*held_out)])
+    assert any(k[0] for k in kept) and any(k[1] for k in kept)
+    assert all(after >= before - 0.002 for before, after in zip(*right)) and right[1][0] > right[0][0]
+
+
+def test_co_training_is_no_worse_than_labels_alone(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0
+    right = []
+    for rounds in (0, 2):
+        scores = quality.document_scores(docs, labels.where(~held_out), rounds=rounds)
+        told = scores.join(labels.where(held_out), "doc_id")
+        good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+        right.append(told.agg(F.avg(((F.col("score") >= 0.5) == good).cast("int"))).first()[0])
+    assert right[1] >= right[0] - 0.005 and right[1] > 0.93, right
+
+
+def test_word_features_are_packed_exactly():
+    for words in ([], [0], [65535, 65536], [5, 70_000, 262_143], list(range(100))):
+        assert quality._unpacked(quality._packed(np.array(words, np.int32))).tolist() == words
+
+
 def test_empty_tables(spark, docs):
     none, items = docs.limit(0), spark.createDataFrame([], "item_id long, text string")
     assert repeats.remove_repeats(none).count() == near_copies.near_copies(none).count() == lines.with_repeated_lines(none).count() == 0
