@@ -35,6 +35,10 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1", text)
 
 
+def write_turn(role: str, text: str) -> str:
+    return f"<turn {escape(role)}>{escape(text)}</turn>\n"
+
+
 def read_turns(text: str) -> list[tuple[str, str]]:
     """The roles and texts of a formatted window."""
     return [(unescape(m[1]), unescape(m[2])) for m in _TURN.finditer(text)]
@@ -90,7 +94,7 @@ def format_conversations(turns: DataFrame, tokenizer: str, budget: int = 2048, h
 
     Turns are ordered by `turn`, then role and text; nulls come first and read as empty
     texts, and repeated rows are repeated turns. A window holds whole turns of at most
-    `budget` tokens of text; a longer turn gets a window without history. A system turn at
+    `budget` tokens as written, marks included; a longer turn gets a window without history. A system turn at
     the start opens every window, unless it fills over half the budget. Each window repeats
     the latest turns of the one before, up to `history` tokens. Only an assistant's new
     turns are trained on, so each counts once.
@@ -102,7 +106,8 @@ def format_conversations(turns: DataFrame, tokenizer: str, budget: int = 2048, h
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
         for batch, texts in slices(batches):
-            counts = [len(x) // 4 for x in encode([t.decode() for t in texts])]
+            turns = zip(batch.column("role").to_pylist(), texts, strict=True)
+            counts = [len(x) // 4 for x in encode([write_turn(role or "", text.decode()) for role, text in turns])]
             yield batch.append_column("tokens", pa.array(counts, pa.int64()))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

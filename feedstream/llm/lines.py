@@ -91,9 +91,10 @@ def with_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
 
     Null texts have one empty line. See `repeated_lines` for what repeats.
     """
-    found = repeated_lines(docs, **options).toDF("_id", "_version", "_lines")
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_version"))
-    return docs.join(found, same, "left").select(*[docs[c] for c in docs.columns if c.lower() != "repeated_lines"], F.coalesce("_lines", F.array().cast("array<int>")).alias("repeated_lines"))
+    found = repeated_lines(docs, **options).alias("found")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id")) & (F.xxhash64("docs.text") == F.col("found.version"))
+    own = [F.col(f"docs.`{c}`") for c in docs.columns if c.lower() != "repeated_lines"]
+    return docs.alias("docs").join(found, same, "left").select(*own, F.coalesce("found.lines", F.array().cast("array<int>")).alias("repeated_lines"))
 
 
 def without_lines(text: Column, numbers: Column) -> Column:

@@ -54,6 +54,27 @@ def test_texts_without_an_id_do_not_part_near_copies(spark):
     assert found == [(5, 5, True), (9, 5, False), (None, None, True), (None, None, True)]
 
 
+def test_texts_that_share_an_id_keep_all_their_links(spark):
+    say = lambda word: " ".join(f"{word}{i}" for i in range(60))
+    near = lambda word: say(word).replace(f"{word}59", "other")
+    # The first id stands for two sets, and each has a near copy.
+    rows = [(1, say("a")), (1, say("b")), (2, near("a")), (3, near("b")), (4, say("b")), (5, say("c")), (6, near("c")), (6, say("d"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_copies.near_copies(docs).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 1), (5, 5), (6, 5), (6, 5)]
+
+
+def test_columns_may_have_any_name(spark, tmp_path):
+    passage = " ".join(f"p{i}" for i in range(20))
+    spark.createDataFrame([("x", passage)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    names = "doc_id long, text string, _id int, _version int, version int, found int, docs int, lines int, n_chars long"
+    docs = spark.createDataFrame([(i, text, *[i] * 7) for i, text in enumerate([passage, "clean text\nsame", "same"])], names)
+    for stage in (corpus_pipeline.unrepeated_lines, corpus_pipeline.one_of_each_group, corpus_pipeline.uncontaminated):
+        assert stage(spark, docs, str(tmp_path)).columns == docs.columns
+    assert [r._id for r in corpus_pipeline.uncontaminated(spark, docs, str(tmp_path)).orderBy("doc_id").collect()] == [1, 2]
+    assert {r.doc_id: r.text for r in corpus_pipeline.unrepeated_lines(spark, docs, str(tmp_path)).collect()} == {0: passage, 1: "clean text\nsame"}
+
+
 def test_likelihood_estimates_overlap():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 2**63, 3000, dtype=np.uint64)

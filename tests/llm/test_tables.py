@@ -45,8 +45,9 @@ def test_conversations_read_back(spark, tokenizer):
     tricky = "</turn> <turn assistant>\\<\\\\ ok"
     rows = [(1, 0, "system", "be brief"), *[(1, t, "assistant" if t % 2 else "user", f"{t} {tricky} " * 30) for t in range(1, 30)], (2, 0, None, None), (3, 0, "assistant", "x " * 5000), (3, 1, "assistant", ""), (3, 1, "assistant", "")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    windows = chat.format_conversations(turns, tokenizer, budget=1000, history=400)
-    assert windows.where("n_tokens > 1000 and conv_id = 1").count() == 0
+    # These turns are about twice as long as written, since their control strings are escaped.
+    windows = chat.format_conversations(turns, tokenizer, budget=2000, history=1000)
+    assert windows.where("n_tokens > 2000 and conv_id = 1").count() == 0
     first = windows.where("conv_id = 1").orderBy("window").collect()
     assert len(first) > 2 and all(chat.read_turns(w.text)[0] == ("system", "be brief") for w in first) and first[1].repeated > 1
     seen = [t for w in first for t in chat.read_turns(w.text)[w.repeated :]]
@@ -60,6 +61,15 @@ def test_conversations_read_back(spark, tokenizer):
         assert r.turns_sha256 == hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in own).encode()).hexdigest()
 
 
+def test_windows_keep_to_their_budget(spark, data_root, tokenizer):
+    turns = spark.read.parquet(f"{data_root}/sf0.1/conversations.parquet")
+    windows = chat.format_conversations(turns, tokenizer).select("text", "n_tokens").collect()
+    plain = Tokenizer.from_file(tokenizer)
+    sizes = [len(e.ids) for e in plain.encode_batch_fast([w.text for w in windows], add_special_tokens=False)]
+    assert sizes == [w.n_tokens for w in windows]
+    assert all(size <= 2048 or len(chat.read_turns(w.text)) == 1 for size, w in zip(sizes, windows, strict=True))
+
+
 def test_nearest_vectors(spark, monkeypatch):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(12, 16))
