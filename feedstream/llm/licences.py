@@ -8,6 +8,7 @@ better rank, it is dropped.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -97,6 +98,22 @@ FORMS = [
     r"\b(?:NAME) <licen[sc]es?>(?: (?:version |v)?[1-4](?: \d)?\b)?",
     r"<licen[sc]es?> (?:is |are |type )?(?:NAME)\b",
 ]
+#: What licences say themselves, for texts that hold one without its name: label, keyword and
+#: sentence. The word in <> marks the place to look at.
+SENTENCES = [
+    ("mit", "charge", "permission is <hereby> granted free of charge to any person obtaining a copy"),
+    ("boost", "organization", "permission is <hereby> granted free of charge to any person or organization obtaining a copy"),
+    ("isc", "fee", "permission to use copy modify and(?: or)? distribute this software (?:and its documentation )?for any purpose with or without fee is <hereby> granted"),
+    ("bsd", "binary", "<redistribution> and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "promote", "names? of (?:its|any|the) contributors may be used to <endorse> or promote products"),
+    ("zlib", "plainly", "<altered> source versions must be plainly marked as such"),
+    ("unlicense", "domain", "free and <unencumbered> software released into the public domain"),
+    ("gpl", "redistribute", "free software you can <redistribute> it and or modify it under the terms of the gnu general"),
+    ("lgpl", "lesser", "free software you can <redistribute> it and or modify it under the terms of the gnu lesser"),
+    ("wtfpl", "verbatim", "everyone is permitted to copy and distribute <verbatim> or modified copies of this"),
+]
+_MARKS = sorted({re.search("<(.+)>", sentence)[1] for *_, sentence in SENTENCES})
+
 #: A name that is a signal word itself needs no statement around it.
 ALONE = {n: label for n, label in zip(SIGNALS[8:], ["unlicense", "copyleft", "gpl", "gpl-2.0", "gpl-3.0", "lgpl", "lgpl", "lgpl-3.0", "agpl", "agpl", "mpl", "epl", "cddl", "eupl", "cc0", "wtfpl", "ofl", "bsl", "sspl"], strict=True)}
 
@@ -104,10 +121,11 @@ ALONE = {n: label for n, label in zip(SIGNALS[8:], ["unlicense", "copyleft", "gp
 def signatures() -> list[tuple[int, str, str, str]]:
     """(rank, label, keyword, pattern), best rank first."""
     stated = [(rank, label, keyword, form.replace("NAME", name)) for rank, form in enumerate(FORMS, 1) for label, keyword, name in NAMES]
+    stated += [(1, *sentence) for sentence in SENTENCES]
     return stated + [(len(FORMS) + 1, label, f"<{word}>", f"<{word}>") for word, label in ALONE.items()]
 
 
-_REACH = 10
+_REACH = 20
 
 
 def _found(words: Column, places: Column) -> Column:
@@ -171,7 +189,7 @@ def licence_statements(docs: DataFrame) -> DataFrame:
     0. Null and empty texts have none. Everything is found within a row, so repeated rows
     repeat their results.
     """
-    signal = lambda w, i: F.when(w.isin(SIGNALS), i)
+    signal = lambda w, i: F.when(w.isin(SIGNALS + _MARKS), i)
 
     def scan(words: Column) -> Column:
         places = F.array_compact(F.transform(words, signal))

@@ -26,8 +26,6 @@ BASE = 1.001
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 #: Overlaps that the likelihood is computed for.
 _GRID = np.linspace(0, 1, 101)
-#: A distinct set is known by the first document that has it: its id and the hash of its text.
-NODE = "struct<doc_id: bigint, version: bigint>"
 
 
 def shingle_sets(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
@@ -126,10 +124,10 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: in
     # Sets whose sizes differ too much cannot overlap enough.
     both = pairs.join(side("a"), "a").join(side("b"), "b").where(F.least("n_a", "n_b") * 100 >= percent * F.greatest("n_a", "n_b"))
     # 160 registers err by 0.03 at this overlap: five times that is left as a margin.
-    likely = saved(both.mapInArrow(_likely(percent / 100 - 0.16), f"a {NODE}, b {NODE}"), "likely")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().select("node.*")
-    wanted = texts.join(wanted, ["doc_id", "version"], "left_semi").dropDuplicates(["doc_id", "version"]).select(F.struct("doc_id", "version").alias("node"), "text")
-    sets = saved(wanted.mapInArrow(_sets(shingle), f"node {NODE}, members array<bigint>"), "sets")
+    likely = saved(both.mapInArrow(_likely(percent / 100 - 0.16), "a bigint, b bigint"), "likely")
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "first.*"), "node")
+    wanted = texts.join(wanted, ["doc_id", "version"]).dropDuplicates(["node"]).select("node", "text")
+    sets = saved(wanted.mapInArrow(_sets(shingle), "node bigint, members array<bigint>"), "sets")
     common = F.size(F.array_intersect("set_a", "set_b"))
     enough = 100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)
     return saved(likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").where(enough).select("a", "b"), "confirmed")
@@ -147,19 +145,19 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), F.coalesce("text", F.lit("")).alias("text"))
     sketched = "doc_id bigint, version bigint, n_shingles bigint, sum_a bigint, sum_b bigint, registers binary"
     rows = saved(texts.mapInArrow(_sketched(shingle), sketched), "sketches")
-    # Equal sets go on as one node, the smallest of their documents.
+    # Equal sets go on as one node, with the smallest of their documents.
     equal = ["n_shingles", "sum_a", "sum_b"]
-    known = rows.where("n_shingles > 0 and doc_id is not null").withColumn("own", F.struct("doc_id", "version"))
-    nodes = saved(known.groupBy(*equal).agg(F.min("own").alias("node"), F.min("registers").alias("registers")), "nodes")
-    copies = known.join(nodes.select(*equal, "node"), equal).where("own <> node").select(F.col("own").alias("a"), F.col("node").alias("b"))
-    # All texts of one id are one document.
-    ids = known.groupBy("doc_id").agg(F.min("own").alias("first"), F.max("own").alias("last")).where("first <> last")
-    same = known.join(ids, "doc_id").where("own <> first").select(F.col("own").alias("a"), F.col("first").alias("b"))
-    copies = saved(copies.unionByName(same).distinct(), "copies")
+    known = rows.where("n_shingles > 0 and doc_id is not null")
+    nodes = known.groupBy(*equal).agg(F.min(F.struct("doc_id", "version")).alias("first"), F.min("registers").alias("registers"))
+    nodes = saved(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    # All texts of one id are one document, so their sets are linked.
+    ids = known.groupBy("doc_id").agg(F.min("version").alias("least"), F.max("version").alias("greatest")).where("least <> greatest").select("doc_id")
+    shared = saved(known.join(ids, "doc_id").join(nodes.select(*equal, "node"), equal).select("doc_id", "node").distinct(), "shared-ids")
+    same = shared.join(shared.groupBy("doc_id").agg(F.min("node").alias("b")), "doc_id").where("node <> b").select(F.col("node").alias("a"), "b")
 
     # In each band, all are compared with one node: a star, not all pairs. Bands choose by hash,
     # so a node meets many others of a large group, and one outlier cannot keep it apart.
-    bands = saved(nodes.select("node", "registers").mapInArrow(_bands, f"band bigint, node {NODE}"), "bands")
+    bands = saved(nodes.select("node", "registers").mapInArrow(_bands, "band bigint, node bigint"), "bands")
     stars = bands.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("band", "node"), "node"))["node"].alias("hub")).where("n > 1")
     members = saved(bands.join(stars, "band"), "members")
     pairs = members.where("node <> hub").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
@@ -175,8 +173,11 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     strays = crowd.where("component <> largest and node <> hub").select("band", F.col("node").alias("a"), F.col("component").alias("c_a"))
     others = crowd.where("node <> hub").select("band", F.col("node").alias("b"), F.col("component").alias("c_b"), "largest")
     pairs = strays.join(others, "band").where("c_a <> c_b and (c_b = largest or a < b)").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = links.unionByName(_confirmed(pairs, nodes, texts, shingle, percent)).unionByName(copies)
-
-    joined = components(links).select("node.*", F.col("component.doc_id").alias("component"))
-    component = F.coalesce("component", "doc_id")
-    return rows.join(joined, ["doc_id", "version"], "left").select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+    links = links.unionByName(_confirmed(pairs, nodes, texts, shingle, percent)).unionByName(same)
+
+    grouped = nodes.join(components(links), "node", "left").select(*equal, F.col("first.doc_id").alias("_id"), F.coalesce("component", "node").alias("component"))
+    grouped = saved(grouped, "grouped")
+    least = grouped.groupBy("component").agg(F.min("_id").alias("component_id"))
+    found = rows.join(grouped.join(least, "component").select(*equal, "component_id"), equal, "left")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+    return found.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))

@@ -167,6 +167,30 @@ def test_licence_statements(spark):
     assert len(licences.signatures()) > 200
 
 
+def test_licences_are_found_by_their_own_words(spark):
+    said = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "zlib": "2. Altered source versions must be plainly marked as such, and must not be misrepresented",
+        "unlicense": "This is free and unencumbered software released into the public domain.",
+        "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public",
+        "none": "He hereby granted the redistribution of altered copies; verbatim quotes endorse nothing",
+    }
+    rows = spark.createDataFrame([(i, f"Words before. {text} words after") for i, text in enumerate(said.values())], "doc_id long, text string")
+    found = {r.doc_id: {s.label for s in r.statements} for r in licences.licence_statements(rows).collect()}
+    assert [found[i] for i in range(7)] == [{label} - {"none"} for label in said]
+
+
+def test_base_phrases_equal_a_plain_count(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    found = {r.doc_id: (r.n_words, sorted(map(tuple, r.phrases))) for r in licences.licence_statements(docs).collect()}
+    for doc_id, text in docs.collect():
+        words = WORD.findall((text or "").translate(LOWER))
+        places = [(i, label) for phrase, label in licences.PHRASES.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split()]
+        assert found[doc_id] == (len(words), sorted(places))
+
+
 def spellings(pattern):
     """All texts that a pattern of groups, alternatives and optional parts stands for."""
     def read(parts):
