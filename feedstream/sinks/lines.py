@@ -56,12 +56,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_topic_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a per-topic folder, as columns topic and value."""
+    """The lines of a per-topic folder, as columns topic and value.
+
+    Spark keeps empty names in the folder of missing ones. A log has no missing topics, so
+    that folder holds the empty one.
+    """
     return (
         spark.read.schema("value STRING, topic STRING")
         .option("lineSep", "\n")
         .text(path)
-        .select("topic", "value")
+        .select(F.coalesce("topic", F.lit("")).alias("topic"), "value")
     )
 
 

@@ -272,3 +272,11 @@ def test_topic_lines_replace_earlier_output(spark, scratch):
     write_topic_lines(df, out)
     got = sorted((r.topic, r.value) for r in read_topic_lines(spark, out).collect())
     assert got == [("a", ""), ("a", "x"), ("b", "y"), ("b", "z")]
+
+
+def test_an_empty_topic_keeps_its_name(spark, scratch):
+    from feedstream.sinks.lines import read_topic_lines, write_topic_lines
+
+    rows = [("", "a"), (" ", "b"), ("a=b/c%", "c")]
+    write_topic_lines(spark.createDataFrame(rows, "topic string, value string"), out := scratch("topics"))
+    assert sorted(tuple(r) for r in read_topic_lines(spark, out).collect()) == rows
