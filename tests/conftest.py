@@ -29,6 +29,7 @@ def spark() -> SparkSession:
     session = (
         SparkSession.builder.master("local[8]")
         .appName("feedstream-tests")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
