@@ -2,7 +2,8 @@
 
 Pieces are packed best-fit, longest first, each partition on its own. Nearly full sequences
 are done; the others go on as items themselves into fewer partitions, where they are packed
-again, until one round over the fewest partitions is through.
+again, until one partition holds them all or another round would hardly save any. Only lengths
+are packed; the pieces themselves are joined to their places at the end.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from feedstream.llm.tables import saved
 from feedstream.llm.tokens import encoder
 from feedstream.llm.words import slices
 
-#: Items that one task packs at a time: it bounds a task's memory, at a few hundred bytes each.
+#: Items that one task packs at a time: it bounds a task's memory, at about a hundred bytes each.
 ITEMS = 50_000
 #: A sequence with at most this share of its tokens free is done.
 SLACK = 1 / 128
-FAN_IN = 8
+#: Rounds go on while each saves at least this share of the sequences that are not full.
+GAIN = 1 / 100
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int = 0, key: str = "doc_id") -> DataFrame:
@@ -118,17 +120,20 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
             yield _merge(pa.Table.from_batches(held), capacity)
 
     carried = [F.col(f"`{c}`") for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
-    item = F.struct(F.struct(*carried).alias("item"), F.col("length").cast("long").alias("length"), F.lit(0).cast("long").alias("offset"))
-    left = saved(pieces.select(F.col("length").cast("long").alias("used"), F.array(item).alias("items")), "pieces")
-    done, parts = [], -(-left.count() // ITEMS)
+    rows = pieces.select(F.struct(*carried).alias("piece"), F.col("length").cast("long").alias("length"))
+    rows = saved(rows.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    item = F.struct(F.col("row").alias("item"), "length", F.lit(0).cast("long").alias("offset"))
+    left = rows.select(F.col("length").alias("used"), F.array(item).alias("items"))
+    done, n = [], left.count()
     while True:
-        bins = left.repartition(max(1, parts)).mapInArrow(round_, left.schema)
-        if parts <= 1:
-            break
-        bins = saved(bins, "sequences")
+        parts = max(1, -(-n // ITEMS))
+        bins = saved(left.repartition(parts).mapInArrow(round_, left.schema), "sequences")
         full = F.col("used") >= capacity * (1 - SLACK)
+        before, n = n, bins.where(~full).count()
+        if parts == 1 or n > before * (1 - GAIN):
+            break
         done.append(bins.where(full))
         left = bins.where(~full)
-        parts = min(-(-parts // FAN_IN), -(-left.count() // ITEMS))
     sequences = reduce(DataFrame.unionByName, [*done, bins]).withColumn("sequence_id", F.monotonically_increasing_id())
-    return sequences.select("sequence_id", F.explode("items").alias("_i")).select("_i.item.*", "sequence_id", "_i.offset")
+    places = sequences.select("sequence_id", F.explode("items").alias("i")).select(F.col("i.item").alias("row"), "sequence_id", "i.offset")
+    return rows.join(places, "row").select("piece.*", "sequence_id", "offset")

@@ -106,3 +106,32 @@ def test_urls(spark):
         fits = [(len(h + p), h + p, v) for h, p, v in rules if h and (host == h or host.endswith("." + h)) and path.startswith(p)]
         _, rule, verdict = max(fits, default=(0, None, "allow"))
         assert (found[i].host, found[i].path, found[i].rule, found[i].verdict) == (host, path, rule, verdict)
+
+
+def test_pieces_that_fit_no_other_are_packed_by_several_tasks(spark, monkeypatch):
+    tasks = []
+    save = packing.saved
+    monkeypatch.setattr(packing, "ITEMS", 100)
+    monkeypatch.setattr(packing, "saved", lambda df, label: (tasks.append(df.rdd.getNumPartitions()), save(df, label))[1])
+    alone = spark.range(900).select("id", F.lit(1100).alias("length"), F.lit("x").alias("Row"), F.lit(0).alias("item"))
+    rows = packing.pack(alone).collect()
+    assert sorted(r.id for r in rows) == list(range(900)) and {r.Row for r in rows} == {"x"}
+    assert len({r.sequence_id for r in rows}) == 900 and {r.offset for r in rows} == {0}
+    assert tasks[1:] == [9]  # one round, which saved nothing
+
+    # Of small ones, every round saves some until a single task packs the rest.
+    tasks.clear()
+    small = spark.range(2000).select("id", (F.col("id") % 301 + 20).alias("length"))
+    rows = packing.pack(small).collect()
+    ends = {}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends.get(r.sequence_id, 0)
+        ends[r.sequence_id] = r.offset + r.length
+    total = sum(r.length for r in rows)
+    assert len(rows) == 2000 and max(ends.values()) <= 2048 and len(ends) <= -(-total // 2048) + 1
+    assert tasks[-1] == 1
+
+
+def test_packing_an_empty_table(spark):
+    none = packing.pack(spark.createDataFrame([], "doc_id long, length long"))
+    assert none.count() == 0 and none.columns == ["doc_id", "length", "sequence_id", "offset"]
