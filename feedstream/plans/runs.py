@@ -444,10 +444,7 @@ def expected_sql(name: str) -> str:
 
 
 def topic_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backlog of every configured subscription after the 'tweets' reader has caught up."""
-    work = paths.scratch_dir(spark, "backlog")
-    log = table(tables_dir, "messages")
-    sub = subscribe(log, "tweets", cursors=f"{work}/cursors", mode="exclusive")
-    run_to_end(sub.start(sub.messages(spark), lambda w: w.format("noop").start(), available_now=True))
+    """How many stored messages every configured subscription has not been given."""
     subs = spark.read.schema(SUBSCRIPTION).parquet(table(tables_dir, "subscriptions"))
-    return backlog.topic_backlog(spark, log, subs, f"{work}/cursors")
+    given = spark.read.schema(upkeep.DELIVERY).parquet(table(tables_dir, "deliveries"))
+    return backlog.topic_backlog(_messages(spark, tables_dir), subs, given)

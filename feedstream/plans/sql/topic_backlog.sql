@@ -1,13 +1,14 @@
--- Every configured subscription's stored, delivered and unread messages, once the
--- 'tweets' reader has read its topic to the end and no other reader has run.
-WITH stored AS (SELECT topic, count(*) AS n FROM messages GROUP BY topic),
+-- Every configured subscription's stored, delivered and unread messages.
+WITH log AS (SELECT DISTINCT topic, message_id FROM messages),
      subs AS (
        SELECT subscription, topic, topic || '-subscription' AS reader,
               CASE WHEN mode IS NULL THEN 'exclusive'
                    WHEN lower(mode) IN ('exclusive', 'failover', 'shared') THEN lower(mode) END AS mode_used
-       FROM subscriptions)
-SELECT s.subscription, s.topic, s.reader, s.mode_used, s.mode_used IS NOT NULL AS accepted,
-       coalesce(t.n, 0) AS stored,
-       CASE WHEN s.topic = 'tweets' THEN coalesce(t.n, 0) ELSE 0 END AS delivered,
-       CASE WHEN s.topic = 'tweets' THEN 0 ELSE coalesce(t.n, 0) END AS backlog
-FROM subs s LEFT JOIN stored t ON t.topic = s.topic
+       FROM subscriptions),
+     counts AS (
+       SELECT s.*, (SELECT count(*) FROM log m WHERE m.topic = s.topic) AS stored,
+              (SELECT count(*) FROM log m WHERE m.topic = s.topic
+                 AND m.message_id IN (SELECT d.message_id FROM deliveries d WHERE d.subscription = s.subscription)) AS delivered
+       FROM subs s)
+SELECT subscription, topic, reader, mode_used, mode_used IS NOT NULL AS accepted, stored, delivered, stored - delivered AS backlog
+FROM counts

@@ -1,6 +1,6 @@
 """Structured Streaming pieces: named subscriptions and stateful jobs over a log."""
 
-from feedstream.streaming.backlog import topic_backlog
+from feedstream.streaming.backlog import recording_deliveries, topic_backlog
 from feedstream.streaming.state import compact_stream, current_state, drop_redeliveries_stream
 from feedstream.streaming.subscription import (
     Subscription,
@@ -19,6 +19,7 @@ __all__ = [
     "drop_redeliveries_stream",
     "mode_used",
     "reader_name",
+    "recording_deliveries",
     "resolve_mode",
     "subscribe",
     "topic_backlog",

@@ -1,105 +1,54 @@
-"""How far behind each configured subscription is: stored messages it has not yet read."""
+"""What each subscription has been given, and how many stored messages it has not read yet."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedstream import paths
-from feedstream.schemas import MESSAGE
-from feedstream.sources.log import read_log
 from feedstream.streaming.subscription import check_subscriptions
 
-_SEEN_FILE = "struct<path:string,batchId:bigint>"
 
+def recording_deliveries(table: str, subscription: str, write: Callable[[DataFrame], None]) -> Callable[[DataStreamWriter], StreamingQuery]:
+    """A sink for `Subscription.start` that writes each micro-batch and then records it in `table`.
 
-def _same_path(c):
-    """One spelling per file URI: `scheme:///p` (empty authority) becomes `scheme:/p`."""
-    return F.regexp_replace(c, r"^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
+    `write` gets the micro-batch. Once it returns, a row of subscription, message_id and
+    delivered_at is appended for each of its messages. A stop in between repeats the
+    micro-batch, so a message may be recorded twice, as it may be delivered twice.
+    """
 
+    def deliver(batch: DataFrame, _: int) -> None:
+        write(batch)
+        given = batch.select(F.lit(subscription).alias("subscription"), "message_id", F.current_timestamp().alias("delivered_at"))
+        given.write.mode("append").parquet(table)
 
-def _committed_files(spark: SparkSession, cursors: str) -> DataFrame | None:
-    """(reader, file) for every log file a reader's committed micro-batches consumed.
+    return lambda writer: writer.foreachBatch(deliver).start()
 
-    A subscription's checkpoint keeps the file source's list of the files each
-    micro-batch took (`sources/0`) and the ids of the committed micro-batches
-    (`commits`). A file is always read whole, so a committed file is fully delivered.
-    """
-    readers = [n for n in paths.list_names(spark, cursors) if not n.startswith((".", "_"))]
-    readers = [
-        r
-        for r in readers
-        if paths.exists(spark, f"{cursors}/{r}/commits") and paths.exists(spark, f"{cursors}/{r}/sources/0")
-    ]
-    if not readers:
-        return None
-    root = cursors.rstrip("/")
-    reader_of = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/(?:sources/0|commits)/[^/]+$", 1)
-    seen = (
-        spark.read.text([f"{root}/{r}/sources/0" for r in readers])
-        .where(F.startswith(F.col("value"), F.lit("{")))
-        .select(reader_of.alias("reader"), F.from_json("value", _SEEN_FILE).alias("f"))
-        .select("reader", _same_path(F.col("f.path")).alias("file"), F.col("f.batchId").alias("batch_id"))
-    )
-    last_commit = (
-        spark.read.text([f"{root}/{r}/commits" for r in readers])
-        .select(reader_of.alias("reader"), F.regexp_extract(F.col("_metadata.file_path"), r"/(\d+)$", 1).alias("b"))
-        .where(F.col("b") != "")
-        .groupBy("reader")
-        .agg(F.max(F.col("b").cast("bigint")).alias("last_batch"))
-    )
-    return (
-        seen.join(last_commit, "reader")
-        .where(F.col("batch_id") <= F.col("last_batch"))
-        .select("reader", "file")
-        .distinct()
-    )
 
+def topic_backlog(messages: DataFrame, subscriptions: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per configured subscription: stored messages of its topic, delivered ones, and backlog.
 
-def topic_backlog(
-    spark: SparkSession,
-    log: str,
-    subscriptions: DataFrame,
-    cursors: str,
-    *,
-    schema: StructType = MESSAGE,
-) -> DataFrame:
-    """Per configured subscription: stored messages of its topic, delivered, and backlog.
+    Returns subscription, topic, reader, mode_used, accepted, stored (different message ids of
+    the topic), delivered (those of them that `deliveries` names for the subscription) and backlog
+    (stored minus delivered). Deliveries of other topics' messages, of messages no longer
+    stored and to other names don't count. Messages without an id count as stored, one for
+    each row, and never as delivered.
 
-    Returns subscription, topic, reader, mode_used, accepted, stored (messages of the
-    topic in the log, copies included), delivered (those in files the reader's committed
-    micro-batches consumed) and backlog (stored minus delivered). A subscription whose
-    reader never ran has delivered 0. The log is only counted per file and topic, from the
-    topic column and file metadata, so the work stays small however large payloads are.
+    Only ids and topics are read. Copies are merged before they are shuffled, and messages meet
+    their deliveries by id, so a topic with most of the log is spread over all tasks.
     """
-    per_file = (
-        read_log(spark, log, schema=schema)
-        .select("topic", _same_path(F.col("_metadata.file_path")).alias("file"))
-        .groupBy("topic", "file")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    stored = per_file.groupBy("topic").agg(F.sum("n").alias("stored"))
     checked = check_subscriptions(subscriptions)
-    out = checked.join(stored, "topic", "left")
-    files = _committed_files(spark, cursors)
-    if files is None:
-        delivered = F.lit(0).cast("bigint")
-        out = out.withColumn("delivered", delivered)
-    else:
-        done = (
-            files.join(per_file, "file")
-            .groupBy("reader", "topic")
-            .agg(F.sum("n").alias("delivered"))
-        )
-        out = out.join(done, ["reader", "topic"], "left")
-    return out.select(
-        "subscription",
-        "topic",
-        "reader",
-        "mode_used",
-        "accepted",
-        F.coalesce(F.col("stored"), F.lit(0)).cast("bigint").alias("stored"),
-        F.coalesce(F.col("delivered"), F.lit(0)).cast("bigint").alias("delivered"),
-        (F.coalesce(F.col("stored"), F.lit(0)) - F.coalesce(F.col("delivered"), F.lit(0))).cast("bigint").alias("backlog"),
+    without_id = F.count_if(F.col("message_id").isNull())
+    stored = messages.groupBy("topic").agg((F.count_distinct("message_id") + without_id).alias("stored"))
+    names = checked.select("subscription", "topic").distinct()
+    given = deliveries.select("subscription", "message_id").distinct().join(names, "subscription")
+    known = messages.select("topic", "message_id").distinct()
+    delivered = given.join(known, ["topic", "message_id"]).groupBy("subscription", "topic").agg(F.count("*").alias("delivered"))
+    found = checked.join(stored, "topic", "left").join(delivered, ["subscription", "topic"], "left")
+    count = lambda name: F.coalesce(name, F.lit(0))
+    return found.select(
+        "subscription", "topic", "reader", "mode_used", "accepted",
+        count("stored").alias("stored"), count("delivered").alias("delivered"), (count("stored") - count("delivered")).alias("backlog"),
     )
