@@ -145,6 +145,24 @@ def test_longer_lines_may_differ_by_more(spark):
     assert {r.doc_id for r in lines.repeated_lines(rows).collect()} == near
 
 
+def test_lines_of_similar_length_are_compared_in_groups(spark, monkeypatch):
+    """Only lines are dealt, never their substrings, and a crowded length is split."""
+    import random
+
+    rng = random.Random(3)
+    made = []  # made up for the test: random lines, half of them copies with a few characters added
+    for i in range(300):
+        made.append("".join(rng.choices("abcdefgé ", k=rng.randint(60, 400))))
+        made.append(made[-1][:30] + "x" * (i % 4) + made[-1][30:])
+    rows = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    monkeypatch.setattr(lines, "GROUP_CHARS", 2000)
+    assert {r.doc_id for r in lines.repeated_lines(rows).collect()} == set(range(1, 600, 2))
+    sized = rows.select("doc_id", F.col("text").alias("line"), F.length("text").alias("length"), F.xxhash64("text").alias("a"))
+    monkeypatch.undo()
+    dealt = lines._by_length(sized, sized)
+    assert dealt.where("mine").count() == 600 and dealt.count() < 1800
+
+
 @pytest.mark.parametrize("edits", [1, 2])
 def test_edit_distance(spark, edits):
     import random
