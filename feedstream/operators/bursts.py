@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedstream.operators.filters import match_keywords
@@ -25,8 +25,22 @@ def keyword_bursts(statuses: DataFrame, rules: DataFrame, *, pause: str = "30 mi
     if posts.isStreaming:
         matched = matched.dropDuplicatesWithinWatermark(["keyword_id", "id"])
     else:
-        matched = matched.groupBy("keyword_id", "id").agg(F.min("at").alias("at"))
+        return _bursts(matched.groupBy("keyword_id", "id").agg(F.min("at").alias("at")), pause)
     found = matched.groupBy("keyword_id", F.session_window("at", pause).alias("_burst")).agg(
         F.min("at").alias("start"), F.max("at").alias("stop"), F.count("*").alias("posts")
     )
     return found.select("keyword_id", "start", "stop", "posts")
+
+
+def _bursts(posts: DataFrame, pause: str) -> DataFrame:
+    """The bursts of a table's posts.
+
+    Posts within one window as long as the pause always belong together. They are counted where
+    they are, so only one row a window, not every post of a rule, comes to the rule's task.
+    """
+    windows = posts.groupBy("keyword_id", F.window("at", pause)).agg(F.min("at").alias("start"), F.max("at").alias("stop"), F.count("*").alias("posts"))
+    order = Window.partitionBy("keyword_id").orderBy("start")
+    opens = F.coalesce(F.col("start") >= F.lag("stop").over(order) + F.expr(f"interval {pause}"), F.lit(True))
+    burst = windows.withColumn("opens", opens.cast("long")).withColumn("burst", F.sum("opens").over(order))
+    found = burst.groupBy("keyword_id", "burst").agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("posts").alias("posts"))
+    return found.select("keyword_id", "start", "stop", "posts")

@@ -27,3 +27,14 @@ def test_a_late_post_joins_two_bursts(spark, scratch):
     assert {tuple(r) for r in spark.read.parquet(out).collect()} == closed
     whole = keyword_bursts(spark.read.schema(SCHEMA).parquet(landing), rules)
     assert {tuple(r) for r in whole.collect()} == closed | {(1, at(10_000), at(10_000), 1)}
+
+
+def test_a_table_sends_windows_not_posts_to_a_rules_task(spark):
+    """Many posts within few minutes, then one exactly a pause later and one just under it."""
+    start = datetime.datetime(2026, 11, 1, 0, 20)
+    at = lambda seconds: start + datetime.timedelta(seconds=seconds)
+    rows = [(i, "a", at(i)) for i in range(1200)] + [(1200, "a", at(1199 + 1800)), (1201, "a", at(1199 + 3599))]
+    rules = spark.createDataFrame([(1, "a")], "keyword_id long, keyword string")
+    found = keyword_bursts(spark.createDataFrame(rows, SCHEMA), rules)
+    assert {tuple(r) for r in found.collect()} == {(1, at(0), at(1199), 1200), (1, at(2999), at(4798), 2)}
+    assert "session_window" not in found._jdf.queryExecution().optimizedPlan().toString()
