@@ -65,6 +65,7 @@ def publish(
         .outputMode("append")
         .queryName(name)
         .option("checkpointLocation", checkpoint)
+        .option("compression", "zstd")  # payloads repeat their field names, and several topics hold the same ones
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start(log)

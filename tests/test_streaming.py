@@ -239,6 +239,17 @@ def test_published_messages_carry_their_batch_time(spark, sf01, scratch):
     assert len(times) == 1 and times[0].publish_time is not None
 
 
+def test_logs_are_stored_compactly(spark, scratch):
+    import pyarrow.parquet as pq
+
+    landing, log = scratch("landing"), scratch("log")
+    spark.range(5).select("id", F.lit("some a text").alias("text")).write.parquet(landing)
+    rules = spark.createDataFrame([("a", "one"), ("text", "two")], "keyword string, topic string")
+    run_to_end(jobs.route_tweet_records(spark, landing, rules, log, available_now=True))
+    files = [f.removeprefix("file:") for f in read_envelopes(spark, log).inputFiles()]
+    assert {pq.ParquetFile(f.replace("///", "/")).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
 def test_redelivery_stream_within_a_delay(spark, messages, scratch):
     landing, table, ckpt = scratch("landing"), scratch("table"), scratch("ckpt")
     land(messages, landing, 3)
