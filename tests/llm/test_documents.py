@@ -143,6 +143,7 @@ def test_longer_lines_may_differ_by_more(spark):
     near = {r.j for r in pairs.collect() if r.n >= 40 and r.edits <= (int(min(r.n / 10, r.n**0.5)) - 1) // 2 * 2 + 1}
     assert 20 < len(near) < 70
     assert {r.doc_id for r in lines.repeated_lines(rows).collect()} == near
+    assert {r.doc_id for r in lines.repeated_lines(rows, in_tasks=True).collect()} == near
 
 
 def test_lines_of_similar_length_are_compared_in_groups(spark, monkeypatch):
@@ -156,7 +157,7 @@ def test_lines_of_similar_length_are_compared_in_groups(spark, monkeypatch):
         made.append(made[-1][:30] + "x" * (i % 4) + made[-1][30:])
     rows = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
     monkeypatch.setattr(lines, "GROUP_CHARS", 2000)
-    assert {r.doc_id for r in lines.repeated_lines(rows).collect()} == set(range(1, 600, 2))
+    assert {r.doc_id for r in lines.repeated_lines(rows, in_tasks=True).collect()} == set(range(1, 600, 2))
     sized = rows.select("doc_id", F.col("text").alias("line"), F.length("text").alias("length"), F.xxhash64("text").alias("a"))
     monkeypatch.undo()
     dealt = lines._by_length(sized, sized)
