@@ -18,6 +18,12 @@ PAIR = (
     "info_message_id BIGINT, favCount INT, retweetCount INT, tweetLang STRING, country STRING"
 )
 
+_PAIR_COLUMNS = [c.split()[0] for c in PAIR.split(", ")]
+
+# A post that is republished all the time has records without end under one key. Records are therefore
+# matched by key and period; a period is this many times as long as partners may be apart.
+PERIOD = 20
+
 # Folder, within a job's table, that the end of a log is announced in. Readers of the table skip it.
 ENDS = "_ends"
 
@@ -55,7 +61,10 @@ def pair_records_stream(
     most `within` apart, the publishers' batch interval. A record may have several partners. A pair is
     written as soon as both are there. A record is reported alone, with nulls for the other side,
     once the log is `lateness` past the time a partner could have had; or when `end_of_log` is
-    called. Read the table with the schema `PAIR`.
+    called. Read the table with `read_pairs`.
+
+    Records meet within periods of time. A counts record near the end of one waits in both periods, and
+    is written once for each that it is left alone in, with their number in `periods`.
 
     Both topics wait in the query's checkpointed state until then, so results don't depend on
     micro-batches, restarts or order. Messages stored more than `lateness` after newer ones are ignored.
@@ -71,8 +80,16 @@ def pair_records_stream(
     infos = _records(messages, info_topic, TWEET_INFO, "info", lateness)
     span = F.expr(f"interval {within}")
     near = F.col("info_time").between(F.col("tweet_time") - span, F.col("tweet_time") + span)
-    pairs = posts.join(infos, (F.col("tweet_partner") == F.col("info_partner")) & near, "full_outer")
-    columns = [c.split()[0] for c in PAIR.split(", ")]
+    start = F.lit(0).cast("timestamp")
+    length = F.greatest(PERIOD * (F.unix_micros(start + span) - F.unix_micros(start)), F.lit(1_000_000))
+    period = lambda time: F.floor(F.unix_micros(time) / length)
+    posts = posts.withColumn("tweet_period", period(F.col("tweet_time")))
+    infos = infos.withColumn("_periods", F.sequence(period(F.col("info_time") - span), period(F.col("info_time") + span)))
+    infos = infos.select("*", F.size("_periods").alias("periods"), F.explode("_periods").alias("info_period")).drop("_periods")
+    same = (F.col("tweet_partner") == F.col("info_partner")) & (F.col("tweet_period") == F.col("info_period"))
+    pairs = posts.join(infos, same & near, "full_outer")
+    pairs = pairs.withColumn("periods", F.when(F.col("tweet_message_id").isNull(), F.col("periods")))
+    columns = [*_PAIR_COLUMNS, "periods"]
     writer = (
         pairs.withColumn("key", F.coalesce("tweet_key", "info_key"))
         .select(*columns)
@@ -97,4 +114,7 @@ def end_of_log(spark: SparkSession, table: str, *, tweets_topic: str = "tweets",
 
 
 def read_pairs(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(PAIR).parquet(table)
+    """Every pair, and every record that was left alone: a counts record only if it was in all its periods."""
+    rows = spark.read.schema(f"{PAIR}, periods INT").parquet(table)
+    alone = rows.where("periods > 1").groupBy(*_PAIR_COLUMNS, "periods").count().where("count >= periods")
+    return rows.where("coalesce(periods, 1) = 1").select(*_PAIR_COLUMNS).unionByName(alone.select(*_PAIR_COLUMNS))

@@ -95,6 +95,27 @@ def test_record_pairs_in_any_order_and_after_restarts(spark, tables, records, sc
     assert_same_rows(spark_rows(pairs.read_pairs(spark, f"{work}/table")), paired(records))
 
 
+def test_records_of_one_post_meet_in_many_tasks(spark, scratch):
+    log, work = scratch("log"), scratch("pairs")
+    rows, expected = [], set()
+    for i in range(50):  # each post is republished just before a period ends, its counts just after
+        apart = 10 if i % 2 else 21
+        end = 1_793_491_200 + 400 * i
+        rows += [(i, "tweets", end - 5), (100 + i, "tweets-info", end - 5 + apart)]
+        expected |= {(i, 100 + i)} if i % 2 else {(i, None), (None, 100 + i)}
+    messages = spark.createDataFrame(rows, "message_id BIGINT, topic STRING, seconds BIGINT")
+    messages = messages.select("message_id", "topic", F.lit("1").alias("key"), F.encode(F.lit("{}"), "utf-8").alias("value"), F.timestamp_seconds("seconds").alias("publish_time"))
+    messages.write.mode("append").parquet(log)
+    run = lambda: run_to_end(pairs.pair_records_stream(spark, log, f"{work}/table", checkpoint=f"{work}/checkpoint", available_now=True))
+    run()
+    pairs.end_of_log(spark, f"{work}/table")
+    run()
+    found = [tuple(r) for r in pairs.read_pairs(spark, f"{work}/table").select("tweet_message_id", "info_message_id").collect()]
+    assert len(found) == len(expected) and set(found) == expected
+    matched = spark.read.parquet(f"{work}/table").where("tweet_message_id is not null and info_message_id is not null")
+    assert matched.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_rule_audience(spark, tables, scratch):
     names, first = defaultdict(set), datetime.date(1970, 1, 1)
     rules = pq.read_table(f"{tables}/keywords.parquet").to_pylist()
