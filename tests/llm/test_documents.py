@@ -8,6 +8,7 @@ from itertools import combinations
 from re import _parser
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -322,3 +323,18 @@ def test_empty_tables(spark, docs):
     none, items = docs.limit(0), spark.createDataFrame([], "item_id long, text string")
     assert repeats.remove_repeats(none).count() == near_copies.near_copies(none).count() == lines.with_repeated_lines(none).count() == 0
     assert contamination.contamination(docs, items).where("n_hit > 0 or contaminated").count() == 0
+
+
+def test_only_indexed_lines_are_held_while_others_pass():
+    schema = pa.schema({"a": pa.int64(), "b": pa.int32(), "doc_id": pa.int64(), "version": pa.int64(), "n": pa.int32(), "line": pa.string(), "mine": pa.bool_()})
+    read = []
+
+    def batches():
+        for i in range(5):
+            read.append(i)
+            line = "a line that stands in many documents with few changes" + "!" * (i > 0)
+            yield pa.RecordBatch.from_pylist([{"a": i, "b": 0, "doc_id": i, "version": 0, "n": 0, "line": line, "mine": i == 0}], schema)
+
+    found = lines._candidates(40)(batches())
+    assert next(found).column("a").to_pylist() == [1] and read == [0, 1]
+    assert [a for batch in found for a in batch.column("a").to_pylist()] == [2, 3, 4]
