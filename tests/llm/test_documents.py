@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 from re import _parser
@@ -338,3 +339,17 @@ def test_only_indexed_lines_are_held_while_others_pass():
     found = lines._candidates(40)(batches())
     assert next(found).column("a").to_pylist() == [1] and read == [0, 1]
     assert [a for batch in found for a in batch.column("a").to_pylist()] == [2, 3, 4]
+
+
+def test_comparing_lines_takes_little_memory():
+    rng = np.random.default_rng(3)
+    made = ["".join(map(chr, row)) for row in rng.integers(97, 123, (30_000, 120))]  # made up for the test: random lines
+    n = len(made)
+    columns = {"a": np.arange(n), "b": np.zeros(n, np.int32), "doc_id": np.arange(n), "version": np.zeros(n, np.int64), "n": np.zeros(n, np.int32)}
+    batch = pa.RecordBatch.from_pydict(columns | {"line": made, "mine": np.arange(n) < n // 2})
+    tracemalloc.start()
+    try:
+        assert list(lines._candidates(40)(iter([batch]))) == []
+        assert tracemalloc.get_traced_memory()[1] < 70_000_000
+    finally:
+        tracemalloc.stop()
