@@ -49,6 +49,28 @@ def test_near_copies(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {i: (len(s), parent[i], parent[i] == i) for i, s in enumerate(sets)}
 
 
+def test_a_large_group_is_not_compared_with_all_that_resemble_it(spark, monkeypatch):
+    """Made up for the test: copies of one text with a few words replaced, and others with too many for most links."""
+    rng = np.random.default_rng(5)
+    said = []
+    for i in range(600):
+        w = [f"w{p}" for p in range(100)]
+        for p in rng.choice(100, rng.integers(0, 5) if i < 400 else rng.integers(6, 12), replace=False):
+            w[p] = f"x{rng.integers(3000)}"
+        said.append(" ".join(w))
+    sets = [set(zip(t.split(), t.split()[1:])) for t in said]
+    parent = list(range(600))
+    for a, b in combinations(range(600), 2):
+        if parent[a] != parent[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            old, new = max(parent[a], parent[b]), min(parent[a], parent[b])
+            parent = [new if p == old else p for p in parent]
+    compared, confirmed = [], near_copies._confirmed
+    monkeypatch.setattr(near_copies, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirmed(pairs, *rest))
+    found = near_copies.near_copies(spark.createDataFrame(list(enumerate(said)), "doc_id long, text string"), shingle=2)
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(parent))
+    assert len(set(parent)) > 50 and sum(compared) < 30 * 600
+
+
 def test_texts_without_an_id_do_not_part_near_copies(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = spark.createDataFrame([(None, text), (5, text), (9, f"{text} more"), (None, text)], "doc_id long, text string")
